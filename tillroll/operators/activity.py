@@ -6,17 +6,16 @@ distinct receipts (visits), spend, spend and visits in four periods before
 the as-of clock, distinct items, and spend in five discount buckets.
 
 Plan shape.  Counting several distinct values in one aggregate makes Spark
-copy each line once per distinct expression.  Instead the lines are reduced
-twice and the two reductions meet in one final aggregate:
-
-* per (group, trx_key): a receipt row with its dates, spends and period
-  flags, so visits and period visits become plain counts and sums;
-* per (group, item_id): one row per distinct item.
-
-Both reductions aggregate partially before their shuffle, so a hot group
-(all anonymous sales at one store, or one item on a tenth of all lines)
-sends at most one row per map task for each of its keys.  The final
-aggregate again combines partial rows, so no task ever holds a whole group.
+copy each line once per distinct expression (five copies here).  Instead each
+line is emitted twice, once keyed by its receipt and once by its item, and a
+first aggregate per (group, kind, key) yields one row per receipt (with its
+dates, spends and period flags) and one row per distinct item.  A second
+aggregate per group then counts and sums those rows.  The join output is
+already clustered by receipt, so receipt rows collapse before the shuffle,
+and both aggregates combine partial rows map-side: a hot group (all
+anonymous sales at one store, or one item on a tenth of all lines) sends at
+most one row per map task for each of its keys, and no task ever holds a
+whole group.  The lines are read once; the join is not repeated.
 """
 
 from __future__ import annotations
@@ -70,44 +69,58 @@ def sum_if(cond: Column, value: str = "amount") -> Column:
     return F.sum(F.when(cond, F.col(value)).otherwise(F.lit(0)))
 
 
-def receipt_activity(lines: DataFrame, periods: Periods) -> DataFrame:
-    """One row per (group, trx_key): a visit with its spends and period flags."""
+def to_cents(amount: Column) -> Column:
+    """Money as exact whole cents.  Long sums are far cheaper than wide-decimal
+    sums and stay exact; an overflow raises instead of wrapping under ANSI mode."""
+    return (amount * F.lit(100)).cast("long")
+
+
+def from_cents(cents: Column) -> Column:
+    return (cents.cast("decimal(28,0)") / F.lit(100)).cast(ACTIVITY_MONEY)
+
+
+RECEIPT, ITEM = 0, 1
+
+
+def keyed_rows(lines: DataFrame) -> DataFrame:
+    """Each line twice: kind 0 keyed by trx_key, kind 1 keyed by item_id."""
+    keys = F.array(F.struct(F.lit(RECEIPT).alias("kind"), F.col("trx_key").alias("key")),
+                   F.struct(F.lit(ITEM).alias("kind"), F.col("item_id").alias("key")))
+    return (lines.select(*GROUP, "sale_date", to_cents(F.col("amount")).alias("cents"),
+                         "discount_type", "price_type", F.inline(keys)))
+
+
+def receipt_and_item_rows(lines: DataFrame, periods: Periods) -> DataFrame:
+    """One row per (group, receipt) with its measures, and one per (group, distinct item)."""
     conds = {**period_conditions(periods), **bucket_conditions()}
-    return (lines
-            .groupBy(*GROUP, "trx_key")
+    d = F.col("sale_date")
+    return (keyed_rows(lines)
+            .groupBy(*GROUP, "kind", "key")
             .agg(F.min("sale_date").alias("first_visit"),
                  F.max("sale_date").alias("last_visit"),
-                 F.sum("amount").alias("total_spend"),
-                 *[sum_if(c).alias(name) for name, c in conds.items()],
-                 F.max(periods.in_last_3m(F.col("sale_date")).cast("int")).alias("last_3m_visits"),
-                 F.max(periods.in_prior_3m(F.col("sale_date")).cast("int")).alias("prior_3m_visits"))
-            .withColumn("receipt", F.lit(1))
-            .withColumn("item", F.lit(0))
-            .drop("trx_key"))
-
-
-def item_activity(lines: DataFrame) -> DataFrame:
-    """One row per (group, item_id) that occurs."""
-    return (lines.select(*GROUP, "item_id").distinct()
-            .withColumn("receipt", F.lit(0))
-            .withColumn("item", F.lit(1))
-            .drop("item_id"))
+                 F.sum("cents").alias("total_spend"),
+                 *[sum_if(c, "cents").alias(name) for name, c in conds.items()],
+                 F.max(periods.in_last_3m(d).cast("int")).alias("last_3m_visits"),
+                 F.max(periods.in_prior_3m(d).cast("int")).alias("prior_3m_visits")))
 
 
 def customer_store_activity(lines: DataFrame, cfg: SummaryConfig) -> DataFrame:
     """Aggregate net sales lines per (customer_id, discount_level, store_name)."""
     periods = Periods.from_as_of(cfg.resolved().as_of)
-    receipts = receipt_activity(lines, periods)
-    items = item_activity(lines)
-    both = receipts.unionByName(items, allowMissingColumns=True)
+    rows = receipt_and_item_rows(lines, periods)
+    receipt = F.col("kind") == RECEIPT
+
+    def over_receipts(c: str) -> Column:
+        return F.sum(F.when(receipt, F.col(c)))
+
     money = ("total_spend", *PERIOD_SPENDS, *SPEND_BUCKETS)
-    return (both
+    return (rows
             .groupBy(*GROUP)
             .agg(F.min("first_visit").alias("first_visit"),
                  F.max("last_visit").alias("last_visit"),
-                 F.sum("receipt").cast("long").alias("total_visits"),
-                 *[F.sum(m).cast(ACTIVITY_MONEY).alias(m) for m in money],
-                 F.sum("last_3m_visits").cast("long").alias("last_3m_visits"),
-                 F.sum("prior_3m_visits").cast("long").alias("prior_3m_visits"),
-                 F.sum("item").cast("long").alias("distinct_items"))
+                 F.count_if(receipt).alias("total_visits"),
+                 *[from_cents(over_receipts(m)).alias(m) for m in money],
+                 over_receipts("last_3m_visits").cast("long").alias("last_3m_visits"),
+                 over_receipts("prior_3m_visits").cast("long").alias("prior_3m_visits"),
+                 F.count_if(~receipt).alias("distinct_items"))
             .select(*ACTIVITY_COLUMNS))

@@ -66,8 +66,6 @@ def resolve_dimensions(tables: SalesTables, cfg: SummaryConfig) -> Dimensions:
             .where(F.col("calendar_date").between(F.lit(cfg.window_start), F.lit(cfg.window_end)))
             .where(F.col("date_id").isNotNull())
             .select("date_id", F.col("calendar_date").alias("sale_date")))
-    day_stats = days.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"),
-                         F.count(F.lit(1)).alias("n")).first()
 
     stores = (tables.stores.where(F.col("store_id").isNotNull())
               .select("store_id", clean("store_name").alias("store_name")))
@@ -78,14 +76,23 @@ def resolve_dimensions(tables: SalesTables, cfg: SummaryConfig) -> Dimensions:
                          "subdepartment_id")
                    .join(tables.departments.select("department_id"), "department_id", "left_semi")
                    .select("item_id"))
-    store_rows = stores.count()
-    item_rows = merchandise.count()
+    # One job sizes all three sides and finds the window's date_id range.
+    stats = {r["side"]: r for r in (
+        days.agg(F.lit("days").alias("side"), F.count(F.lit(1)).alias("n"),
+                 F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
+        .unionByName(stores.agg(F.lit("stores").alias("side"), F.count(F.lit(1)).alias("n"),
+                                F.lit(None).cast("int").alias("lo"),
+                                F.lit(None).cast("int").alias("hi")))
+        .unionByName(merchandise.agg(F.lit("items").alias("side"), F.count(F.lit(1)).alias("n"),
+                                     F.lit(None).cast("int").alias("lo"),
+                                     F.lit(None).cast("int").alias("hi")))
+        .collect())}
     return Dimensions(
-        days=bounded_broadcast(days, day_stats["n"]),
-        stores=bounded_broadcast(stores, store_rows),
-        merchandise=bounded_broadcast(merchandise, item_rows),
-        first_date_id=day_stats["lo"],
-        last_date_id=day_stats["hi"],
+        days=bounded_broadcast(days, stats["days"]["n"]),
+        stores=bounded_broadcast(stores, stats["stores"]["n"]),
+        merchandise=bounded_broadcast(merchandise, stats["items"]["n"]),
+        first_date_id=stats["days"]["lo"],
+        last_date_id=stats["days"]["hi"],
     )
 
 
