@@ -86,3 +86,23 @@ def score_snapshot(later: DataFrame, earlier_complete: DataFrame, scaling: Scali
     return (labelled.join(known, "customer_id", "left")
             .withColumn("returning", F.coalesce(F.col("returning"), F.lit(False)))
             .select(*SUMMARY_COLUMNS, "cluster", "returning"))
+
+
+def segment_csv_export(summary_rows: DataFrame, cfg: SegmentConfig, parent: str,
+                       started) -> str:
+    """Clean, cluster and write kept rows with their cluster to a new timestamped CSV folder.
+
+    Row counts after each cleaning step are logged before fitting.
+    """
+    import logging
+
+    from tillroll.operators.features import cleaning_audit
+    from tillroll.sources.csv_files import write_segments_csv
+
+    audit = cleaning_audit(summary_rows, cfg.features).first()
+    logging.getLogger(__name__).info(
+        "summary rows %d; after removing blank ids %d; complete %d; removed for missing features %d",
+        audit["summary_rows"], audit["identified_rows"], audit["complete_rows"],
+        audit["removed_rows"])
+    scaling, fit = fit_segments(summary_rows, cfg)
+    return write_segments_csv(label_rows(summary_rows, scaling, fit, cfg), parent, started)

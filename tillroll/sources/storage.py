@@ -95,4 +95,4 @@ class TableStore:
         writer.parquet(f"{self.folder(name)}/{slot}")
         manifest = self.spark.createDataFrame([(slot, version)], _MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.folder(name)}/{_MANIFEST}")
-        return self.read(name)
+        return self.spark.read.parquet(f"{self.folder(name)}/{slot}")
