@@ -11,7 +11,11 @@ plans do.
 # Standard as-of clock and its cut-offs as SQL expressions.
 AS_OF_SQL = "TIMESTAMP '2025-04-01 12:00:00'"
 
-NET_SALES_LINES_SQL = """
+def net_sales_lines_sql(window_end: str = "2025-03-31") -> str:
+    return NET_SALES_LINES_TEMPLATE.replace("2025-03-31", window_end)
+
+
+NET_SALES_LINES_TEMPLATE = """
 SELECT d.trx_key, d.date_id, d.line_no, d.item_id, c.calendar_date AS sale_date,
        rtrim(h.customer_id) AS customer_id, h.discount_level,
        rtrim(s.store_name) AS store_name, d.amount,
@@ -28,21 +32,25 @@ WHERE rtrim(h.is_net_sales) = 'Yes' AND rtrim(d.is_net_sales) = 'Yes'
   AND d.item_id <> 29084 AND d.item_id <> 6417
 """
 
-_PERIOD = {
-    "l3": f"CAST(sale_date AS TIMESTAMP) >= {AS_OF_SQL} - INTERVAL 3 MONTH",
-    "p3": (f"CAST(sale_date AS TIMESTAMP) >= {AS_OF_SQL} - INTERVAL 6 MONTH AND "
-           f"CAST(sale_date AS TIMESTAMP) < {AS_OF_SQL} - INTERVAL 3 MONTH"),
-    "l6": f"CAST(sale_date AS TIMESTAMP) >= {AS_OF_SQL} - INTERVAL 6 MONTH",
-    "p6": (f"CAST(sale_date AS TIMESTAMP) >= {AS_OF_SQL} - INTERVAL 12 MONTH AND "
-           f"CAST(sale_date AS TIMESTAMP) < {AS_OF_SQL} - INTERVAL 6 MONTH"),
-}
+NET_SALES_LINES_SQL = net_sales_lines_sql()
+
+def _periods(as_of: str) -> dict[str, str]:
+    ts = "CAST(sale_date AS TIMESTAMP)"
+    return {
+        "l3": f"{ts} >= {as_of} - INTERVAL 3 MONTH",
+        "p3": f"{ts} >= {as_of} - INTERVAL 6 MONTH AND {ts} < {as_of} - INTERVAL 3 MONTH",
+        "l6": f"{ts} >= {as_of} - INTERVAL 6 MONTH",
+        "p6": f"{ts} >= {as_of} - INTERVAL 12 MONTH AND {ts} < {as_of} - INTERVAL 6 MONTH",
+    }
 
 
 def _m28(expr: str) -> str:
     return f"CAST({expr} AS DECIMAL(28,2))"
 
 
-ACTIVITY_SELECT_SQL = f"""
+def activity_select_sql(as_of: str = AS_OF_SQL) -> str:
+    _PERIOD = _periods(as_of)
+    return f"""
 SELECT customer_id, discount_level, store_name,
   min(sale_date) AS first_visit, max(sale_date) AS last_visit,
   count(DISTINCT trx_key) AS total_visits,
@@ -63,7 +71,13 @@ FROM lines
 GROUP BY customer_id, discount_level, store_name
 """
 
-_BASE_CTES = f"lines AS ({NET_SALES_LINES_SQL}), act AS ({ACTIVITY_SELECT_SQL})"
+
+def _base_ctes(as_of: str = AS_OF_SQL, window_end: str = "2025-03-31") -> str:
+    return f"lines AS ({net_sales_lines_sql(window_end)}), act AS ({activity_select_sql(as_of)})"
+
+
+ACTIVITY_SELECT_SQL = activity_select_sql()
+_BASE_CTES = _base_ctes()
 
 CUSTOMER_STORE_ACTIVITY_SQL = f"WITH {_BASE_CTES} SELECT * FROM act"
 
@@ -91,7 +105,7 @@ def _pct(part: str) -> str:
     return f"CAST({part} AS DOUBLE) / NULLIF(CAST(total_spend AS DOUBLE), 0) * 100"
 
 
-def _metrics(integer: bool) -> str:
+def _metrics(integer: bool, as_of_date: str = "2025-04-01") -> str:
     gap = ("CAST(tenure_days // (total_visits - 1) AS DOUBLE)" if integer
            else "CAST(tenure_days AS DOUBLE) / CAST(total_visits - 1 AS DOUBLE)")
     return f"""
@@ -101,8 +115,8 @@ SELECT customer_id, main_store, customer_type, total_spend, total_visits,
   loyalty_spend, {_pct('loyalty_spend')} AS loyalty_pct,
   other_discount_spend, {_pct('other_discount_spend')} AS other_discount_pct,
   sale_price_spend, {_pct('sale_price_spend')} AS sale_price_pct,
-  last_visit, CAST(date_diff('day', last_visit, DATE '2025-04-01') AS INTEGER) AS days_since_last_visit,
-  first_visit, CAST(date_diff('day', first_visit, DATE '2025-04-01') AS INTEGER) AS days_since_first_visit,
+  last_visit, CAST(date_diff('day', last_visit, DATE '{as_of_date}') AS INTEGER) AS days_since_last_visit,
+  first_visit, CAST(date_diff('day', first_visit, DATE '{as_of_date}') AS INTEGER) AS days_since_first_visit,
   tenure_days,
   CASE WHEN total_visits > 1 THEN {gap} ELSE NULL END AS avg_days_between_visits,
   CAST(total_spend AS DOUBLE) / NULLIF(CAST(total_visits AS DOUBLE), 0) AS avg_spend_per_visit,
@@ -137,7 +151,8 @@ mst AS (
 """
 
 
-def _summary_sql(corrected: bool) -> str:
+def _summary_sql(corrected: bool, as_of: str = "2025-04-01 12:00:00",
+                 window_end: str = "2025-03-31") -> str:
     if corrected:
         extra_cte = "," + _STORE_TOTAL_CTE + """,
 div_id AS (SELECT customer_id, count(DISTINCT item_id) AS n FROM lines
@@ -170,9 +185,10 @@ div_anon AS (SELECT store_name, count(DISTINCT item_id) AS n FROM lines
          {_sums('a.')}
   FROM {anon_from} WHERE a.customer_id = ''
   GROUP BY a.customer_id, a.store_name"""
-    return (f"WITH {_BASE_CTES}, {_MAIN_STORE_CTE}{extra_cte},\n"
+    base = _base_ctes(f"TIMESTAMP '{as_of}'", window_end)
+    return (f"WITH {base}, {_MAIN_STORE_CTE}{extra_cte},\n"
             f"totals AS ({identified}\n  UNION ALL {anonymous})\n"
-            f"{_metrics(integer=not corrected)}")
+            f"{_metrics(not corrected, as_of[:10])}")
 
 
 CUSTOMER_SUMMARY_SQL = _summary_sql(corrected=False)
@@ -268,3 +284,18 @@ SELECT date_id, calendar_date,
   CAST(date_diff('day', calendar_date, DATE '2025-04-01') AS INTEGER) AS days_to_as_of
 FROM fiscal_calendar
 WHERE calendar_date BETWEEN DATE '2024-01-01' AND DATE '2025-03-31'"""
+
+
+def _snapshot(month: str, previous_day: str) -> str:
+    return (f"SELECT DATE '{month}' AS as_of_date, * FROM "
+            f"({_summary_sql(False, f'{month} 12:00:00', previous_day)}) s_{month.replace('-', '')}")
+
+
+# Month starts 2024-07-01 .. 2025-04-01, each with the window ending the day before.
+SNAPSHOT_MONTHS = (("2024-07-01", "2024-06-30"), ("2024-08-01", "2024-07-31"),
+                   ("2024-09-01", "2024-08-31"), ("2024-10-01", "2024-09-30"),
+                   ("2024-11-01", "2024-10-31"), ("2024-12-01", "2024-11-30"),
+                   ("2025-01-01", "2024-12-31"), ("2025-02-01", "2025-01-31"),
+                   ("2025-03-01", "2025-02-28"), ("2025-04-01", "2025-03-31"))
+
+CUSTOMER_SUMMARY_SNAPSHOTS_SQL = "\nUNION ALL\n".join(_snapshot(m, d) for m, d in SNAPSHOT_MONTHS)

@@ -300,3 +300,59 @@ def segments_csv_job(spark: SparkSession, root: str) -> DataFrame:
     store = summary_store(spark, root, STANDARD)
     path = segment_csv_export(exported, SEGMENTS, store.folder("segment_exports"), started)
     return csv_files.read_segments_csv(spark, path)
+
+
+# --- incremental runs and history --------------------------------------------------------------
+
+# Load boundary used to split the tables into a first load and a later one.
+LOAD_CUTOFF = datetime(2025, 1, 15, 0, 0, 0)
+FIRST_LOAD, SECOND_LOAD = 1, 2
+
+
+def _incremental_state(spark: SparkSession, root: str, job: str):
+    from tillroll.plans.incremental import ActivityState
+    return ActivityState(TableStore.for_run(spark, job, root.rstrip("/"), STANDARD,
+                                            LOAD_CUTOFF), STANDARD)
+
+
+def activity_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Activity built from the first load, then merged with the later one by key."""
+    from tillroll.plans.incremental import delta_lines, split_load
+    tables = _tables(spark, root)
+    state = _incremental_state(spark, root, "activity_merge")
+    state.rebuild(lines_of(split_load(tables, LOAD_CUTOFF), STANDARD), FIRST_LOAD)
+    state.merge(delta_lines(tables, STANDARD, LOAD_CUTOFF), SECOND_LOAD)
+    return state.activity()
+
+
+def summary_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Summary built from the first load, then refreshed for the rows the later load touched."""
+    from tillroll.plans.incremental import build_summary, delta_lines, refresh_summary, split_load
+    tables = _tables(spark, root)
+    state = _incremental_state(spark, root, "summary_refresh")
+    build_summary(state, lines_of(split_load(tables, LOAD_CUTOFF), STANDARD), FIRST_LOAD)
+    touched = state.merge(delta_lines(tables, STANDARD, LOAD_CUTOFF), SECOND_LOAD)
+    return refresh_summary(state, touched, SECOND_LOAD)
+
+
+def customer_summary_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The summary recomputed at each month start from 2024-07-01 to 2025-04-01."""
+    from datetime import date
+    from tillroll.plans.snapshots import month_starts, summary_snapshots
+    store = TableStore.for_run(spark, "summary_snapshots", root.rstrip("/"), STANDARD)
+    return summary_snapshots(_tables(spark, root), STANDARD, store,
+                             month_starts(date(2024, 7, 1), date(2025, 4, 1)))
+
+
+# The earlier snapshot a segmentation model is fitted on before scoring the current summary.
+EARLIER_SNAPSHOT = replace(STANDARD, window_end=datetime(2024, 12, 31).date(),
+                           as_of=datetime(2025, 1, 1, 12, 0, 0))
+
+
+def assign_segments_new_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Score the current summary with scaling and centres fitted on the 2025-01-01 snapshot."""
+    from tillroll.plans.segment_job import fit_segments, score_snapshot
+    earlier = _run(spark, root, EARLIER_SNAPSHOT).summary
+    scaling, fit = fit_segments(earlier, SEGMENTS)
+    later = _run(spark, root).summary
+    return score_snapshot(later, features.complete_rows(earlier), scaling, fit, SEGMENTS)

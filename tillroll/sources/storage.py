@@ -20,6 +20,7 @@ _SLOTS = ("slot_a", "slot_b")
 _MANIFEST_SCHEMA = T.StructType([
     T.StructField("slot", T.StringType()),
     T.StructField("version", T.LongType()),
+    T.StructField("tag", T.LongType()),
 ])
 
 
@@ -60,7 +61,7 @@ class TableStore:
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _live(self, name: str) -> tuple[str, int] | None:
+    def _live(self, name: str) -> tuple[str, int, int | None] | None:
         try:
             rows = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(
                 f"{self.folder(name)}/{_MANIFEST}").collect()
@@ -69,7 +70,7 @@ class TableStore:
         if not rows:
             return None
         latest = max(rows, key=lambda r: r["version"])
-        return latest["slot"], latest["version"]
+        return latest["slot"], latest["version"], latest["tag"]
 
     def exists(self, name: str) -> bool:
         return self._live(name) is not None
@@ -78,14 +79,24 @@ class TableStore:
         live = self._live(name)
         return -1 if live is None else live[1]
 
+    def tag(self, name: str) -> int | None:
+        """The tag stored with the live version (a load or batch id), if any."""
+        live = self._live(name)
+        return None if live is None else live[2]
+
     def read(self, name: str) -> DataFrame:
         live = self._live(name)
         if live is None:
             raise FileNotFoundError(f"table {name!r} has not been written under {self.root}")
         return self.spark.read.parquet(f"{self.folder(name)}/{live[0]}")
 
-    def replace(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return the stored table."""
+    def replace(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = (),
+                tag: int | None = None) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return the stored table.
+
+        ``tag`` is kept with the version, so an incremental job can tell which
+        load a table already includes and skip work it has already done.
+        """
         live = self._live(name)
         slot = _SLOTS[0] if live is None or live[0] == _SLOTS[1] else _SLOTS[1]
         version = 0 if live is None else live[1] + 1
@@ -93,6 +104,6 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.folder(name)}/{slot}")
-        manifest = self.spark.createDataFrame([(slot, version)], _MANIFEST_SCHEMA)
+        manifest = self.spark.createDataFrame([(slot, version, tag)], _MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.folder(name)}/{_MANIFEST}")
         return self.spark.read.parquet(f"{self.folder(name)}/{slot}")
