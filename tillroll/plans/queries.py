@@ -356,3 +356,29 @@ def assign_segments_new_snapshot(spark: SparkSession, root: str) -> DataFrame:
     scaling, fit = fit_segments(earlier, SEGMENTS)
     later = _run(spark, root).summary
     return score_snapshot(later, features.complete_rows(earlier), scaling, fit, SEGMENTS)
+
+
+# --- streaming -------------------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, keep: str):
+    from tillroll.streaming.sales_stream import run_sales_stream
+    store = TableStore.for_run(spark, f"stream_{keep}", root.rstrip("/"), STANDARD)
+    return store, run_sales_stream(spark, root, _tables(spark, root), store, STANDARD, keep)
+
+
+def streaming_net_sales_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Net sales lines kept current by a restartable stream over both sales tables."""
+    _, sink = _stream(spark, root, "lines")
+    return sink.lines()
+
+
+def streaming_customer_activity(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.streaming.sales_stream import streamed_activity
+    store, _ = _stream(spark, root, "activity")
+    return streamed_activity(store, STANDARD)
+
+
+def streaming_customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.streaming.sales_stream import streamed_summary
+    store, _ = _stream(spark, root, "summary")
+    return streamed_summary(store)
