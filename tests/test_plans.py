@@ -42,7 +42,9 @@ def test_filters_and_pruning_reach_the_fact_scans(plan):
 
 
 def test_dimensions_are_broadcast_one_shuffle_join_no_python(plan):
-    assert plan.count("BroadcastExchange") >= 4
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("SortMergeJoin") == 1
-    assert "Expand" not in plan
+    def nodes(name: str) -> int:
+        return len(re.findall(rf"^\(\d+\) {name}", plan, re.M))
+    assert nodes("BroadcastExchange") >= 4
+    assert nodes("BatchEvalPython") == 0 and nodes("ArrowEvalPython") == 0
+    assert nodes("SortMergeJoin") == 1
+    assert nodes("Expand") == 0
