@@ -8,6 +8,10 @@ rows up per (model, label).  Several k values advance in the same job, so an
 elbow sweep costs one pass per iteration rather than one per k, and only
 k x d centres reach the Spark driver.
 
+Each pass emits at most (tasks x models x clusters) partial rows; when that
+bound is small they are summed on the Spark driver, otherwise by a Spark
+aggregate first.
+
 Start: k-means++ (Arthur and Vassilvitskii, 2007) with deterministic
 uniforms mixed from a hash of the row id, so the same data and seed give the
 same start on any partitioning.  Each step is one job that draws the next
@@ -27,12 +31,24 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
+import math
+
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators import kmeans_kernels
+from tillroll.operators.kmeans_kernels import lloyd_kernel, pick_kernel
+
+# Tasks receive the kernels by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(kmeans_kernels)
+
+# Partial rows (tasks x models x clusters) up to this count are added up on the
+# Spark driver; above it, Spark adds them up before collecting.
+DRIVER_MERGE_LIMIT = 50_000
+# Rows per task of the cached z-scores when the input arrives in few partitions.
+ROWS_PER_TASK = 50_000
+
 log = logging.getLogger(__name__)
 
 Centres = tuple[tuple[float, ...], ...]
@@ -70,108 +86,40 @@ def assign(rows: DataFrame, cols: list[str], fit: KMeansFit, name: str = "cluste
     return rows.withColumn(name, nearest(cols, fit.centres)["c"].cast("int"))
 
 
-# --- NumPy kernels run inside tasks ------------------------------------------
-
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _uniforms(h: np.ndarray, seed: int, k: int, step: int) -> np.ndarray:
-    """Deterministic uniforms in (0, 1) from row hashes (SplitMix64 finaliser)."""
-    with np.errstate(over="ignore"):
-        x = h.astype(np.uint64) ^ (np.uint64(seed) * _GOLDEN)
-        x = x ^ (np.uint64(k * 1_000_003 + step) * np.uint64(0xBF58476D1CE4E5B9))
-        x ^= x >> np.uint64(30)
-        x *= np.uint64(0xBF58476D1CE4E5B9)
-        x ^= x >> np.uint64(27)
-        x *= np.uint64(0x94D049BB133111EB)
-        x ^= x >> np.uint64(31)
-    return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / float(2 ** 53)
-
-
-def _distances(z: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    diff = z[:, None, :] - centres[None, :, :]
-    return np.einsum("ijk,ijk->ij", diff, diff)
-
-
-def _pick_kernel(cols: list[str], seed: int, step: int, chosen: dict[int, Centres]):
-    def run(batches):
-        best: dict[int, tuple[float, np.ndarray]] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            z = pdf[cols].to_numpy(dtype=np.float64)
-            h = pdf["row_hash"].to_numpy().astype(np.int64).view(np.uint64)
-            for k, centres in chosen.items():
-                u = _uniforms(h, seed, k, step)
-                if step == 0:
-                    key = u
-                else:
-                    d2 = _distances(z, np.asarray(centres)).min(axis=1)
-                    with np.errstate(divide="ignore"):
-                        key = np.where(d2 > 0, -np.log(u) / np.where(d2 > 0, d2, 1.0), np.inf)
-                i = int(np.argmin(key))
-                if np.isfinite(key[i]) and (k not in best or key[i] < best[k][0]):
-                    best[k] = (float(key[i]), z[i].copy())
-        if best:
-            yield pd.DataFrame({"k": list(best), "key": [v[0] for v in best.values()],
-                                "point": [v[1].tolist() for v in best.values()]})
-    return run
-
-
-def _lloyd_kernel(cols: list[str], models: dict[int, tuple[Centres, Centres]]):
-    d = len(cols)
-
-    def run(batches):
-        acc: dict[tuple[int, int], list] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            z = pdf[cols].to_numpy(dtype=np.float64)
-            for k, (current, previous) in models.items():
-                dist = _distances(z, np.asarray(current))
-                label = dist.argmin(axis=1)
-                own = dist[np.arange(len(z)), label]
-                before = _distances(z, np.asarray(previous)).argmin(axis=1)
-                moved = label != before
-                for c in np.unique(label):
-                    m = label == c
-                    far = int(np.argmax(np.where(m, own, -1.0)))
-                    part = [int(m.sum()), z[m].sum(axis=0), float(own[m].sum()),
-                            int(moved[m].sum()), float(own[far]), z[far].copy()]
-                    key = (k, int(c))
-                    if key not in acc:
-                        acc[key] = part
-                    else:
-                        a = acc[key]
-                        a[0] += part[0]
-                        a[1] = a[1] + part[1]
-                        a[2] += part[2]
-                        a[3] += part[3]
-                        if part[4] > a[4]:
-                            a[4], a[5] = part[4], part[5]
-        if acc:
-            out = {"k": [], "label": [], "n": [], "sse": [], "moved": [], "far_d": [], "far": []}
-            sums = [[] for _ in range(d)]
-            for (k, c), a in acc.items():
-                out["k"].append(k)
-                out["label"].append(c)
-                out["n"].append(a[0])
-                for j in range(d):
-                    sums[j].append(float(a[1][j]))
-                out["sse"].append(a[2])
-                out["moved"].append(a[3])
-                out["far_d"].append(a[4])
-                out["far"].append(a[5].tolist())
-            frame = pd.DataFrame(out)
-            for j in range(d):
-                frame[f"s_{j}"] = sums[j]
-            yield frame
-    return run
-
-
 # --- driver loop ----------------------------------------------------------------
 
-def _start(z: DataFrame, cols: list[str], ks: list[int], seed: int) -> dict[int, list]:
+def _cached(data: DataFrame) -> tuple[DataFrame, int]:
+    """Cache the z-scores, spread over enough tasks for their size."""
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = data.count()
+    parts = data.rdd.getNumPartitions()
+    target = min(data.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    if target > parts:
+        spread = data.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+        spread.count()
+        data.unpersist()
+        data, parts = spread, target
+    return data, parts
+
+
+def _merge_partials(rows, d: int) -> list[dict]:
+    """Add up partial rows per (model, label) on the Spark driver."""
+    out: dict[tuple[int, int], dict] = {}
+    for r in rows:
+        key = (r["k"], r["label"])
+        if key not in out:
+            out[key] = r.asDict()
+            continue
+        a = out[key]
+        for f in ("n", "sse", "moved", *[f"s_{j}" for j in range(d)]):
+            a[f] += r[f]
+        if r["far_d"] > a["far_d"]:
+            a["far_d"], a["far"] = r["far_d"], r["far"]
+    return list(out.values())
+
+
+def _start(z: DataFrame, cols: list[str], ks: list[int], seed: int,
+           parts: int) -> dict[int, list]:
     centres: dict[int, list] = {k: [] for k in ks}
     exhausted: set[int] = set()
     for step in range(max(ks)):
@@ -179,10 +127,17 @@ def _start(z: DataFrame, cols: list[str], ks: list[int], seed: int) -> dict[int,
                   if len(centres[k]) == step and step < k and k not in exhausted}
         if not active:
             break
-        partial = z.mapInPandas(_pick_kernel(cols, seed, step, active),
+        partial = z.mapInPandas(pick_kernel(cols, seed, step, active),
                                 "k int, key double, point array<double>")
-        rows = partial.groupBy("k").agg(F.min_by("point", "key").alias("point")).collect()
-        found = {r["k"]: r["point"] for r in rows}
+        if parts * len(active) <= DRIVER_MERGE_LIMIT:
+            best: dict[int, tuple[float, list]] = {}
+            for r in partial.collect():
+                if r["k"] not in best or r["key"] < best[r["k"]][0]:
+                    best[r["k"]] = (r["key"], r["point"])
+            found = {k: v[1] for k, v in best.items()}
+        else:
+            rows = partial.groupBy("k").agg(F.min_by("point", "key").alias("point")).collect()
+            found = {r["k"]: r["point"] for r in rows}
         for k in active:
             if k in found:
                 centres[k].append(tuple(float(x) for x in found[k]))
@@ -194,29 +149,32 @@ def _start(z: DataFrame, cols: list[str], ks: list[int], seed: int) -> dict[int,
 def fit_kmeans(z: DataFrame, cols: list[str], ks: list[int], seed: int = 42,
                max_iter: int = 300, id_col: str = "customer_id") -> dict[int, KMeansFit]:
     """Fit one k-means model per k on the z columns ``cols`` of ``z``."""
-    data = (z.select(*[F.col(c).cast("double").alias(c) for c in cols],
-                     F.xxhash64(F.col(id_col)).alias("row_hash"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    data = z.select(*[F.col(c).cast("double").alias(c) for c in cols],
+                    F.xxhash64(F.col(id_col)).alias("row_hash"))
+    data, parts = _cached(data)
     d = len(cols)
     sums = ", ".join(f"s_{j} double" for j in range(d))
     schema = (f"k int, label int, n long, sse double, moved long, far_d double, "
               f"far array<double>, {sums}")
     try:
-        starts = _start(data, cols, ks, seed)
+        starts = _start(data, cols, ks, seed, parts)
         current: dict[int, Centres] = {k: tuple(starts[k]) for k in ks if starts[k]}
         previous = dict(current)
         fits: dict[int, KMeansFit] = {}
         iteration = 0
         while current and iteration < max_iter:
             iteration += 1
-            kernel = _lloyd_kernel(cols, {k: (current[k], previous[k]) for k in current})
-            rows = (data.mapInPandas(kernel, schema)
-                    .groupBy("k", "label")
-                    .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                         F.sum("moved").alias("moved"), F.max("far_d").alias("far_d"),
-                         F.max_by("far", "far_d").alias("far"),
-                         *[F.sum(f"s_{j}").alias(f"s_{j}") for j in range(d)])
-                    .collect())
+            kernel = lloyd_kernel(cols, {k: (current[k], previous[k]) for k in current})
+            partial = data.mapInPandas(kernel, schema)
+            if parts * sum(len(c) for c in current.values()) <= DRIVER_MERGE_LIMIT:
+                rows = _merge_partials(partial.collect(), d)
+            else:
+                rows = (partial.groupBy("k", "label")
+                        .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+                             F.sum("moved").alias("moved"), F.max("far_d").alias("far_d"),
+                             F.max_by("far", "far_d").alias("far"),
+                             *[F.sum(f"s_{j}").alias(f"s_{j}") for j in range(d)])
+                        .collect())
             by_model: dict[int, dict[int, object]] = {}
             for r in rows:
                 by_model.setdefault(r["k"], {})[r["label"]] = r
