@@ -157,17 +157,27 @@ def summary_metrics(totals: DataFrame, cfg: SummaryConfig) -> DataFrame:
     return totals.select(*[c.alias(n) for n, c in cols.items()])
 
 
+def item_counts_from_keyed(keyed: DataFrame) -> DataFrame:
+    """Distinct items per summary row key, from the keyed item rows of the activity step."""
+    items = (keyed.where(F.col("kind") == F.lit(1))
+             .select("customer_id", "store_name", F.col("key").alias("item_id")))
+    return distinct_item_counts(items)
+
+
 def customer_summary_rows(activity: DataFrame, cfg: SummaryConfig,
-                          lines: DataFrame | None = None) -> DataFrame:
+                          lines: DataFrame | None = None,
+                          item_counts: DataFrame | None = None) -> DataFrame:
     """All summary rows (identified and anonymous), unordered.
 
-    ``lines`` is needed only when ``cfg.diversity == 'distinct'``.
+    With ``cfg.diversity == 'distinct'`` the distinct items per row come from
+    ``item_counts`` if given, else from the net sales ``lines``.
     """
-    item_counts = None
-    if cfg.diversity == "distinct":
+    if cfg.diversity == "distinct" and item_counts is None:
         if lines is None:
-            raise ValueError("distinct basket diversity needs the net sales lines")
+            raise ValueError("distinct basket diversity needs item counts or net sales lines")
         item_counts = distinct_item_counts(lines)
+    elif cfg.diversity != "distinct":
+        item_counts = None
     return summary_metrics(customer_totals(activity, cfg, item_counts), cfg)
 
 

@@ -13,9 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillroll.config import SummaryConfig
-from tillroll.operators.activity import customer_store_activity
+from tillroll.functions.dates import Periods
+from tillroll.operators.activity import (activity_from_keyed, customer_store_activity,
+                                         receipt_and_item_rows)
 from tillroll.operators.net_sales import net_sales_lines, resolve_dimensions
-from tillroll.operators.summary import customer_summary_rows
+from tillroll.operators.summary import customer_summary_rows, item_counts_from_keyed
 from tillroll.sources.storage import TableStore
 from tillroll.sources.tables import SalesTables
 
@@ -40,10 +42,21 @@ def build_activity(tables: SalesTables, cfg: SummaryConfig, store: TableStore,
 
 def run_summary(tables: SalesTables, cfg: SummaryConfig, store: TableStore,
                 summary_name: str = "customer_summary") -> SummaryRun:
-    """Build and store the activity table and the customer summary."""
+    """Build and store the activity table and the customer summary.
+
+    With distinct basket diversity the keyed receipt and item rows are kept
+    as well; both the activity and the distinct item counts derive from
+    them, so the detail-to-receipt join still runs once.
+    """
     cfg = cfg.resolved()
-    lines, activity = build_activity(tables, cfg, store)
-    rows = customer_summary_rows(activity, cfg,
-                                 lines if cfg.diversity == "distinct" else None)
+    if cfg.diversity != "distinct":
+        lines, activity = build_activity(tables, cfg, store)
+        summary = store.replace(customer_summary_rows(activity, cfg), summary_name)
+        return SummaryRun(cfg, lines, activity, summary)
+    lines = net_sales_lines(tables, cfg, resolve_dimensions(tables, cfg))
+    keyed = store.replace(receipt_and_item_rows(lines, Periods.from_as_of(cfg.as_of)),
+                          "activity_state")
+    activity = store.replace(activity_from_keyed(keyed), "customer_store_activity")
+    rows = customer_summary_rows(activity, cfg, item_counts=item_counts_from_keyed(keyed))
     summary = store.replace(rows, summary_name)
     return SummaryRun(cfg, lines, activity, summary)
