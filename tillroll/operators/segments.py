@@ -69,3 +69,9 @@ def segment_type_mix(segments: DataFrame) -> DataFrame:
     return segments.groupBy("cluster", "customer_type").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("total_spend").cast(MONEY).alias("total_spend"))
+
+
+def for_display(report: DataFrame, digits: int = 2) -> DataFrame:
+    """Round every double column of a report for printing; the stored figures stay exact."""
+    return report.select(*[F.round(c, digits).alias(c) if t == "double" else F.col(c)
+                           for c, t in report.dtypes])

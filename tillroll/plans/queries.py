@@ -15,16 +15,14 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.config import SegmentConfig, SummaryConfig
 from tillroll.operators import audits, features, reports, segments, store_reports, summary
-from tillroll.operators.activity import customer_store_activity as activity_rows
 from tillroll.operators.net_sales import net_sales_filter_audit as filter_audit
 from tillroll.operators.net_sales import net_sales_lines as lines_of
 from tillroll.operators.net_sales import orphan_lines
 from tillroll.plans.segment_job import (Segmentation, elbow_curve as sweep, mllib_segments,
-                                        run_segmentation)
+                                        run_segmentation, segment_csv_export)
 from tillroll.plans.summary_job import SummaryRun, build_activity, run_summary
 from tillroll.sources import csv_files
 from tillroll.sources.storage import TableStore
@@ -294,7 +292,6 @@ def summary_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def segments_csv_job(spark: SparkSession, root: str) -> DataFrame:
     """Segment the exported summary CSV and write a new timestamped segments CSV folder."""
-    from tillroll.plans.segment_job import segment_csv_export
     started = datetime.now()
     exported = summary_csv_export(spark, root)
     store = summary_store(spark, root, STANDARD)

@@ -7,7 +7,9 @@ literals, so the 32 summary columns never travel through a join.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -15,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import SegmentConfig
-from tillroll.operators.features import (Scaling, complete_rows, feature_matrix, fit_scaling,
-                                         standardize, with_z, z_name)
+from tillroll.operators.features import (Scaling, cleaning_audit, complete_rows, feature_matrix,
+                                         fit_scaling, standardize, with_z, z_name)
 from tillroll.operators.kmeans import KMeansFit, assign, fit_kmeans
+from tillroll.sources.csv_files import write_csv, write_segments_csv
 from tillroll.sources.schemas import SUMMARY_COLUMNS
 from tillroll.sources.storage import TableStore
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -89,20 +94,18 @@ def score_snapshot(later: DataFrame, earlier_complete: DataFrame, scaling: Scali
 
 
 def segment_csv_export(summary_rows: DataFrame, cfg: SegmentConfig, parent: str,
-                       started) -> str:
+                       started: datetime) -> str:
     """Clean, cluster and write kept rows with their cluster to a new timestamped CSV folder.
 
-    Row counts after each cleaning step are logged before fitting.
+    The row counts after each cleaning step are logged and written beside
+    the segments, as ``<folder>_cleaning_audit``.  Returns the segments folder.
     """
-    import logging
-
-    from tillroll.operators.features import cleaning_audit
-    from tillroll.sources.csv_files import write_segments_csv
-
-    audit = cleaning_audit(summary_rows, cfg.features).first()
-    logging.getLogger(__name__).info(
-        "summary rows %d; after removing blank ids %d; complete %d; removed for missing features %d",
-        audit["summary_rows"], audit["identified_rows"], audit["complete_rows"],
-        audit["removed_rows"])
+    audit = cleaning_audit(summary_rows, cfg.features)
+    counts = audit.first()
+    log.info("summary rows %d; after removing blank ids %d; complete %d; "
+             "removed for a missing feature %d", counts["summary_rows"],
+             counts["identified_rows"], counts["complete_rows"], counts["removed_rows"])
     scaling, fit = fit_segments(summary_rows, cfg)
-    return write_segments_csv(label_rows(summary_rows, scaling, fit, cfg), parent, started)
+    path = write_segments_csv(label_rows(summary_rows, scaling, fit, cfg), parent, started)
+    write_csv(audit.coalesce(1), f"{path}_cleaning_audit")
+    return path
