@@ -2,10 +2,22 @@
 
 Each snapshot is the summary as it would have been computed at the start of
 a month: as-of that day at the standard time of day, window ending the day
-before.  The net sales lines of the widest window are stored once and each
-snapshot filters them, so the detail-to-receipt join runs once for the whole
-history; each snapshot is its own stored table, so rerunning replaces only
-that snapshot.
+before.
+
+Plan shape.  The net sales lines of the widest window are reduced once to
+two tables that do not depend on the as-of clock:
+
+* receipt days: per (group, trx_key, sale_date), spend in cents in total and
+  per discount bucket;
+* first purchases: per (group, item_id), the first sale date.
+
+A snapshot then filters these by its window and rebuilds the keyed receipt
+and item rows of the activity step from them (periods follow from the sale
+date, and an item counts once its first purchase lies in the window).  So the
+detail-to-receipt join runs once for the whole history and every snapshot
+scans a table several times smaller than the lines.  All snapshots are
+written by one job into a table partitioned by as_of_date with dynamic
+partition overwrite, so rerunning a snapshot replaces only its partition.
 """
 
 from __future__ import annotations
@@ -17,7 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import SummaryConfig
-from tillroll.operators.activity import customer_store_activity
+from tillroll.functions.dates import Periods
+from tillroll.operators.activity import (GROUP, ITEM, PERIOD_SPENDS, RECEIPT, SPEND_BUCKETS,
+                                         activity_from_keyed, bucket_conditions,
+                                         period_conditions, sum_if, to_cents)
 from tillroll.operators.net_sales import net_sales_lines
 from tillroll.operators.summary import customer_summary_rows
 from tillroll.sources.schemas import SUMMARY_COLUMNS
@@ -39,20 +54,62 @@ def snapshot_config(base: SummaryConfig, month: date) -> SummaryConfig:
                    as_of=datetime.combine(month, clock))
 
 
+def receipt_days(lines: DataFrame) -> DataFrame:
+    """Spend per (group, receipt, sale date), in cents, in total and per bucket."""
+    buckets = bucket_conditions()
+    return (lines.withColumn("cents", to_cents(F.col("amount")))
+            .groupBy(*GROUP, "trx_key", "sale_date")
+            .agg(F.sum("cents").alias("total_spend"),
+                 *[sum_if(c, "cents").alias(b) for b, c in buckets.items()]))
+
+
+def first_purchases(lines: DataFrame) -> DataFrame:
+    """First sale date of each item per group."""
+    return lines.groupBy(*GROUP, "item_id").agg(F.min("sale_date").alias("first_date"))
+
+
+def keyed_rows_at(days: DataFrame, firsts: DataFrame, cfg: SummaryConfig) -> DataFrame:
+    """The activity step's keyed rows for one window and clock, from the compact tables."""
+    periods = Periods.from_as_of(cfg.resolved().as_of)
+    window = F.col("sale_date").between(F.lit(cfg.window_start), F.lit(cfg.window_end))
+    d = F.col("sale_date")
+    receipts = (days.where(window)
+                .groupBy(*GROUP, "trx_key")
+                .agg(F.min("sale_date").alias("first_visit"),
+                     F.max("sale_date").alias("last_visit"),
+                     F.sum("total_spend").alias("total_spend"),
+                     *[sum_if(c, "total_spend").alias(p)
+                       for p, c in period_conditions(periods).items()],
+                     *[F.sum(b).alias(b) for b in SPEND_BUCKETS],
+                     F.max(periods.in_last_3m(d).cast("int")).alias("last_3m_visits"),
+                     F.max(periods.in_prior_3m(d).cast("int")).alias("prior_3m_visits"))
+                .select(*GROUP, F.lit(RECEIPT).alias("kind"), F.col("trx_key").alias("key"),
+                        "first_visit", "last_visit", "total_spend", *PERIOD_SPENDS,
+                        *SPEND_BUCKETS, "last_3m_visits", "prior_3m_visits"))
+    items = (firsts.where(F.col("first_date").between(F.lit(cfg.window_start),
+                                                      F.lit(cfg.window_end)))
+             .select(*GROUP, F.lit(ITEM).alias("kind"), F.col("item_id").alias("key")))
+    return receipts.unionByName(items, allowMissingColumns=True)
+
+
 def summary_snapshots(tables: SalesTables, base: SummaryConfig, store: TableStore,
                       months: list[date]) -> DataFrame:
     """Compute and store one summary per month start; return all of them."""
-    widest = snapshot_config(base, max(months))
-    lines = store.replace(net_sales_lines(tables, widest), "snapshot_lines")
+    lines = net_sales_lines(tables, snapshot_config(base, max(months)))
+    days = store.replace(receipt_days(lines), "receipt_days")
+    firsts = store.replace(first_purchases(lines), "first_purchases")
     parts = []
     for month in months:
         cfg = snapshot_config(base, month)
-        window = lines.where(F.col("sale_date").between(F.lit(cfg.window_start),
-                                                        F.lit(cfg.window_end)))
-        rows = customer_summary_rows(customer_store_activity(window, cfg), cfg)
-        snap = rows.select(F.lit(month).alias("as_of_date"), *SUMMARY_COLUMNS)
-        parts.append(store.replace(snap, f"as_of_date={month.isoformat()}"))
+        activity = activity_from_keyed(keyed_rows_at(days, firsts, cfg))
+        rows = customer_summary_rows(activity, cfg)
+        parts.append(rows.select(*SUMMARY_COLUMNS, F.lit(month).alias("as_of_date")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    path = store.folder("customer_summary_snapshots")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("as_of_date").parquet(path))
+    stored = tables.header.sparkSession.read.parquet(path)
+    return (stored.where(F.col("as_of_date").isin(*months))
+            .select(F.col("as_of_date").cast("date").alias("as_of_date"), *SUMMARY_COLUMNS))
