@@ -93,3 +93,61 @@ def test_approximate_counts_within_bounds(segmented):
     for r in truth:
         tol = 0.05 * r["n"] if r["n"] >= 100 else 10
         assert abs(reach[r["store_name"]] - r["n"]) <= tol
+
+
+def _stable(pdf, features=FEATURES) -> bool:
+    z, lab = _z(pdf), pdf["cluster"].to_numpy()
+    ks = sorted(set(lab))
+    centres = np.array([z[lab == c].mean(axis=0) for c in ks])
+    d = ((z[:, None, :] - centres[None]) ** 2).sum(axis=2)
+    own = d[np.arange(len(z)), np.searchsorted(ks, lab)]
+    return bool(np.all(own <= d.min(axis=1) * (1 + 1e-6) + 1e-12))
+
+
+@pytest.fixture(scope="module")
+def small(data_dir):
+    return f"{data_dir}/sf0.001"
+
+
+def test_query_level_segmentation_outputs(spark, small):
+    from tillroll.plans import queries as q
+    segs = q.customer_segments(spark, small)
+    pdf = segs.toPandas()
+    assert _stable(pdf)
+    members = q.segment_members(spark, small).toPandas()
+    assert sorted(members["customer_id"]) == sorted(pdf.loc[pdf["cluster"] == 0, "customer_id"])
+    centroids = q.segment_centroids(spark, small).toPandas().set_index("cluster")
+    ranges = {r["feature"]: r["centroid_range"] for r in q.feature_ranges(spark, small).collect()}
+    for f in FEATURES:
+        means = pdf.groupby("cluster")[f].mean().astype(float)
+        assert math.isclose(ranges[f], means.max() - means.min(), rel_tol=1e-6, abs_tol=1e-6)
+        assert np.allclose(centroids.loc[means.index, f].to_numpy(), means.to_numpy(), rtol=1e-6, atol=1e-6)
+
+
+def test_corrected_segments_are_stable(spark, small):
+    from tillroll.plans import queries as q
+    pdf = q.customer_segments_corrected(spark, small).toPandas()
+    assert _stable(pdf)
+    assert len(pdf) == complete_rows(q.customer_summary_corrected(spark, small)).count()
+
+
+def test_csv_job_matches_direct_segmentation(spark, small):
+    from tillroll.plans import queries as q
+    direct = {r["customer_id"]: r["cluster"] for r in q.customer_segments(spark, small).collect()}
+    via_csv = {r["customer_id"]: r["cluster"] for r in q.segments_csv_job(spark, small).collect()}
+    assert via_csv == direct
+
+
+def test_new_snapshot_is_scored_by_the_earlier_model(spark, small):
+    from tillroll.plans import queries as q
+    from tillroll.plans.segment_job import fit_segments
+    earlier = q._run(spark, small, q.EARLIER_SNAPSHOT).summary
+    scaling, fit = fit_segments(earlier, SegmentConfig())
+    scored = q.assign_segments_new_snapshot(spark, small).toPandas()
+    x = scored[list(FEATURES)].astype(float).to_numpy()
+    z = (x - np.array(scaling.means)) / np.array(scaling.scales)
+    z[:, np.array(scaling.stds) == 0] = 0.0
+    d = ((z[:, None, :] - np.array(fit.centres)[None]) ** 2).sum(axis=2)
+    assert np.all(d[np.arange(len(z)), scored["cluster"].to_numpy()] <= d.min(axis=1) * (1 + 1e-9) + 1e-12)
+    known = {r["customer_id"] for r in complete_rows(earlier).select("customer_id").collect()}
+    assert all(row.returning == (row.customer_id in known) for row in scored.itertuples())
