@@ -102,3 +102,20 @@ def test_orphan_lines_name_the_first_broken_reference(spark, golden):
     got = sorted((r["trx_key"], r["item_id"], r["reason"]) for r in orphan_lines(golden).collect())
     assert got == [(4, 1, "no_header"), (4, 7, "unknown_item"), (4, 8, "no_department"),
                    (4, 9, "no_subdepartment"), (16, 1, "unknown_store")]
+
+
+def test_collation_ignores_case(spark, tmp_path_factory, scratch):
+    rows = golden_rows()
+    # Made-up variants: a lower-case net flag on A's first receipt, a lower-case store name.
+    rows["sales_header"] = [(r[0], *r[1:6], "yes" if r[0] == 1 else r[6], *r[7:])
+                            for r in rows["sales_header"]]
+    rows["stores"] = rows["stores"] + [(3, "north", "East", rows["stores"][0][3], None)]
+    rows["sales_header"] = [r if r[0] != 16 else (*r[:2], 3, *r[3:]) for r in rows["sales_header"]]
+    folder = str(tmp_path_factory.mktemp("golden_case"))
+    tables = read_sales_tables(spark, write_tables(spark, folder, rows))
+    plain = {_key(r): r for r in run_summary(tables, SummaryConfig(), TableStore(spark, f"{scratch}/p")).summary.collect()}
+    folded = {_key(r): r for r in run_summary(tables, SummaryConfig(collation="UTF8_LCASE_RTRIM"),
+                                              TableStore(spark, f"{scratch}/f")).summary.collect()}
+    assert plain["A"]["total_spend"] == Decimal("35") + Decimal("99")
+    assert folded["A"]["total_spend"] == Decimal("50") + Decimal("99")
+    assert folded["A"]["total_visits"] == plain["A"]["total_visits"] + 1

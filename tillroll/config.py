@@ -57,6 +57,9 @@ class SummaryConfig:
     main_store_by: "store_level" picks the top store-and-level activity row;
       "store" picks the store with the largest spend over all levels.  The
       customer type always comes from the top store-and-level row.
+    collation: ``None`` compares strings case-sensitively after removing
+      trailing spaces; a Spark collation name such as "UTF8_LCASE_RTRIM"
+      makes flags, labels, ids and store names compare (and group) under it.
     """
 
     window_start: date = date(2024, 1, 1)
@@ -66,6 +69,7 @@ class SummaryConfig:
     integer_division: bool = True
     diversity: str = "summed"
     main_store_by: str = "store_level"
+    collation: str | None = None
 
     def __post_init__(self) -> None:
         if self.window_start > self.window_end:

@@ -39,7 +39,9 @@ def bounded_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT
     return F.broadcast(df) if rows <= limit else df
 
 
-def _is_net(col: str) -> Column:
+def _is_net(col: str, collation: str | None = None) -> Column:
+    if collation:
+        return equals(col, NET_SALES_FLAG, collation)
     # startswith is pushed to the Parquet reader; the trimmed comparison decides.
     return F.col(col).startswith(NET_SALES_FLAG) & equals(col, NET_SALES_FLAG)
 
@@ -53,6 +55,7 @@ class Dimensions:
     merchandise: DataFrame   # item_id of items that resolve and are not excluded
     first_date_id: int | None
     last_date_id: int | None
+    collation: str | None = None
 
     def date_id_filter(self, col: str = "date_id") -> Column:
         if self.first_date_id is None:
@@ -68,7 +71,7 @@ def resolve_dimensions(tables: SalesTables, cfg: SummaryConfig) -> Dimensions:
             .select("date_id", F.col("calendar_date").alias("sale_date")))
 
     stores = (tables.stores.where(F.col("store_id").isNotNull())
-              .select("store_id", clean("store_name").alias("store_name")))
+              .select("store_id", clean("store_name", cfg.collation).alias("store_name")))
     merchandise = (tables.items
                    .where(F.col("item_id").isNotNull())
                    .where(~F.col("item_id").isin(list(cfg.excluded_items)))
@@ -93,6 +96,7 @@ def resolve_dimensions(tables: SalesTables, cfg: SummaryConfig) -> Dimensions:
         merchandise=bounded_broadcast(merchandise, stats["items"]["n"]),
         first_date_id=stats["days"]["lo"],
         last_date_id=stats["days"]["hi"],
+        collation=cfg.collation,
     )
 
 
@@ -100,10 +104,11 @@ def net_receipts(header: DataFrame, dims: Dimensions) -> DataFrame:
     """Receipt rows that count toward net sales, dated in the window, at a known store."""
     return (header
             .where(dims.date_id_filter())
-            .where(_is_net("is_net_sales"))
+            .where(_is_net("is_net_sales", dims.collation))
             .join(dims.days.select("date_id"), "date_id", "left_semi")
             .join(dims.stores, "store_id")
-            .select("trx_key", "date_id", clean("customer_id").alias("customer_id"),
+            .select("trx_key", "date_id",
+                    clean("customer_id", dims.collation).alias("customer_id"),
                     "discount_level", "store_name"))
 
 
@@ -112,12 +117,12 @@ def net_lines(detail: DataFrame, dims: Dimensions, cfg: SummaryConfig) -> DataFr
     return (detail
             .where(dims.date_id_filter())
             .where(~F.col("item_id").isin(list(cfg.excluded_items)))
-            .where(_is_net("is_net_sales"))
+            .where(_is_net("is_net_sales", dims.collation))
             .join(dims.days, "date_id")
             .join(dims.merchandise, "item_id", "left_semi")
             .select("trx_key", "date_id", "line_no", "item_id", "sale_date", "amount",
-                    clean("discount_type").alias("discount_type"),
-                    clean("price_type").alias("price_type")))
+                    clean("discount_type", dims.collation).alias("discount_type"),
+                    clean("price_type", dims.collation).alias("price_type")))
 
 
 def net_sales_lines(tables: SalesTables, cfg: SummaryConfig,
