@@ -161,13 +161,24 @@ def checked_lines(tables: SalesTables) -> DataFrame:
         .where(F.col("department_id").isNotNull())
     lookups = [(calendar, "date_id"), (stores, "store_id"), (items, "item_id"),
                (subdeps, "subdepartment_id"), (depts, "department_id")]
+    sizes = row_counts([dim for dim, _ in lookups])
 
     out = tables.detail.join(receipts, ["trx_key", "date_id"], "left")
-    for dim, key in lookups:
-        out = out.join(bounded_broadcast(dim, dim.count()), key, "left")
+    for (dim, key), rows in zip(lookups, sizes):
+        out = out.join(bounded_broadcast(dim, rows), key, "left")
     return out
 
 
+def row_counts(frames: list[DataFrame]) -> list[int]:
+    """Row counts of several small frames in one job."""
+    stacked = None
+    for i, df in enumerate(frames):
+        part = df.agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    found = {r["i"]: r["n"] for r in stacked.collect()}
+    return [found[i] for i in range(len(frames))]
+
+
 def _missing(flag: str) -> Column:
     return F.col(flag).isNull()
 
