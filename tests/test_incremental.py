@@ -30,10 +30,13 @@ def test_merge_then_repeat(spark, data_dir, scratch, cutoff):
     con = duck_connection(root)
     assert_same_rows(state.activity(), con, summary_sql.CUSTOMER_STORE_ACTIVITY_SQL)
     assert_same_rows(summary, con, summary_sql.CUSTOMER_SUMMARY_SQL)
-    versions = (state.store.version("activity_state"), state.store.version("customer_summary"))
+    def versions():
+        return [sorted(tuple(r) for r in t._manifest())
+                for t in (state.state, state.activity_table, state.summary_table)]
+    before = versions()
     touched = state.merge(delta, 2)
     refresh_summary(state, touched, 2)
-    assert (state.store.version("activity_state"), state.store.version("customer_summary")) == versions
+    assert versions() == before
     assert_same_rows(state.activity(), con, summary_sql.CUSTOMER_STORE_ACTIVITY_SQL)
 
 

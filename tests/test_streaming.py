@@ -53,4 +53,4 @@ def test_stream_in_load_order_matches_batch(spark, data_dir, scratch, keep):
     elif keep == "activity":
         assert_same_rows(streamed_activity(store, CFG), con, summary_sql.CUSTOMER_STORE_ACTIVITY_SQL)
     else:
-        assert_same_rows(streamed_summary(store), con, summary_sql.CUSTOMER_SUMMARY_SQL)
+        assert_same_rows(streamed_summary(store, CFG), con, summary_sql.CUSTOMER_SUMMARY_SQL)

@@ -33,10 +33,11 @@ from tillroll.config import SummaryConfig
 from tillroll.functions.dates import Periods
 from tillroll.operators.activity import (GROUP, activity_from_keyed, merge_keyed_rows,
                                          receipt_and_item_rows)
+from tillroll.functions.text import is_blank
 from tillroll.operators.net_sales import Dimensions, net_sales_lines, resolve_dimensions
 from tillroll.operators.summary import ROW_KEY, _keyed, customer_summary_rows
-from tillroll.functions.text import is_blank
-from tillroll.sources.storage import TableStore
+from tillroll.sources.schemas import CUSTOMER_SUMMARY, NET_SALES_LINES
+from tillroll.sources.storage import BucketedTable, TableStore
 from tillroll.sources.tables import SalesTables
 
 STATE = "activity_state"
@@ -71,46 +72,77 @@ def delta_lines(tables: SalesTables, cfg: SummaryConfig, start: datetime,
             .unionByName(net_sales_lines(tables.with_facts(new_headers, old_details), cfg, dims)))
 
 
+# Hash buckets of the kept tables: an update rewrites only the buckets it touches.
+DEFAULT_BUCKETS = 64
+
+
 @dataclass
 class ActivityState:
-    """The stored activity table and the keyed rows it is derived from."""
+    """The kept keyed rows, activity table and summary of an incremental job.
+
+    Keyed rows are bucketed by (customer_id, store_name), so the receipts of
+    anonymous sales spread over their stores; activity and summary rows are
+    bucketed by customer_id, so a customer's rows share one bucket and a
+    refresh reads only the buckets of the customers a load touched.
+    """
 
     store: TableStore
     cfg: SummaryConfig
+    buckets: int = DEFAULT_BUCKETS
+
+    def __post_init__(self) -> None:
+        spark = self.store.spark
+        periods = self.periods
+        empty = spark.createDataFrame([], NET_SALES_LINES)
+        self.state = BucketedTable(self.store, STATE, ("customer_id", "store_name"), self.buckets,
+                                   receipt_and_item_rows(empty, periods).schema)
+        self.activity_table = BucketedTable(self.store, ACTIVITY, ("customer_id",), self.buckets,
+                                            activity_from_keyed(receipt_and_item_rows(empty, periods)).schema)
+        self.summary_table = BucketedTable(self.store, SUMMARY, ("customer_id",), self.buckets,
+                                           CUSTOMER_SUMMARY)
 
     @property
     def periods(self) -> Periods:
         return Periods.from_as_of(self.cfg.resolved().as_of)
 
-    def _has(self, name: str, load: int) -> bool:
-        tag = self.store.tag(name)
+    @staticmethod
+    def _has(table: BucketedTable, load: int) -> bool:
+        tag = table.tag()
         return tag is not None and tag >= load
 
     def rebuild(self, lines: DataFrame, load: int) -> DataFrame:
-        """Replace the state and activity with those of ``lines``."""
-        state = self.store.replace(receipt_and_item_rows(lines, self.periods), STATE, tag=load)
-        return self.store.replace(activity_from_keyed(state), ACTIVITY, tag=load)
+        """Replace the kept rows and the activity with those of ``lines``."""
+        everything = list(range(self.buckets))
+        self.state.replace_buckets(receipt_and_item_rows(lines, self.periods), everything, load)
+        self.activity_table.replace_buckets(activity_from_keyed(self.state.read()), everything, load)
+        return self.activity()
 
     def merge(self, delta: DataFrame, load: int) -> DataFrame:
         """Apply a load's delta lines; returns the touched activity groups."""
         keyed = receipt_and_item_rows(delta, self.periods)
         touched = keyed.select(*GROUP).distinct()
-        if not self._has(STATE, load):
-            state = self.store.read(STATE)
+        state_buckets = self.state.touched_buckets(touched)
+        if not self._has(self.state, load):
+            current = self.state.read(state_buckets)
             merged = merge_keyed_rows(
-                _matching(state, touched, GROUP, "left_semi").unionByName(keyed))
-            self.store.replace(_matching(state, touched, GROUP, "left_anti").unionByName(merged),
-                               STATE, tag=load)
-        if not self._has(ACTIVITY, load):
-            state = self.store.read(STATE)
-            fresh = activity_from_keyed(_matching(state, touched, GROUP, "left_semi"))
-            stored = self.store.read(ACTIVITY)
-            self.store.replace(_matching(stored, touched, GROUP, "left_anti").unionByName(fresh),
-                               ACTIVITY, tag=load)
+                _matching(current, touched, GROUP, "left_semi").unionByName(keyed))
+            self.state.replace_buckets(
+                _matching(current, touched, GROUP, "left_anti").unionByName(merged),
+                state_buckets, load)
+        if not self._has(self.activity_table, load):
+            kept = self.state.read(state_buckets)
+            fresh = activity_from_keyed(_matching(kept, touched, GROUP, "left_semi"))
+            buckets = self.activity_table.touched_buckets(touched)
+            stored = self.activity_table.read(buckets)
+            self.activity_table.replace_buckets(
+                _matching(stored, touched, GROUP, "left_anti").unionByName(fresh), buckets, load)
         return touched
 
     def activity(self) -> DataFrame:
-        return self.store.read(ACTIVITY)
+        return self.activity_table.read()
+
+    def summary(self) -> DataFrame:
+        return self.summary_table.read()
 
 
 def _summary_keys(summary: DataFrame) -> DataFrame:
@@ -120,22 +152,26 @@ def _summary_keys(summary: DataFrame) -> DataFrame:
 
 def refresh_summary(state: ActivityState, touched: DataFrame, load: int) -> DataFrame:
     """Recompute the summary rows of customers (and anonymous stores) a load touched."""
-    store = state.store
-    if store.tag(SUMMARY) is not None and store.tag(SUMMARY) >= load:
-        return store.read(SUMMARY)
+    table = state.summary_table
+    if state._has(table, load):
+        return state.summary()
     keys = _keyed(touched).select(*ROW_KEY).distinct()
-    activity = _keyed(state.activity())
+    buckets = table.touched_buckets(keys)
+    activity = _keyed(state.activity_table.read(buckets))
     affected = _matching(activity, keys, ROW_KEY, "left_semi").drop("anonymous_store")
     fresh = customer_summary_rows(affected, state.cfg)
-    stored = _summary_keys(store.read(SUMMARY))
+    stored = _summary_keys(table.read(buckets))
     kept = _matching(stored, keys, ROW_KEY, "left_anti").drop("anonymous_store")
-    return store.replace(kept.unionByName(fresh), SUMMARY, tag=load)
+    table.replace_buckets(kept.unionByName(fresh), buckets, load)
+    return state.summary()
 
 
 def build_summary(state: ActivityState, lines: DataFrame, load: int) -> DataFrame:
     """First run: activity and summary from scratch."""
     activity = state.rebuild(lines, load)
-    return state.store.replace(customer_summary_rows(activity, state.cfg), SUMMARY, tag=load)
+    state.summary_table.replace_buckets(customer_summary_rows(activity, state.cfg),
+                                        list(range(state.buckets)), load)
+    return state.summary()
 
 
 def split_load(tables: SalesTables, cutoff: datetime) -> SalesTables:

@@ -378,4 +378,4 @@ def streaming_customer_activity(spark: SparkSession, root: str) -> DataFrame:
 def streaming_customer_summary(spark: SparkSession, root: str) -> DataFrame:
     from tillroll.streaming.sales_stream import streamed_summary
     store, _ = _stream(spark, root, "summary")
-    return streamed_summary(store)
+    return streamed_summary(store, STANDARD)

@@ -75,6 +75,21 @@ TABLE_SCHEMAS = {
     "department": DEPARTMENT,
 }
 
+# Net sales lines: a receipt line resolved to its date, customer and store.
+NET_SALES_LINES = T.StructType([
+    T.StructField("trx_key", T.LongType()),
+    T.StructField("date_id", T.IntegerType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("sale_date", T.DateType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("discount_level", T.IntegerType()),
+    T.StructField("store_name", T.StringType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
+    T.StructField("discount_type", T.StringType()),
+    T.StructField("price_type", T.StringType()),
+])
+
 MONEY = T.DecimalType(38, 2)
 ACTIVITY_MONEY = T.DecimalType(28, 2)
 

@@ -10,9 +10,11 @@ read a table while it writes the next version of it (incremental merges).
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MANIFEST = "_live"
@@ -107,3 +109,82 @@ class TableStore:
         manifest = self.spark.createDataFrame([(slot, version, tag)], _MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.folder(name)}/{_MANIFEST}")
         return self.spark.read.parquet(f"{self.folder(name)}/{slot}")
+
+
+_BUCKET_MANIFEST = T.StructType([
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("tag", T.LongType()),
+])
+_TAG_ROW = -1
+_BUCKET_DIR = re.compile(r"/bucket=(\d+)/")
+
+
+class BucketedTable:
+    """A stored table split into hash buckets of a key, replaced bucket by bucket.
+
+    Rows live in ``{root}/v{version}/bucket={b}`` and a manifest names the
+    live version of each bucket.  An update writes the new contents of the
+    buckets it touches in one job to a fresh version folder and then flips
+    the manifest, so its cost follows the touched buckets rather than the
+    table, readers never see a half-written update, and a stopped update
+    leaves the previous versions live.
+    """
+
+    def __init__(self, store: TableStore, name: str, key: tuple[str, ...], buckets: int,
+                 schema: T.StructType):
+        self.spark = store.spark
+        self.root = store.folder(name)
+        self.key = key
+        self.buckets = buckets
+        self.schema = schema
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key]), F.lit(self.buckets)).cast("int")
+
+    def _manifest(self) -> list:
+        try:
+            return self.spark.read.schema(_BUCKET_MANIFEST).parquet(f"{self.root}/_live").collect()
+        except AnalysisException:
+            return []
+
+    def exists(self) -> bool:
+        return bool(self._manifest())
+
+    def tag(self) -> int | None:
+        """The latest load or batch id included in the table."""
+        return max((r["tag"] for r in self._manifest() if r["tag"] is not None), default=None)
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The live rows, optionally only those of some buckets."""
+        wanted = None if buckets is None else set(buckets)
+        paths = [f"{self.root}/v{r['version']}/bucket={r['bucket']}" for r in self._manifest()
+                 if r["bucket"] != _TAG_ROW and (wanted is None or r["bucket"] in wanted)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """Buckets of the given key rows; at most ``buckets`` values reach the Spark driver."""
+        return sorted(r["bucket"] for r in
+                      keys.select(self.bucket_of().alias("bucket")).distinct().collect())
+
+    def replace_buckets(self, rows: DataFrame, buckets: list[int], tag: int) -> None:
+        """Make ``rows`` the whole content of ``buckets``; other buckets stay as they are."""
+        live = {r["bucket"]: r for r in self._manifest() if r["bucket"] != _TAG_ROW}
+        version = 1 + max((r["version"] for r in self._manifest()), default=-1)
+        folder = f"{self.root}/v{version}"
+        (rows.select(*self.schema.fieldNames())
+             .withColumn("bucket", self.bucket_of())
+             .write.mode("errorifexists").partitionBy("bucket").parquet(folder))
+        try:
+            files = self.spark.read.parquet(folder).inputFiles()
+        except AnalysisException:
+            files = []
+        written = {int(m.group(1)) for f in files for m in [_BUCKET_DIR.search(f)] if m}
+        replaced = set(buckets)
+        entries = [(b, r["version"], r["tag"]) for b, r in live.items() if b not in replaced]
+        entries += [(b, version, tag) for b in sorted(written)]
+        entries.append((_TAG_ROW, version, tag))
+        (self.spark.createDataFrame(entries, _BUCKET_MANIFEST).coalesce(1)
+             .write.mode("overwrite").parquet(f"{self.root}/_live"))

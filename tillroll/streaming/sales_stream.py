@@ -17,8 +17,9 @@ are skipped: no row is lost to lateness and none is emitted twice.  The
 stream's checkpoint records which files each batch consumed.
 
 State lives in files, not in executor memory, so it is bounded by storage
-rather than by the watermark; earlier lines are pruned to the date range of
-a batch's new receipts before they are joined.
+rather than by the watermark; earlier rows are pruned to the date range of
+the batch's new rows before they are joined, and the activity and summary
+are kept in hash buckets so a batch rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from tillroll.config import SummaryConfig
 from tillroll.operators.net_sales import (NET_SALES_COLUMNS, Dimensions, net_lines, net_receipts,
                                           resolve_dimensions)
 from tillroll.plans.incremental import ActivityState, build_summary, refresh_summary
-from tillroll.sources.schemas import SALES_DETAIL, SALES_HEADER
+from tillroll.sources.schemas import NET_SALES_LINES, SALES_DETAIL, SALES_HEADER
 from tillroll.sources.storage import TableStore
 from tillroll.sources.tables import SalesTables
 
@@ -125,7 +126,12 @@ class NetLinesSink:
         old_receipts = self._earlier("receipts_seen", batch_id)
         old_lines = self._earlier("lines_seen", batch_id)
 
-        receipts = new_receipts if old_receipts is None else old_receipts.unionByName(new_receipts)
+        receipts = new_receipts
+        if old_receipts is not None:
+            span = new_lines.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).first()
+            if span["lo"] is not None:
+                receipts = receipts.unionByName(
+                    old_receipts.where(F.col("date_id").between(span["lo"], span["hi"])))
         pairs = new_lines.join(receipts, ["trx_key", "date_id"])
         if old_lines is not None:
             span = new_receipts.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).first()
@@ -142,16 +148,7 @@ class NetLinesSink:
         try:
             return self.spark.read.parquet(self.store.folder("net_lines")).drop("batch_id")
         except AnalysisException:
-            return self.spark.createDataFrame([], _NET_LINES_SCHEMA)
-
-
-_NET_LINES_SCHEMA = T.StructType([
-    T.StructField("trx_key", T.LongType()), T.StructField("date_id", T.IntegerType()),
-    T.StructField("line_no", T.IntegerType()), T.StructField("item_id", T.LongType()),
-    T.StructField("sale_date", T.DateType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("discount_level", T.IntegerType()), T.StructField("store_name", T.StringType()),
-    T.StructField("amount", T.DecimalType(18, 2)), T.StructField("discount_type", T.StringType()),
-    T.StructField("price_type", T.StringType())])
+            return self.spark.createDataFrame([], NET_SALES_LINES)
 
 
 def run_sales_stream(spark: SparkSession, source: str, dimensions: SalesTables,
@@ -165,20 +162,17 @@ def run_sales_stream(spark: SparkSession, source: str, dimensions: SalesTables,
     cfg = cfg.resolved()
     sink = NetLinesSink(spark, store, resolve_dimensions(dimensions, cfg), cfg)
     state = ActivityState(store.child("state"), cfg)
-    if keep in ("activity", "summary") and not state.store.exists("customer_store_activity"):
-        empty = spark.createDataFrame([], _NET_LINES_SCHEMA)
-        if keep == "summary":
-            build_summary(state, empty, 0)
-        else:
-            state.rebuild(empty, 0)
+    empty = spark.createDataFrame([], NET_SALES_LINES)
+    if keep == "summary" and not state.summary_table.exists():
+        build_summary(state, empty, 0)
+    elif keep == "activity" and not state.activity_table.exists():
+        state.rebuild(empty, 0)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             pairs = sink.apply(batch, batch_id)
             if keep in ("activity", "summary"):
-                if keep == "summary" and not state.store.exists("customer_summary"):
-                    build_summary(state, spark.createDataFrame([], _NET_LINES_SCHEMA), 0)
                 touched = state.merge(pairs, batch_id + 1)
                 if keep == "summary":
                     refresh_summary(state, touched, batch_id + 1)
@@ -198,5 +192,5 @@ def streamed_activity(store: TableStore, cfg: SummaryConfig) -> DataFrame:
     return ActivityState(store.child("state"), cfg).activity()
 
 
-def streamed_summary(store: TableStore) -> DataFrame:
-    return store.child("state").read("customer_summary")
+def streamed_summary(store: TableStore, cfg: SummaryConfig) -> DataFrame:
+    return ActivityState(store.child("state"), cfg).summary()
