@@ -39,9 +39,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+# Version of the stored-table layout; part of every run's namespace, so tables
+# written in an older layout are never read by newer code.
+LAYOUT_VERSION = 2
+
+
 def fingerprint(*parts: object) -> str:
     """A short stable digest naming the inputs and parameters of a run."""
-    text = "|".join(repr(p) for p in parts)
+    text = "|".join(repr(p) for p in (LAYOUT_VERSION, *parts))
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
