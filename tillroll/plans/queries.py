@@ -15,6 +15,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.config import SegmentConfig, SummaryConfig
 from tillroll.operators import audits, features, reports, segments, store_reports, summary
@@ -63,8 +64,8 @@ def net_sales_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_store_activity(spark: SparkSession, root: str) -> DataFrame:
-    """The stored activity table per (customer_id, discount_level, store_name)."""
-    return _activity(spark, root)
+    """The stored activity table per (customer_id, discount_level, store_name), latest visit first."""
+    return _activity(spark, root).orderBy(F.desc("last_visit"), F.desc("total_spend"))
 
 
 # --- the summary and its parts ---------------------------------------------------
@@ -80,11 +81,11 @@ def customer_summary_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def identified_summary(spark: SparkSession, root: str) -> DataFrame:
-    return summary.identified_rows(_run(spark, root).summary)
+    return summary.order_summary(summary.identified_rows(_run(spark, root).summary))
 
 
 def anonymous_summary(spark: SparkSession, root: str) -> DataFrame:
-    return summary.anonymous_rows(_run(spark, root).summary)
+    return summary.order_summary(summary.anonymous_rows(_run(spark, root).summary))
 
 
 def period_activity(spark: SparkSession, root: str) -> DataFrame:
