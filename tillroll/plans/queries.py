@@ -12,7 +12,7 @@ query replaces its own tables and nothing else.
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,17 @@ from tillroll.operators import audits, features, reports, segments, store_report
 from tillroll.operators.net_sales import net_sales_filter_audit as filter_audit
 from tillroll.operators.net_sales import net_sales_lines as lines_of
 from tillroll.operators.net_sales import orphan_lines
-from tillroll.plans.segment_job import (Segmentation, elbow_curve as sweep, mllib_segments,
-                                        run_segmentation, segment_csv_export)
+from tillroll.plans.incremental import (ActivityState, build_summary, delta_lines,
+                                        refresh_summary, split_load)
+from tillroll.plans.segment_job import (Segmentation, elbow_curve as sweep, fit_segments,
+                                        mllib_segments, run_segmentation, score_snapshot,
+                                        segment_csv_export)
+from tillroll.plans.snapshots import month_starts, summary_snapshots
 from tillroll.plans.summary_job import SummaryRun, build_activity, run_summary
 from tillroll.sources import csv_files
 from tillroll.sources.storage import TableStore
 from tillroll.sources.tables import SalesTables, read_sales_tables
+from tillroll.streaming.sales_stream import run_sales_stream, streamed_activity, streamed_summary
 
 STANDARD = SummaryConfig()
 CORRECTED = STANDARD.corrected()
@@ -308,14 +313,12 @@ FIRST_LOAD, SECOND_LOAD = 1, 2
 
 
 def _incremental_state(spark: SparkSession, root: str, job: str):
-    from tillroll.plans.incremental import ActivityState
     return ActivityState(TableStore.for_run(spark, job, root.rstrip("/"), STANDARD,
                                             LOAD_CUTOFF), STANDARD)
 
 
 def activity_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """Activity built from the first load, then merged with the later one by key."""
-    from tillroll.plans.incremental import delta_lines, split_load
     tables = _tables(spark, root)
     state = _incremental_state(spark, root, "activity_merge")
     state.rebuild(lines_of(split_load(tables, LOAD_CUTOFF), STANDARD), FIRST_LOAD)
@@ -325,7 +328,6 @@ def activity_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Summary built from the first load, then refreshed for the rows the later load touched."""
-    from tillroll.plans.incremental import build_summary, delta_lines, refresh_summary, split_load
     tables = _tables(spark, root)
     state = _incremental_state(spark, root, "summary_refresh")
     build_summary(state, lines_of(split_load(tables, LOAD_CUTOFF), STANDARD), FIRST_LOAD)
@@ -335,8 +337,6 @@ def summary_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_summary_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The summary recomputed at each month start from 2024-07-01 to 2025-04-01."""
-    from datetime import date
-    from tillroll.plans.snapshots import month_starts, summary_snapshots
     store = TableStore.for_run(spark, "summary_snapshots", root.rstrip("/"), STANDARD)
     return summary_snapshots(_tables(spark, root), STANDARD, store,
                              month_starts(date(2024, 7, 1), date(2025, 4, 1)))
@@ -349,7 +349,6 @@ EARLIER_SNAPSHOT = replace(STANDARD, window_end=datetime(2024, 12, 31).date(),
 
 def assign_segments_new_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Score the current summary with scaling and centres fitted on the 2025-01-01 snapshot."""
-    from tillroll.plans.segment_job import fit_segments, score_snapshot
     earlier = _run(spark, root, EARLIER_SNAPSHOT).summary
     scaling, fit = fit_segments(earlier, SEGMENTS)
     later = _run(spark, root).summary
@@ -359,7 +358,6 @@ def assign_segments_new_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, keep: str):
-    from tillroll.streaming.sales_stream import run_sales_stream
     store = TableStore.for_run(spark, f"stream_{keep}", root.rstrip("/"), STANDARD)
     return store, run_sales_stream(spark, root, _tables(spark, root), store, STANDARD, keep)
 
@@ -371,12 +369,10 @@ def streaming_net_sales_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_customer_activity(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.streaming.sales_stream import streamed_activity
     store, _ = _stream(spark, root, "activity")
     return streamed_activity(store, STANDARD)
 
 
 def streaming_customer_summary(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.streaming.sales_stream import streamed_summary
     store, _ = _stream(spark, root, "summary")
     return streamed_summary(store, STANDARD)
