@@ -43,3 +43,13 @@ def test_segments_folders_are_never_overwritten(spark, scratch):
     second = write_segments_csv(rows, scratch, started)
     assert first.endswith(segments_folder_name(started))
     assert second != first and second.endswith("segments_20250401_120001")
+
+
+def test_summary_export_round_trips_exactly(spark, data_dir):
+    from tillroll.plans import queries as q
+    root = f"{data_dir}/odd"
+    back = q.summary_csv_export(spark, root)
+    original = q.customer_summary(spark, root)
+    assert back.schema == original.schema
+    assert original.exceptAll(back).count() == 0 and back.exceptAll(original).count() == 0
+    assert back.where("customer_id = ''").count() > 0
