@@ -47,7 +47,7 @@ cloudpickle.register_pickle_by_value(kmeans_kernels)
 # Spark driver; above it, Spark adds them up before collecting.
 DRIVER_MERGE_LIMIT = 50_000
 # Rows per task of the cached z-scores when the input arrives in few partitions.
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 20_000
 
 log = logging.getLogger(__name__)
 
