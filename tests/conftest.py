@@ -25,7 +25,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
+        session.sparkContext.setCheckpointDir(f"{scratch}/shared")
     yield session
 
 

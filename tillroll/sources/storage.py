@@ -30,10 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for job state.
 
     This is ``spark.checkpoint.dir`` when the session names one, the folder
-    the cluster provides for checkpoints.  Without it, the session's
-    warehouse folder is used.
+    the cluster provides for checkpoints, else the checkpoint folder set on
+    the SparkContext, else the session's warehouse folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
