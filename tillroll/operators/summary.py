@@ -40,7 +40,7 @@ def anonymous_activity(activity: DataFrame) -> DataFrame:
     return activity.where(is_blank("customer_id"))
 
 
-def _keyed(activity: DataFrame) -> DataFrame:
+def with_row_key(activity: DataFrame) -> DataFrame:
     """Activity rows that reach the summary, with their summary row key."""
     return (activity
             .where(F.col("customer_id").isNotNull())
@@ -60,7 +60,7 @@ def customer_totals(activity: DataFrame, cfg: SummaryConfig,
     ``item_counts`` (customer_id, anonymous_store, basket_diversity) replaces
     the summed per-group distinct items when given.
     """
-    keyed = _keyed(activity)
+    keyed = with_row_key(activity)
     common = [
         F.min("first_visit").alias("first_visit"),
         F.max("last_visit").alias("last_visit"),

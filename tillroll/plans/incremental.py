@@ -35,7 +35,7 @@ from tillroll.operators.activity import (GROUP, activity_from_keyed, merge_keyed
                                          receipt_and_item_rows)
 from tillroll.functions.text import is_blank
 from tillroll.operators.net_sales import Dimensions, net_sales_lines, resolve_dimensions
-from tillroll.operators.summary import ROW_KEY, _keyed, customer_summary_rows
+from tillroll.operators.summary import ROW_KEY, customer_summary_rows, with_row_key
 from tillroll.sources.schemas import CUSTOMER_SUMMARY, NET_SALES_LINES
 from tillroll.sources.storage import BucketedTable, TableStore
 from tillroll.sources.tables import SalesTables
@@ -155,9 +155,9 @@ def refresh_summary(state: ActivityState, touched: DataFrame, load: int) -> Data
     table = state.summary_table
     if state._has(table, load):
         return state.summary()
-    keys = _keyed(touched).select(*ROW_KEY).distinct()
+    keys = with_row_key(touched).select(*ROW_KEY).distinct()
     buckets = table.touched_buckets(keys)
-    activity = _keyed(state.activity_table.read(buckets))
+    activity = with_row_key(state.activity_table.read(buckets))
     affected = _matching(activity, keys, ROW_KEY, "left_semi").drop("anonymous_store")
     fresh = customer_summary_rows(affected, state.cfg)
     stored = _summary_keys(table.read(buckets))
