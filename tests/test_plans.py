@@ -48,3 +48,14 @@ def test_dimensions_are_broadcast_one_shuffle_join_no_python(plan):
     assert nodes("BatchEvalPython") == 0 and nodes("ArrowEvalPython") == 0
     assert nodes("SortMergeJoin") == 1
     assert nodes("Expand") == 0
+
+
+def test_receipt_counts_reuse_the_join_partitioning(spark, data_dir):
+    from tillroll.operators.store_reports import store_spend_split
+    tables = read_sales_tables(spark, f"{data_dir}/sf0.01")
+    plan = _explain(spark, store_spend_split(net_sales_lines(tables, SummaryConfig())))
+    exchanges = re.findall(r"^\(\d+\) Exchange\nInput.*?\nArguments: hashpartitioning\(([^)]*)\)",
+                           plan, re.M | re.S)
+    keys = [e.split("#")[0] for e in exchanges]
+    assert keys.count("store_name") == 1
+    assert all(k in ("trx_key", "store_name") for k in keys), keys
