@@ -59,3 +59,16 @@ def test_receipt_counts_reuse_the_join_partitioning(spark, data_dir):
     keys = [e.split("#")[0] for e in exchanges]
     assert keys.count("store_name") == 1
     assert all(k in ("trx_key", "store_name") for k in keys), keys
+
+
+def test_department_mix_broadcasts_the_map_and_shuffles_only_aggregates(spark, data_dir):
+    from tillroll.operators.department_mix import department_spend_mix
+    tables = read_sales_tables(spark, f"{data_dir}/sf0.01")
+    plan = _explain(spark, department_spend_mix(net_sales_lines(tables, SummaryConfig()), tables))
+    exchanges = re.findall(r"^\(\d+\) Exchange\nInput.*?\nArguments: hashpartitioning\(([^)]*)\)",
+                           plan, re.M | re.S)
+    keys = [e.split("#")[0] for e in exchanges]
+    # The fact join, one exchange of per-department partials, one for the share window.
+    assert keys.count("customer_id") == 2
+    assert all(k in ("trx_key", "customer_id") for k in keys), keys
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.M)) == 1

@@ -6,7 +6,8 @@ import pytest
 
 from compare import assert_same_rows, duck_connection
 from tillroll.config import SummaryConfig
-from tillroll.operators import audit_sql, audits, feature_sql, features, reports, store_reports
+from tillroll.operators import (audit_sql, audits, department_mix, feature_sql, features, reports,
+                                store_reports)
 from tillroll.operators import summary as S
 from tillroll.operators import summary_sql
 from tillroll.operators.net_sales import net_sales_filter_audit, orphan_lines
@@ -61,6 +62,8 @@ def _cases(w):
         "store_spend_split": (store_reports.store_spend_split(run.lines), audit_sql.STORE_SPEND_SPLIT_SQL),
         "store_discount_mix": (store_reports.store_discount_mix(run.lines), audit_sql.STORE_DISCOUNT_MIX_SQL),
         "store_period_growth": (store_reports.store_period_growth(run.lines, CFG), audit_sql.STORE_PERIOD_GROWTH_SQL),
+        "department_spend_mix": (department_mix.department_spend_mix(run.lines, t),
+                                 audit_sql.DEPARTMENT_SPEND_MIX_SQL),
         "net_sales_filter_audit": (net_sales_filter_audit(t, CFG), audit_sql.NET_SALES_FILTER_AUDIT_SQL),
         "orphan_line_quarantine": (orphan_lines(t), audit_sql.ORPHAN_LINE_QUARANTINE_SQL),
         "sales_duplicate_audit": (audits.sales_duplicate_audit(t.header, t.detail), audit_sql.SALES_DUPLICATE_AUDIT_SQL),
@@ -84,7 +87,7 @@ CASES = ["net_sales_lines", "customer_store_activity", "customer_summary",
          "main_store", "main_store_by_store_total", "customer_spread", "top_spenders",
          "customer_type_totals", "main_store_totals", "sales_control_totals",
          "date_period_buckets", "store_spend_split", "store_discount_mix", "store_period_growth",
-         "net_sales_filter_audit", "orphan_line_quarantine", "sales_duplicate_audit",
+         "department_spend_mix", "net_sales_filter_audit", "orphan_line_quarantine", "sales_duplicate_audit",
          "trx_key_reuse", "label_vocabulary_audit", "late_arrivals", "cleaning_audit",
          "feature_matrix", "feature_scaling_stats", "standardized_features",
          "feature_correlation", "scaled_variance"]

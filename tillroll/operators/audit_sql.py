@@ -57,6 +57,20 @@ FROM (
     {_money(f"sum(amount) FILTER (WHERE {_TS} >= {AS_OF_SQL} - INTERVAL 12 MONTH AND {_TS} < {AS_OF_SQL} - INTERVAL 6 MONTH)")} AS prior_6m_spend
   FROM lines GROUP BY store_name) s"""
 
+DEPARTMENT_SPEND_MIX_SQL = f"""{_LINES}
+SELECT customer_id, department_id, department_name, spend, lines, receipts,
+       CAST(spend AS DOUBLE)
+         / NULLIF(CAST(sum(spend) OVER (PARTITION BY customer_id) AS DOUBLE), 0) * 100 AS spend_share_pct
+FROM (
+  SELECT l.customer_id, dp.department_id, rtrim(dp.department_name) AS department_name,
+    CAST(sum(l.amount) AS DECIMAL(28,2)) AS spend, count(*) AS lines,
+    count(DISTINCT (l.trx_key, l.date_id)) AS receipts
+  FROM lines l
+  JOIN item_detail i ON l.item_id = i.item_id
+  JOIN subdepartment sd ON i.subdepartment_id = sd.subdepartment_id
+  JOIN department dp ON sd.department_id = dp.department_id
+  GROUP BY l.customer_id, dp.department_id, rtrim(dp.department_name)) s"""
+
 _CHECKED = """
 h AS (SELECT DISTINCT ON (trx_key, date_id) trx_key, date_id, store_id, is_net_sales
       FROM sales_header),

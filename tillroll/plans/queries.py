@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import SegmentConfig, SummaryConfig
-from tillroll.operators import audits, features, reports, segments, store_reports, summary
+from tillroll.operators import (audits, department_mix, features, reports, segments,
+                                store_reports, summary)
 from tillroll.operators.net_sales import net_sales_filter_audit as filter_audit
 from tillroll.operators.net_sales import net_sales_lines as lines_of
 from tillroll.operators.net_sales import orphan_lines
@@ -170,6 +171,11 @@ def store_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     return store_reports.store_reach_approx(_lines(spark, root))
 
 
+def department_spend_mix(spark: SparkSession, root: str) -> DataFrame:
+    tables = _tables(spark, root)
+    return department_mix.department_spend_mix(lines_of(tables, STANDARD), tables)
+
+
 # --- audits of the raw tables -----------------------------------------------------------
 
 def net_sales_filter_audit(spark: SparkSession, root: str) -> DataFrame:
