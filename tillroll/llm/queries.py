@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.decontamination import benchmark_matches
+from tillroll.llm.language_labels import label_languages
 from tillroll.llm.ngram_model import score_documents
 from tillroll.llm.simhash_groups import simhash_groups
 from tillroll.llm.tables import new_folder
@@ -40,3 +42,20 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of each document; a tenth is never learned from, another tenth tunes the mixture."""
     return score_documents(table(spark, root, "documents"), test=fold(10) == 0, tune=fold(10) == 1)
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many of its words lie in 10-word passages of which benchmark items."""
+    found = benchmark_matches(table(spark, root, "documents"), table(spark, root, "benchmark"), window=10)
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, x: x - n)  # ends minus starts, as the spans alternate
+    ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(ids.cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+                        "longest_words", "longest_item", "longest_at")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's predicted language; a quarter of the documents is never learned from."""
+    docs = table(spark, root, "documents")
+    return label_languages(docs, learn_from=fold(4) != 2).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
