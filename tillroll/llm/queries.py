@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import benchmark_matches
 from tillroll.llm.language_labels import label_languages
+from tillroll.llm.license_scan import find_licenses
 from tillroll.llm.ngram_model import score_documents
+from tillroll.llm.secret_scan import BASE_RULES, find_secrets
 from tillroll.llm.simhash_groups import simhash_groups
+from tillroll.llm.source_mix import mix_documents, text_form, word_count
 from tillroll.llm.tables import new_folder
 from tillroll.llm.token_planes import read_tokens, write_tokens
+from tillroll.llm.vector_search import nearest_vectors
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,3 +63,30 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     return label_languages(docs, learn_from=fold(4) != 2).select(
         "doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in documents, with the words in which each differs from the usual wording."""
+    return find_licenses(table(spark, root, "documents"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the number and places of secrets of each base kind, and all places found."""
+    found = find_secrets(table(spark, root, "documents"))
+    base = F.filter("secrets", lambda s: s["rule"] < len(BASE_RULES))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(r.kind) for r in BASE_RULES], F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def balanced_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Half the corpus by tokens, balanced over source, language and form of text; each document's chance and fate."""
+    mixed = mix_documents(table(spark, root, "documents"), tokens=word_count(F.col("text")),
+                          kinds={"source": F.col("source"), "lang": F.col("lang"), "topic": text_form(F.col("text"))})
+    return mixed.select("doc.doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return nearest_vectors(table(spark, root, "embeddings"), is_query=F.col("vec_id") % 100 == 0, k=10)
