@@ -11,6 +11,7 @@ from tillroll.llm.decontamination import benchmark_matches
 from tillroll.llm.language_labels import label_languages
 from tillroll.llm.license_scan import find_licenses
 from tillroll.llm.ngram_model import score_documents
+from tillroll.llm.repeated_text import without_repeats
 from tillroll.llm.secret_scan import BASE_RULES, find_secrets
 from tillroll.llm.simhash_groups import simhash_groups
 from tillroll.llm.source_mix import mix_documents, text_form, word_count
@@ -90,3 +91,14 @@ def balanced_sample(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return nearest_vectors(table(spark, root, "embeddings"), is_query=F.col("vec_id") % 100 == 0, k=10)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the bytes that go because they repeat over 400 bytes or more, and a digest of the rest."""
+    found = without_repeats(table(spark, root, "documents"))
+    removed = F.aggregate(F.coalesce("spans", F.array()), F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    return found.select(
+        "doc_id", "n_bytes", F.when(F.col("copied"), F.col("n_bytes")).otherwise(removed).alias("n_removed"),
+        F.when(F.col("copied"), 1).otherwise(F.size(F.coalesce("spans", F.array()))).cast("long").alias("n_spans"),
+        F.when(F.col("copied"), F.sha2(F.lit(b""), 256)).otherwise(
+            F.coalesce(F.sha2("kept", 256), "digest")).alias("kept_sha256"))
