@@ -2,7 +2,7 @@
 
 A byte goes if it lies in a 400-byte string that starts anywhere else, too.
 
-1. Each 400-byte window is named by an anchor, the 32-byte string in it with the
+1. Each 400-byte window is named by an anchor, the 128-byte string in it with the
    smallest hash. Equal windows have equal anchors, so windows whose anchor
    occurs once need no sorting. That leaves a small part of the text.
 2. The remaining windows are dealt into buckets by a core that neighbouring
@@ -32,7 +32,7 @@ from tillroll.llm.suffix_blocks import SuffixBlock
 from tillroll.llm.tables import stored
 
 LENGTH = 400
-ANCHOR = 32
+ANCHOR = 128
 SLAB = 128  # neighbouring windows that are kept together
 BUCKET_BYTES = 3_000_000
 HOT_SLABS = 4_000  # different neighbourhoods of one core that may share a bucket
@@ -81,7 +81,7 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of neighbouring windows with a repeated anchor: core hash, first window and their text."""
+    """Runs of neighbouring windows with a repeated anchor: hashes of their core and whole text, and their place."""
     for batch in batches:
         for doc_id, text, repeated in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             repeated = np.sort(np.array(repeated.as_py(), np.int64))
@@ -97,12 +97,12 @@ def slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kept = repeated[np.minimum(np.searchsorted(repeated, place), len(repeated) - 1)] == place
                 first, last = first[kept], last[kept]
                 core = anchor[first] - slot[first] * SLAB
-                hashes = stretch_hashes(prefix_sums(data), core, core + LENGTH - SLAB + 1).view(np.int64)
-                raw = data.tobytes()
+                sums = prefix_sums(data)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), pa.array([doc_id] * len(first), pa.int64()), pa.array(first + begin),
-                     pa.array([raw[a:b + LENGTH] for a, b in zip(first.tolist(), last.tolist())], pa.binary())],
-                    ["core", "doc_id", "first", "windows"])
+                    [pa.array(stretch_hashes(sums, core, core + LENGTH - SLAB + 1).view(np.int64)),
+                     pa.array(stretch_hashes(sums, first, last + LENGTH).view(np.int64)),
+                     pa.array([doc_id] * len(first), pa.int64()), pa.array(first + begin), pa.array(last + LENGTH - first)],
+                    ["core", "slab", "doc_id", "first", "size"])
 
 
 def sort_bucket(bucket: pa.Table) -> pa.Table:
@@ -161,16 +161,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     size = suspects.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(1, -(-size * (LENGTH + SLAB) // SLAB // BUCKET_BYTES))
-    dealt = stored(suspects.mapInArrow(slabs, "core long, doc_id long, first long, windows binary")
-                   .withColumn("slab", F.xxhash64("windows")), "slabs")
-    places = dealt.select("core", "slab", "doc_id", "first")
-    different = stored(dealt.groupBy("core", "slab").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"),
-                                                         F.max(F.length("windows")).alias("size")), "different")
+    dealt = stored(suspects.mapInArrow(slabs, "core long, slab long, doc_id long, first long, size long"), "slabs")
+    different = stored(dealt.groupBy("core", "slab").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("one"), F.max("size").alias("size")), "different")
     around = different.groupBy("core").agg(F.count("*").alias("slabs")).where("slabs > 1")
-    unsure = stored(dealt.join(different.select("core", "slab", "doc_id").join(around, "core"), ["core", "slab", "doc_id"])
-                    .select("core", "slab", "slabs", "windows"), "unsure")
+    chosen = different.join(around, "core").select("core", "slab", "slabs", "one.doc_id", "one.first", "size")
+    unsure = stored(suspects.select("doc_id", "text").join(chosen, "doc_id").select(
+        "core", "slab", "slabs", F.substring("text", F.col("first").cast("int") + 1, F.col("size").cast("int")).alias("windows")), "unsure")
 
-    alike = different.where("copies > 1").select("core", "slab", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
+    alike = different.where("copies > 1").select("core", "slab", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))
     ordered = (unsure.where(F.col("slabs") <= HOT_SLABS).groupBy(F.pmod(F.xxhash64("core"), F.lit(buckets)))
                .applyInArrow(sort_bucket, "core long, slab long, start long, end long"))
     single = (unsure.where(F.col("slabs") > HOT_SLABS)
@@ -178,7 +177,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
               .select("core", "slab", F.col("start").cast("long"), F.sha2(F.substring("windows", F.col("start") + 1, F.lit(LENGTH)), 256).alias("window")))
     again = single.groupBy("window").count().where("count > 1").select("window")
     counted = single.join(again, "window").select("core", "slab", "start", (F.col("start") + LENGTH).alias("end"))
-    spans = alike.unionByName(ordered).unionByName(counted).join(places, ["core", "slab"]).select(
+    spans = alike.unionByName(ordered).unionByName(counted).join(dealt.drop("size"), ["core", "slab"]).select(
         "doc_id", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))
 
     left = (suspects.join(spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "doc_id")
