@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 BLOCK_IDS = 16_384
 CHUNK_IDS = 262_144
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 600_000
 CHUNK_SCHEMA = "part int, chunk int, doc_ids array<bigint>, n_tokens array<bigint>, n_ids bigint, planes array<binary>"
 
 
