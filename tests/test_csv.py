@@ -53,3 +53,11 @@ def test_summary_export_round_trips_exactly(spark, data_dir):
     assert back.schema == original.schema
     assert original.exceptAll(back).count() == 0 and back.exceptAll(original).count() == 0
     assert back.where("customer_id = ''").count() > 0
+
+
+def test_spaces_around_text_survive(spark, scratch):
+    from tillroll.sources.csv_files import read_csv, write_csv
+    rows = spark.createDataFrame([(" 12",), ("12 ",), ("",), (None,)], "customer_id string")
+    write_csv(rows, f"{scratch}/spaces")
+    found = [r[0] for r in read_csv(spark, f"{scratch}/spaces", rows.schema).collect()]
+    assert sorted(found, key=str) == sorted([" 12", "12 ", "", None], key=str)

@@ -50,15 +50,13 @@ def test_dimensions_are_broadcast_one_shuffle_join_no_python(plan):
     assert nodes("Expand") == 0
 
 
-def test_receipt_counts_reuse_the_join_partitioning(spark, data_dir):
+def test_receipts_are_counted_apart_from_the_join_partitioning(spark, data_dir):
+    """A grouping that relied on the join's partitioning would keep Spark from splitting a hot receipt key."""
     from tillroll.operators.store_reports import store_spend_split
     tables = read_sales_tables(spark, f"{data_dir}/sf0.01")
     plan = _explain(spark, store_spend_split(net_sales_lines(tables, SummaryConfig())))
-    exchanges = re.findall(r"^\(\d+\) Exchange\nInput.*?\nArguments: hashpartitioning\(([^)]*)\)",
-                           plan, re.M | re.S)
-    keys = [e.split("#")[0] for e in exchanges]
-    assert keys.count("store_name") == 1
-    assert all(k in ("trx_key", "store_name") for k in keys), keys
+    keys = re.findall(r"^\(\d+\) Exchange\nInput.*?\nArguments: hashpartitioning\(([^)]*)\)", plan, re.M | re.S)
+    assert any("store_name" in k and "groupingexpression" in k for k in keys), keys
 
 
 def test_department_mix_broadcasts_the_map_and_shuffles_only_aggregates(spark, data_dir):
@@ -68,7 +66,7 @@ def test_department_mix_broadcasts_the_map_and_shuffles_only_aggregates(spark, d
     exchanges = re.findall(r"^\(\d+\) Exchange\nInput.*?\nArguments: hashpartitioning\(([^)]*)\)",
                            plan, re.M | re.S)
     keys = [e.split("#")[0] for e in exchanges]
-    # The fact join, one exchange of per-department partials, one for the share window.
-    assert keys.count("customer_id") == 2
+    # The fact join, per-receipt and per-department partials, and the share window.
+    assert keys.count("customer_id") == 3
     assert all(k in ("trx_key", "customer_id") for k in keys), keys
     assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.M)) == 1

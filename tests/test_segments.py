@@ -151,3 +151,12 @@ def test_new_snapshot_is_scored_by_the_earlier_model(spark, small):
     assert np.all(d[np.arange(len(z)), scored["cluster"].to_numpy()] <= d.min(axis=1) * (1 + 1e-9) + 1e-12)
     known = {r["customer_id"] for r in complete_rows(earlier).select("customer_id").collect()}
     assert all(row.returning == (row.customer_id in known) for row in scored.itertuples())
+
+
+def test_a_constant_feature_has_scale_one_and_no_correlation(spark):
+    from tillroll.operators.features import feature_correlation, scaling_stats
+    rows = spark.range(0, 10_007, 1, 7).selectExpr("1.0D / 3 as flat", "cast(id % 17 as double) as other")
+    stats = {r["feature"]: r for r in scaling_stats(rows, ("flat", "other")).collect()}
+    assert (stats["flat"]["std"], stats["flat"]["scale"]) == (0.0, 1.0)
+    corr = {(r["feature_a"], r["feature_b"]): r["corr"] for r in feature_correlation(rows, ("flat", "other")).collect()}
+    assert corr[("flat", "flat")] is None and corr[("flat", "other")] is None and corr[("other", "other")] == 1.0

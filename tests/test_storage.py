@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.config import SummaryConfig
@@ -33,3 +34,31 @@ def test_replayed_batch_is_idempotent(spark, data_dir, scratch):
     once = sink.apply(batch, 0).count()
     again = sink.apply(batch, 0).count()
     assert once == again == sink.lines().count() > 0
+
+
+def test_a_write_stopped_before_its_log_entry_can_be_retried(spark, scratch, monkeypatch):
+    from pyspark.sql import types as T
+    from tillroll.sources import storage
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.LongType())])
+    table = storage.BucketedTable(TableStore(spark, scratch), "t", ("id",), 4, schema)
+    rows = spark.range(20).withColumn("v", F.lit(1).cast("long"))
+    table.replace_buckets(rows, list(range(4)), tag=1)
+
+    def stop(self, entries):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage._VersionLog, "add", stop)
+        with pytest.raises(KeyboardInterrupt):
+            table.replace_buckets(rows.withColumn("v", F.lit(2).cast("long")), [0, 1], tag=2)
+    assert (table.read().count(), table.tag()) == (20, 1)
+    table.replace_buckets(rows.limit(0), [0, 1], tag=2)
+    assert table.tag() == 2 and table.read().count() == table.read([2, 3]).count() < 20
+
+
+def test_results_stay_readable_after_later_writes(spark, scratch):
+    store = TableStore(spark, scratch)
+    first = store.replace(spark.range(3), "t")
+    for n in range(3):
+        store.replace(spark.range(n), "t")
+    assert first.count() == 3

@@ -54,3 +54,14 @@ def test_stream_in_load_order_matches_batch(spark, data_dir, scratch, keep):
         assert_same_rows(streamed_activity(store, CFG), con, summary_sql.CUSTOMER_STORE_ACTIVITY_SQL)
     else:
         assert_same_rows(streamed_summary(store, CFG), con, summary_sql.CUSTOMER_SUMMARY_SQL)
+
+
+def test_part_file_tables_and_batches_of_lines_alone(spark, data_dir, scratch):
+    """Tables stored as folders of part files, with all headers landing after their lines."""
+    src, landing = f"{data_dir}/sf0.001", f"{scratch}/landing"
+    dims, store = read_sales_tables(spark, src), TableStore(spark, f"{scratch}/state")
+    dims.detail.repartition(2).write.parquet(f"{landing}/sales_detail.parquet")
+    assert run_sales_stream(spark, landing, dims, store, CFG).lines().count() == 0
+    dims.header.repartition(2).write.parquet(f"{landing}/sales_header.parquet")
+    sink = run_sales_stream(spark, landing, dims, store, CFG)
+    assert_same_rows(sink.lines(), duck_connection(src), summary_sql.NET_SALES_LINES_SQL)

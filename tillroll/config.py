@@ -97,15 +97,12 @@ class SegmentConfig:
     k: number of clusters of the final model.
     sweep: the k values of the elbow sweep.
     seed: seed of the deterministic k-means++ start.
-    max_iter: upper bound on Lloyd iterations; runs stop earlier once the
-      partition no longer changes.
     features: the clustering features, in order.
     """
 
     k: int = 5
     sweep: tuple[int, ...] = tuple(range(1, 11))
     seed: int = 42
-    max_iter: int = 300
     features: tuple[str, ...] = field(default=FEATURES)
 
     def __post_init__(self) -> None:

@@ -52,7 +52,8 @@ def department_spend_mix(lines: DataFrame, tables: SalesTables) -> DataFrame:
     per_dept = (lines.select("customer_id", "item_id", "trx_key", "date_id",
                              to_cents(F.col("amount")).alias("cents"))
                 .join(bounded_broadcast(depts, n_items), "item_id")
-                .groupBy("customer_id", "department_id", "department_name", "trx_key", "date_id")
+                .groupBy("customer_id", "department_id", "department_name",
+                         F.struct("trx_key", "date_id").alias("receipt"))
                 .agg(F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("lines"))
                 .groupBy("customer_id", "department_id", "department_name")
                 .agg(F.sum("cents").alias("cents"), F.sum("lines").cast("long").alias("lines"),

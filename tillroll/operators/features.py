@@ -76,11 +76,16 @@ class Scaling:
         return z * F.lit(self.scales[i]) + F.lit(self.means[i])
 
 
+def spread(feature: str) -> Column:
+    """Population deviation of a feature, exactly 0 if all its values are equal."""
+    return F.when(F.min(feature) == F.max(feature), F.lit(0.0)).otherwise(F.stddev_pop(feature))
+
+
 def scaling_aggregates(matrix: DataFrame, features: tuple[str, ...]) -> DataFrame:
     return matrix.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.avg(f).alias(f"mean_{i}") for i, f in enumerate(features)],
-        *[F.stddev_pop(f).alias(f"std_{i}") for i, f in enumerate(features)])
+        *[spread(f).alias(f"std_{i}") for i, f in enumerate(features)])
 
 
 def fit_scaling(matrix: DataFrame, features: tuple[str, ...] = FEATURES) -> Scaling:
@@ -137,7 +142,7 @@ def feature_correlation(matrix: DataFrame, features: tuple[str, ...] = FEATURES)
     idx = {f: i for i, f in enumerate(features)}
     pair_aggs = [F.covar_pop(a, b).alias(f"cov_{idx[a]}_{idx[b]}")
                  for a, b in combinations(features, 2)]
-    agg = matrix.agg(*[F.stddev_pop(f).alias(f"std_{i}") for i, f in enumerate(features)],
+    agg = matrix.agg(*[spread(f).alias(f"std_{i}") for i, f in enumerate(features)],
                      *pair_aggs)
 
     def corr(a: str, b: str) -> Column:

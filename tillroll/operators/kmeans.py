@@ -8,17 +8,14 @@ rows up per (model, label).  Several k values advance in the same job, so an
 elbow sweep costs one pass per iteration rather than one per k, and only
 k x d centres reach the Spark driver.
 
-Each pass emits at most (tasks x models x clusters) partial rows; when that
-bound is small they are summed on the Spark driver, otherwise by a Spark
-aggregate first.
-
 Start: k-means++ (Arthur and Vassilvitskii, 2007) with deterministic
 uniforms mixed from a hash of the row id, so the same data and seed give the
 same start on any partitioning.  Each step is one job that draws the next
 centre with probability proportional to the squared distance to the chosen
 ones (an exponential race: the smallest -ln(u) / D^2 wins).
 
-Stop: a model stops when no row changed label between two iterations; its
+Stop: a model stops, however long it takes, when no row changed label between
+two iterations (or centres moved by no more than rounding); its
 centres are then the means of their members and every row is nearest to its
 own centre, a stable partition.  An emptied cluster moves to the row
 farthest from its centre.
@@ -26,7 +23,6 @@ farthest from its centre.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -43,13 +39,11 @@ from tillroll.operators.kmeans_kernels import lloyd_kernel, pick_kernel
 # Tasks receive the kernels by value, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(kmeans_kernels)
 
-# Partial rows (tasks x models x clusters) up to this count are added up on the
-# Spark driver; above it, Spark adds them up before collecting.
-DRIVER_MERGE_LIMIT = 50_000
 # Rows per task of the cached z-scores when the input arrives in few partitions.
 ROWS_PER_TASK = 20_000
 
-log = logging.getLogger(__name__)
+# Centres that move less than this in z-space leave every row nearest to its own, within rounding.
+STABLE_SHIFT = 1e-9
 
 Centres = tuple[tuple[float, ...], ...]
 
@@ -63,7 +57,6 @@ class KMeansFit:
     sizes: tuple[int, ...]
     inertia: float
     iterations: int
-    converged: bool
 
 
 # --- column expressions, for labelling rows inside Spark ---------------------
@@ -88,7 +81,7 @@ def assign(rows: DataFrame, cols: list[str], fit: KMeansFit, name: str = "cluste
 
 # --- driver loop ----------------------------------------------------------------
 
-def _cached(data: DataFrame) -> tuple[DataFrame, int]:
+def _cached(data: DataFrame) -> DataFrame:
     """Cache the z-scores, spread over enough tasks for their size."""
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     rows = data.count()
@@ -98,28 +91,11 @@ def _cached(data: DataFrame) -> tuple[DataFrame, int]:
         spread = data.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
         spread.count()
         data.unpersist()
-        data, parts = spread, target
-    return data, parts
-
-
-def _merge_partials(rows, d: int) -> list[dict]:
-    """Add up partial rows per (model, label) on the Spark driver."""
-    out: dict[tuple[int, int], dict] = {}
-    for r in rows:
-        key = (r["k"], r["label"])
-        if key not in out:
-            out[key] = r.asDict()
-            continue
-        a = out[key]
-        for f in ("n", "sse", "moved", *[f"s_{j}" for j in range(d)]):
-            a[f] += r[f]
-        if r["far_d"] > a["far_d"]:
-            a["far_d"], a["far"] = r["far_d"], r["far"]
-    return list(out.values())
-
-
-def _start(z: DataFrame, cols: list[str], ks: list[int], seed: int,
-           parts: int) -> dict[int, list]:
+        data = spread
+    return data
+
+
+def _start(z: DataFrame, cols: list[str], ks: list[int], seed: int) -> dict[int, list]:
     centres: dict[int, list] = {k: [] for k in ks}
     exhausted: set[int] = set()
     for step in range(max(ks)):
@@ -129,15 +105,8 @@ def _start(z: DataFrame, cols: list[str], ks: list[int], seed: int,
             break
         partial = z.mapInPandas(pick_kernel(cols, seed, step, active),
                                 "k int, key double, point array<double>")
-        if parts * len(active) <= DRIVER_MERGE_LIMIT:
-            best: dict[int, tuple[float, list]] = {}
-            for r in partial.collect():
-                if r["k"] not in best or r["key"] < best[r["k"]][0]:
-                    best[r["k"]] = (r["key"], r["point"])
-            found = {k: v[1] for k, v in best.items()}
-        else:
-            rows = partial.groupBy("k").agg(F.min_by("point", "key").alias("point")).collect()
-            found = {r["k"]: r["point"] for r in rows}
+        rows = partial.groupBy("k").agg(F.min_by("point", "key").alias("point")).collect()
+        found = {r["k"]: r["point"] for r in rows}
         for k in active:
             if k in found:
                 centres[k].append(tuple(float(x) for x in found[k]))
@@ -147,34 +116,31 @@ def _start(z: DataFrame, cols: list[str], ks: list[int], seed: int,
 
 
 def fit_kmeans(z: DataFrame, cols: list[str], ks: list[int], seed: int = 42,
-               max_iter: int = 300, id_col: str = "customer_id") -> dict[int, KMeansFit]:
+               id_col: str = "customer_id") -> dict[int, KMeansFit]:
     """Fit one k-means model per k on the z columns ``cols`` of ``z``."""
     data = z.select(*[F.col(c).cast("double").alias(c) for c in cols],
                     F.xxhash64(F.col(id_col)).alias("row_hash"))
-    data, parts = _cached(data)
+    data = _cached(data)
     d = len(cols)
     sums = ", ".join(f"s_{j} double" for j in range(d))
     schema = (f"k int, label int, n long, sse double, moved long, far_d double, "
               f"far array<double>, {sums}")
     try:
-        starts = _start(data, cols, ks, seed, parts)
+        starts = _start(data, cols, ks, seed)
         current: dict[int, Centres] = {k: tuple(starts[k]) for k in ks if starts[k]}
         previous = dict(current)
         fits: dict[int, KMeansFit] = {}
         iteration = 0
-        while current and iteration < max_iter:
+        while current:
             iteration += 1
             kernel = lloyd_kernel(cols, {k: (current[k], previous[k]) for k in current})
             partial = data.mapInPandas(kernel, schema)
-            if parts * sum(len(c) for c in current.values()) <= DRIVER_MERGE_LIMIT:
-                rows = _merge_partials(partial.collect(), d)
-            else:
-                rows = (partial.groupBy("k", "label")
-                        .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                             F.sum("moved").alias("moved"), F.max("far_d").alias("far_d"),
-                             F.max_by("far", "far_d").alias("far"),
-                             *[F.sum(f"s_{j}").alias(f"s_{j}") for j in range(d)])
-                        .collect())
+            rows = (partial.groupBy("k", "label")
+                    .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+                         F.sum("moved").alias("moved"), F.max("far_d").alias("far_d"),
+                         F.max_by("far", "far_d").alias("far"),
+                         *[F.sum(f"s_{j}").alias(f"s_{j}") for j in range(d)])
+                    .collect())
             by_model: dict[int, dict[int, object]] = {}
             for r in rows:
                 by_model.setdefault(r["k"], {})[r["label"]] = r
@@ -192,9 +158,9 @@ def fit_kmeans(z: DataFrame, cols: list[str], ks: list[int], seed: int = 42,
                     else:
                         means.append(next(spare, ctr))
                 inertia = float(sum(r["sse"] for r in stats.values()))
-                done = iteration > 1 and moved == 0 and all(s > 0 for s in sizes)
-                if done or iteration == max_iter:
-                    fits[k] = KMeansFit(k, tuple(means), sizes, inertia, iteration, done)
+                shift = max(abs(a - b) for new, old in zip(means, current[k]) for a, b in zip(new, old))
+                if iteration > 1 and (moved == 0 and all(s > 0 for s in sizes) or shift <= STABLE_SHIFT):
+                    fits[k] = KMeansFit(k, tuple(means), sizes, inertia, iteration)
                     del current[k]
                     del previous[k]
                 else:
@@ -202,10 +168,7 @@ def fit_kmeans(z: DataFrame, cols: list[str], ks: list[int], seed: int = 42,
                     current[k] = tuple(means)
         for k in ks:
             if k not in fits:
-                fits[k] = KMeansFit(k, (), (), 0.0, 0, True)
-            elif not fits[k].converged:
-                log.warning("k-means with k=%d stopped after %d iterations without converging",
-                            k, fits[k].iterations)
+                fits[k] = KMeansFit(k, (), (), 0.0, 0)
         return fits
     finally:
         data.unpersist()

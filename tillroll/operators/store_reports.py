@@ -1,8 +1,8 @@
 """Store-level reports over net sales lines.
 
-Receipt counts use the join's clustering: net lines are hash-partitioned by
-(trx_key, date_id), so grouping by (store_name, trx_key, date_id) needs no
-extra shuffle, and only one row per receipt reaches the per-store aggregate.
+Receipts are grouped by a key of their own, not by the columns of the join below.
+Spark can then split a receipt key that holds many lines in that join; partial
+sums go into the extra shuffle, at most one row per receipt and task.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def store_spend_split(lines: DataFrame) -> DataFrame:
     """Net spend per store split by identified, anonymous and NULL ids, with receipts and lines."""
     cid = F.col("customer_id")
     per_receipt = (lines.withColumn("cents", to_cents(F.col("amount")))
-                   .groupBy("store_name", "trx_key", "date_id")
+                   .groupBy("store_name", F.struct("trx_key", "date_id").alias("receipt"))
                    .agg(_cents_if(is_identified("customer_id")).alias("identified"),
                         _cents_if(cid == "").alias("anonymous"),
                         _cents_if(cid.isNull()).alias("null_id"),

@@ -45,7 +45,7 @@ def fit_segments(summary: DataFrame, cfg: SegmentConfig) -> tuple[Scaling, KMean
     matrix = feature_matrix(summary, cfg.features)
     scaling = fit_scaling(matrix, cfg.features)
     z = standardize(matrix, scaling)
-    fit = fit_kmeans(z, z_columns(cfg), [cfg.k], seed=cfg.seed, max_iter=cfg.max_iter)[cfg.k]
+    fit = fit_kmeans(z, z_columns(cfg), [cfg.k], seed=cfg.seed)[cfg.k]
     return scaling, fit
 
 
@@ -68,7 +68,7 @@ def elbow_curve(spark: SparkSession, summary: DataFrame, cfg: SegmentConfig) ->
     matrix = feature_matrix(summary, cfg.features)
     scaling = fit_scaling(matrix, cfg.features)
     z = standardize(matrix, scaling)
-    fits = fit_kmeans(z, z_columns(cfg), list(cfg.sweep), seed=cfg.seed, max_iter=cfg.max_iter)
+    fits = fit_kmeans(z, z_columns(cfg), list(cfg.sweep), seed=cfg.seed)
     return spark.createDataFrame([(k, fits[k].inertia) for k in cfg.sweep], "k int, inertia double")
 
 

@@ -23,7 +23,8 @@ NULL_MARKER = "\\N"
 SEGMENTS_SCHEMA = T.StructType(CUSTOMER_SUMMARY.fields + [T.StructField("cluster", T.IntegerType())])
 
 _OPTIONS = {"header": "true", "nullValue": NULL_MARKER, "encoding": "UTF-8",
-            "dateFormat": "yyyy-MM-dd"}
+            "dateFormat": "yyyy-MM-dd",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -1,49 +1,54 @@
 """Tables that jobs keep between steps and between runs.
 
-A :class:`TableStore` owns one folder on the shared file system.  Each table
-has two slots and a one-row manifest naming the live slot.  A write goes to
-the idle slot and then flips the manifest, so readers never see a half-written
-table, a job stopped midway leaves the previous version live, and a job may
-read a table while it writes the next version of it (incremental merges).
+Every write goes to a folder of its own, named at random, and becomes visible by
+one more row set in the table's log. Nothing is ever overwritten. A write that
+stops midway leaves a folder that no log entry names, so the previous version
+stays and a retry is free to write again; a result stays readable after later
+runs. Folders of old versions are left to the storage's retention policy.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MANIFEST = "_live"
-_SLOTS = ("slot_a", "slot_b")
-_MANIFEST_SCHEMA = T.StructType([
-    T.StructField("slot", T.StringType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("tag", T.LongType()),
-])
-
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for job state.
+    """The cluster's shared folder for job state, the same after a restart.
 
-    This is ``spark.checkpoint.dir`` when the session names one, the folder
-    the cluster provides for checkpoints, else the checkpoint folder set on
-    the SparkContext, else the session's warehouse folder.
+    This is ``spark.checkpoint.dir`` when the session names one, else the folder
+    given to the SparkContext for checkpoints, else the session's warehouse. A
+    warehouse on a local disk is refused on a cluster, where each executor would
+    write to its own.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.getCheckpointDir():
+        folder = spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]  # without this run's random part
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir")
+        if folder.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return folder.rstrip("/")
 
 
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None if there is no such path. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 # Version of the stored-table layout; part of every run's namespace, so tables
 # written in an older layout are never read by newer code.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def fingerprint(*parts: object) -> str:
@@ -52,6 +57,30 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+_LOG = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("tag", T.LongType()),
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+class _VersionLog:
+    """The versions of one table. An entry set is one new file, so it appears as a whole or not at all."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.path = spark, f"{folder}/_log"
+
+    def latest(self) -> list:
+        log = read_if_there(self.spark, self.path, _LOG)
+        rows = log.collect() if log is not None else []
+        newest = max((r["version"] for r in rows), default=None)
+        return [r for r in rows if r["version"] == newest]
+
+    def add(self, entries: list[tuple]) -> None:
+        self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("append").parquet(self.path)
+
+
 class TableStore:
     """Named tables with atomic replacement under one root folder."""
 
@@ -70,34 +99,26 @@ class TableStore:
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _live(self, name: str) -> tuple[str, int, int | None] | None:
-        try:
-            rows = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(
-                f"{self.folder(name)}/{_MANIFEST}").collect()
-        except AnalysisException:
-            return None
-        if not rows:
-            return None
-        latest = max(rows, key=lambda r: r["version"])
-        return latest["slot"], latest["version"], latest["tag"]
+    def _live(self, name: str):
+        return next(iter(_VersionLog(self.spark, self.folder(name)).latest()), None)
 
     def exists(self, name: str) -> bool:
         return self._live(name) is not None
 
     def version(self, name: str) -> int:
         live = self._live(name)
-        return -1 if live is None else live[1]
+        return -1 if live is None else live["version"]
 
     def tag(self, name: str) -> int | None:
         """The tag stored with the live version (a load or batch id), if any."""
         live = self._live(name)
-        return None if live is None else live[2]
+        return None if live is None else live["tag"]
 
     def read(self, name: str) -> DataFrame:
         live = self._live(name)
         if live is None:
             raise FileNotFoundError(f"table {name!r} has not been written under {self.root}")
-        return self.spark.read.parquet(f"{self.folder(name)}/{live[0]}")
+        return self.spark.read.parquet(f"{self.folder(name)}/{live['path']}")
 
     def replace(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = (),
                 tag: int | None = None) -> DataFrame:
@@ -106,42 +127,26 @@ class TableStore:
         ``tag`` is kept with the version, so an incremental job can tell which
         load a table already includes and skip work it has already done.
         """
-        live = self._live(name)
-        slot = _SLOTS[0] if live is None or live[0] == _SLOTS[1] else _SLOTS[1]
-        version = 0 if live is None else live[1] + 1
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.folder(name)}/{slot}")
-        manifest = self.spark.createDataFrame([(slot, version, tag)], _MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.folder(name)}/{_MANIFEST}")
-        return self.spark.read.parquet(f"{self.folder(name)}/{slot}")
-
-
-_BUCKET_MANIFEST = T.StructType([
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("tag", T.LongType()),
-])
-_TAG_ROW = -1
-_BUCKET_DIR = re.compile(r"/bucket=(\d+)/")
+        path = uuid.uuid4().hex
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(f"{self.folder(name)}/{path}")
+        _VersionLog(self.spark, self.folder(name)).add([(self.version(name) + 1, tag, None, path)])
+        return self.spark.read.parquet(f"{self.folder(name)}/{path}")
 
 
 class BucketedTable:
     """A stored table split into hash buckets of a key, replaced bucket by bucket.
 
-    Rows live in ``{root}/v{version}/bucket={b}`` and a manifest names the
-    live version of each bucket.  An update writes the new contents of the
-    buckets it touches in one job to a fresh version folder and then flips
-    the manifest, so its cost follows the touched buckets rather than the
-    table, readers never see a half-written update, and a stopped update
-    leaves the previous versions live.
+    The log names the folder that holds each bucket's live rows. An update
+    writes the buckets it touches to a new folder and then logs the whole list,
+    so its cost follows the touched buckets rather than the table.
     """
 
     def __init__(self, store: TableStore, name: str, key: tuple[str, ...], buckets: int,
                  schema: T.StructType):
         self.spark = store.spark
         self.root = store.folder(name)
+        self.log = _VersionLog(self.spark, self.root)
         self.key = key
         self.buckets = buckets
         self.schema = schema
@@ -149,24 +154,18 @@ class BucketedTable:
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(c) for c in self.key]), F.lit(self.buckets)).cast("int")
 
-    def _manifest(self) -> list:
-        try:
-            return self.spark.read.schema(_BUCKET_MANIFEST).parquet(f"{self.root}/_live").collect()
-        except AnalysisException:
-            return []
-
     def exists(self) -> bool:
-        return bool(self._manifest())
+        return bool(self.log.latest())
 
     def tag(self) -> int | None:
         """The latest load or batch id included in the table."""
-        return max((r["tag"] for r in self._manifest() if r["tag"] is not None), default=None)
+        return max((r["tag"] for r in self.log.latest() if r["tag"] is not None), default=None)
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """The live rows, optionally only those of some buckets."""
         wanted = None if buckets is None else set(buckets)
-        paths = [f"{self.root}/v{r['version']}/bucket={r['bucket']}" for r in self._manifest()
-                 if r["bucket"] != _TAG_ROW and (wanted is None or r["bucket"] in wanted)]
+        paths = [f"{self.root}/{r['path']}/bucket={r['bucket']}" for r in self.log.latest()
+                 if r["bucket"] is not None and (wanted is None or r["bucket"] in wanted)]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -178,20 +177,12 @@ class BucketedTable:
 
     def replace_buckets(self, rows: DataFrame, buckets: list[int], tag: int) -> None:
         """Make ``rows`` the whole content of ``buckets``; other buckets stay as they are."""
-        live = {r["bucket"]: r for r in self._manifest() if r["bucket"] != _TAG_ROW}
-        version = 1 + max((r["version"] for r in self._manifest()), default=-1)
-        folder = f"{self.root}/v{version}"
-        (rows.select(*self.schema.fieldNames())
-             .withColumn("bucket", self.bucket_of())
-             .write.mode("errorifexists").partitionBy("bucket").parquet(folder))
-        try:
-            files = self.spark.read.parquet(folder).inputFiles()
-        except AnalysisException:
-            files = []
-        written = {int(m.group(1)) for f in files for m in [_BUCKET_DIR.search(f)] if m}
-        replaced = set(buckets)
-        entries = [(b, r["version"], r["tag"]) for b, r in live.items() if b not in replaced]
-        entries += [(b, version, tag) for b in sorted(written)]
-        entries.append((_TAG_ROW, version, tag))
-        (self.spark.createDataFrame(entries, _BUCKET_MANIFEST).coalesce(1)
-             .write.mode("overwrite").parquet(f"{self.root}/_live"))
+        before, path, replaced = self.log.latest(), uuid.uuid4().hex, set(buckets)
+        (rows.select(*self.schema.fieldNames()).withColumn("bucket", self.bucket_of())
+             .write.partitionBy("bucket").parquet(f"{self.root}/{path}"))
+        written = (self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())]))
+                   .parquet(f"{self.root}/{path}").select("bucket").distinct().collect())
+        version = 1 + max((r["version"] for r in before), default=-1)
+        kept = [(version, r["tag"], r["bucket"], r["path"]) for r in before
+                if r["bucket"] is not None and r["bucket"] not in replaced]
+        self.log.add(kept + [(version, tag, r["bucket"], path) for r in written] + [(version, tag, None, None)])

@@ -26,7 +26,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +35,7 @@ from tillroll.operators.net_sales import (NET_SALES_COLUMNS, Dimensions, net_lin
                                           resolve_dimensions)
 from tillroll.plans.incremental import ActivityState, build_summary, refresh_summary
 from tillroll.sources.schemas import NET_SALES_LINES, SALES_DETAIL, SALES_HEADER
-from tillroll.sources.storage import TableStore
+from tillroll.sources.storage import TableStore, read_if_there
 from tillroll.sources.tables import SalesTables
 
 HEADER, DETAIL = "header", "detail"
@@ -54,13 +53,13 @@ def table_stream(spark: SparkSession, source: str, name: str, schema: T.StructTy
                  files_per_batch: int | None = None) -> DataFrame:
     """A file stream of one table.
 
-    ``source`` is either a folder holding ``{name}.parquet`` files, or a
-    landing folder ``{source}/{name}/`` where new parquet files arrive.
+    Under ``source`` the table is ``{name}.parquet``, a file or a folder of part
+    files, or files ``{name}_{number}.parquet`` that arrive one by one.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(source)
+    return reader.parquet(f"{source}/{name}{{.parquet,_[0-9]*.parquet}}")
 
 
 def _widen(df: DataFrame, kind: str) -> DataFrame:
@@ -106,12 +105,13 @@ class NetLinesSink:
     dims: Dimensions
     cfg: SummaryConfig
 
-    def _earlier(self, name: str, batch_id: int) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.store.folder(name))
-        except AnalysisException:
-            return None
-        return df.where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
+    def _kept(self, name: str, columns: T.StructType) -> DataFrame | None:
+        schema = T.StructType([*columns.fields, T.StructField("batch_id", T.IntegerType())])
+        return read_if_there(self.spark, self.store.folder(name), schema)
+
+    def _earlier(self, name: str, batch_id: int, columns: T.StructType) -> DataFrame | None:
+        df = self._kept(name, columns)
+        return None if df is None else df.where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         (df.withColumn("batch_id", F.lit(batch_id))
@@ -123,8 +123,8 @@ class NetLinesSink:
         """Emit the new pairs of one batch and keep its rows; returns the pairs."""
         new_receipts = net_receipts(_headers_of(batch), self.dims)
         new_lines = net_lines(_details_of(batch), self.dims, self.cfg)
-        old_receipts = self._earlier("receipts_seen", batch_id)
-        old_lines = self._earlier("lines_seen", batch_id)
+        old_receipts = self._earlier("receipts_seen", batch_id, new_receipts.schema)
+        old_lines = self._earlier("lines_seen", batch_id, new_lines.schema)
 
         receipts = new_receipts
         if old_receipts is not None:
@@ -138,17 +138,16 @@ class NetLinesSink:
             if span["lo"] is not None:
                 late = old_lines.where(F.col("date_id").between(span["lo"], span["hi"]))
                 pairs = pairs.unionByName(late.join(new_receipts, ["trx_key", "date_id"]))
-        self._write(pairs.select(*NET_SALES_COLUMNS), "net_lines", batch_id)
+        pairs = pairs.select(*NET_SALES_COLUMNS)
+        self._write(pairs, "net_lines", batch_id)
         self._write(new_receipts, "receipts_seen", batch_id)
         self._write(new_lines, "lines_seen", batch_id)
-        return (self.spark.read.parquet(self.store.folder("net_lines"))
+        return (self._kept("net_lines", pairs.schema)
                 .where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id"))
 
     def lines(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.store.folder("net_lines")).drop("batch_id")
-        except AnalysisException:
-            return self.spark.createDataFrame([], NET_SALES_LINES)
+        kept = self._kept("net_lines", NET_SALES_LINES)
+        return self.spark.createDataFrame([], NET_SALES_LINES) if kept is None else kept.drop("batch_id")
 
 
 def run_sales_stream(spark: SparkSession, source: str, dimensions: SalesTables,
