@@ -107,7 +107,7 @@ class LanguageModel:
     def shares(self, texts: list[bytes]) -> np.ndarray:
         """For each text, the summed probabilities of its words for each language."""
         data, owners, starts, ends = word_spans(texts, NOT_LETTERS)
-        if not len(starts):
+        if not len(starts) or not self.languages:
             return np.zeros((len(texts), len(self.languages)))
         hashes = stretch_hashes(prefix_sums(data), starts, ends)
         _, one, kind = np.unique(hashes, return_index=True, return_inverse=True)

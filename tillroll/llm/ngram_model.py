@@ -230,7 +230,7 @@ def score_documents(docs: DataFrame, test: Column, tune: Column) -> DataFrame:
             .applyInArrow(tune_block, "bucket int, pair int, word int, n long")
             .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n"))
             .select("bucket", ratio("pair"), ratio("word"), "n").collect())
-    weights = mixture_weights([tuple(r) for r in held])
+    weights = mixture_weights([tuple(r) for r in held]) if total else np.tile([0.0, 0.0, 1.0], (65, 1))
 
     def score_block(left: pa.Table, right: pa.Table) -> pa.Table:
         block = left.to_pylist()[0]
