@@ -131,7 +131,8 @@ def training_runs(samples: list[tuple[bytes, int]], per_language: int, rng: np.r
         data, _, starts, ends = word_spans([text], NOT_LETTERS)
         for at in range(0, len(starts), RUN):
             features, begins = word_features(data, starts[at:at + RUN], ends[at:at + RUN])
-            by_language.setdefault(language, []).append((features, begins, np.full(len(begins), language)))
+            by_language.setdefault(language, []).append(
+                (features.astype(np.int32), begins.astype(np.int32), np.full(len(begins), language, np.int8)))
     runs = []
     for own in by_language.values():
         runs += [own[i] for i in rng.permutation(len(own))[:per_language]]
@@ -144,7 +145,7 @@ def training_runs(samples: list[tuple[bytes, int]], per_language: int, rng: np.r
     return runs
 
 
-def fit_languages(docs: DataFrame, per_language: int = 250, runs_per_language: int = 1_200, rounds: int = 6,
+def fit_languages(docs: DataFrame, per_language: int = 100, runs_per_language: int = 700, rounds: int = 6,
                   seed: int = 42) -> LanguageModel:
     """Learn from labelled documents: at most ``per_language`` of each ``lang``, chosen by a hash of their id.
 
