@@ -31,7 +31,7 @@ def test_merge_then_repeat(spark, data_dir, scratch, cutoff):
     assert_same_rows(state.activity(), con, summary_sql.CUSTOMER_STORE_ACTIVITY_SQL)
     assert_same_rows(summary, con, summary_sql.CUSTOMER_SUMMARY_SQL)
     def versions():
-        return [sorted(tuple(r) for r in t._manifest())
+        return [sorted((tuple(r) for r in t.log.latest()), key=str)
                 for t in (state.state, state.activity_table, state.summary_table)]
     before = versions()
     touched = state.merge(delta, 2)
