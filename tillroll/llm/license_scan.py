@@ -1,18 +1,20 @@
 """License notices in texts, found by how much a template helps to compress them.
 
-A stretch of text around a cue such as "license" is compressed alone and with
-each template as a raw zstandard dictionary. Templates are ranked by the bytes
-they save. The best ones are then compared with the text word by word: a notice
-counts if nearly all the template's words stand there in order, and the words
-that differ are reported.
+A stretch of text around a cue such as "license", about as long as the template,
+is compressed alone and with the template as a raw zstandard dictionary. Every
+template that saves enough bytes is compared with the text word by word: a notice
+counts if nearly all the template's words stand there in order, those that name
+the license among them. The words that differ are reported.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -38,63 +40,128 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
-CUES = ("licen", "permission is hereby", "redistribution and use")
+CUES = ("licen", "permission is", "permission to use", "redistribution and use", "gpl", "cc by", "cc0")
+CUE = re.compile("|".join(CUES), re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-LEAST_SAVED, LEAST_WORDS, COMPARED = 0.1, 0.8, 4
+VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)*")
+LEAST_WORDS = 0.8
+# Words that do not tell one license from another in a short notice, and words that always do.
+COMMON = frozenset("a an the this work is of under terms licensed released license version v gnu public creative commons "
+                   "international source code form subject to".split())
+TELLING = frozenset(("lesser", "affero"))
+SHORT_WORDS, HEADER_WORDS = 16, 120
 RESULT = ("doc_id long, license string, start int, end int, saved double, missing array<string>, extra array<string>")
 
 
+class Word(NamedTuple):
+    """A word of a text: its place, how it is written and how it is compared."""
+
+    start: int
+    end: int
+    written: str
+    folded: str
+
+
+class Notice(NamedTuple):
+    """Where a template's words stand in a text, the words missing and added there, and how well they fit."""
+
+    start: int
+    end: int
+    missing: list[str]
+    extra: list[str]
+    fit: int
+
+
+def words_of(text: str, at: int = 0) -> list[Word]:
+    """The words of ``text``, which begins at ``at``. Versions are the same with and without "v" or ".0"."""
+    found = []
+    for m in WORD.finditer(text):
+        folded = m[0].lower()
+        version = VERSION.fullmatch(folded)
+        found.append(Word(at + m.start(), at + m.end(), m[0], version[1] if version else folded))
+    return found
+
+
+def compressor(dictionary: str = "") -> zstandard.ZstdCompressor:
+    if not dictionary:
+        return zstandard.ZstdCompressor(level=3, write_content_size=False)
+    content = zstandard.ZstdCompressionDict(dictionary.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    content.precompute_compress(level=3)
+    return zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=content)
+
+
+class Template:
+    """One wording of a license's notice, ready to be compared with texts."""
+
+    def __init__(self, name: str, text: str):
+        self.license, self.words, self.compressor = name, words_of(text), compressor(text)
+        self.folded = [w.folded for w in self.words]
+        self.counts = Counter(self.folded)
+        self.least_saved = len(compressor().compress(text.lower().encode())) // 8
+        numbers = {w for w in self.folded if any(map(str.isdigit, w))}
+        self.naming = (set(self.folded) - COMMON if len(self.words) <= SHORT_WORDS
+                       else numbers if len(self.words) <= HEADER_WORDS else set())
+        cues = [m.start() for m in CUE.finditer(text)] or [0, len(text)]
+        # Room for indents and comment signs, rounded up so that templates share stretches of text.
+        self.before, self.after = (1 << (n * 5 // 4 + 16).bit_length() for n in (cues[-1], len(text) - cues[0]))
+
+    def found_in(self, words: list[Word]) -> Notice | None:
+        """The place in ``words`` that fits best, if nearly all of the template stands there."""
+        there, least = [w.folded for w in words], LEAST_WORDS * len(self.words)
+        if not self.naming <= set(there) or (self.counts & Counter(there)).total() < least:
+            return None
+        same = [b for b in SequenceMatcher(None, self.folded, there, autojunk=False).get_matching_blocks() if b.size]
+        best, run = (0, 0, 0), (0, 0)  # fit, first and last block; fit and first block of the run that ends here
+        for i, b in enumerate(same):
+            carried = run[0] - (b.b - same[i - 1].b - same[i - 1].size) if i else 0
+            run = (carried + b.size, run[1]) if carried > 0 else (b.size, i)
+            best = max(best, (*run, i), key=lambda r: r[0])
+        same = same[best[1]:best[2] + 1]
+        kept = {b.a + i for b in same for i in range(b.size)}
+        used = {b.b + i for b in same for i in range(b.size)}
+        first, last = min(used), max(used)
+        missing = [w.written for i, w in enumerate(self.words) if i not in kept]
+        extra = [words[i] for i in range(first, last) if i not in used]
+        if (len(kept) < least or len(extra) > len(self.words) - least or TELLING & {w.folded for w in extra}
+                or self.naming & (set(self.folded) - {self.folded[i] for i in kept})):
+            return None
+        return Notice(words[first].start, words[last].end, missing, [w.written for w in extra],
+                      2 * len(kept) - len(missing) - len(extra))
+
+
 @lru_cache(maxsize=4)
-def _compressors(templates: tuple[tuple[str, str], ...]) -> tuple:
-    """A plain compressor and one per template, made once per Python worker."""
-    own = [zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-        text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, text in templates]
-    return zstandard.ZstdCompressor(level=3, write_content_size=False), own
-
-
-def ranked_templates(block: str, templates: tuple[tuple[str, str], ...]) -> list[tuple[float, int]]:
-    """Templates by the part of the block's compressed size that they save, best first."""
-    plain, own = _compressors(templates)
-    alone, data = len(plain.compress(block.encode())), block.encode()
-    return sorted(((1 - len(c.compress(data)) / alone, i) for i, c in enumerate(own)), key=lambda x: (-x[0], x[1]))
-
-
-def wording(block: str, template: str) -> tuple[int, int, list[str], list[str], float] | None:
-    """Where a template's words stand in a block, the words missing and added there, and the part found."""
-    wanted, there = WORD.findall(template), list(WORD.finditer(block))
-    match = SequenceMatcher(None, [w.lower() for w in wanted], [m[0].lower() for m in there], autojunk=False)
-    same = [b for b in match.get_matching_blocks() if b.size]
-    if not same:
-        return None
-    first, last = same[0].b, same[-1].b + same[-1].size
-    kept = {b.a + i for b in same for i in range(b.size)}
-    used = {b.b + i for b in same for i in range(b.size)}
-    return (there[first].start(), there[last - 1].end(), [w for i, w in enumerate(wanted) if i not in kept],
-            [there[i][0] for i in range(first, last) if i not in used], len(kept) / len(wanted))
+def _prepared(templates: tuple[tuple[str, str], ...]) -> list[Template]:
+    """The templates, made ready once per Python worker."""
+    return [Template(*t) for t in templates]
 
 
 def notices_in(text: str, templates: tuple[tuple[str, str], ...]) -> Iterator[tuple]:
     """The notices of one text: license, start, end, part saved, missing and extra words."""
-    reach = max(len(t) for _, t in templates) + 40
-    at = 0
-    for cue in re.finditer("|".join(map(re.escape, CUES)), text, re.IGNORECASE):
+    plain, at = compressor(), 0
+    for cue in CUE.finditer(text):
         if cue.start() < at:
             continue
-        start = max(at, text.rfind("\n", 0, cue.start()) + 1, cue.start() - reach)
-        line_end = text.find("\n", cue.start())
-        for end in dict.fromkeys((min(len(text) if line_end < 0 else line_end, cue.start() + reach), min(len(text), cue.start() + reach))):
-            block, best = text[start:end], None
-            for saved, i in ranked_templates(block, templates)[:COMPARED]:
-                found = saved >= LEAST_SAVED and wording(block, templates[i][1])
-                if found and found[4] >= LEAST_WORDS and len(found[3]) <= (1 - LEAST_WORDS) * len(WORD.findall(templates[i][1])):
-                    rank = (len(found[2]) + len(found[3]), -len(templates[i][1]))
-                    if best is None or rank < best[0]:
-                        best = (rank, templates[i][0], found, saved)
-            if best:
-                _, name, (first, last, missing, extra, _), saved = best
-                yield name, start + first, start + last, saved, missing, extra
-                at = start + last
-                break
+        stretches: dict[tuple[int, int], tuple[bytes, int]] = {}
+        words: dict[tuple[int, int], list[Word]] = {}
+        best = None
+        for template in _prepared(templates):
+            part = max(at, cue.start() - template.before), min(len(text), cue.start() + template.after)
+            if part not in stretches:
+                data = text[slice(*part)].lower().encode()
+                stretches[part] = data, len(plain.compress(data))
+            data, alone = stretches[part]
+            saved = alone - len(template.compressor.compress(data))
+            if saved < template.least_saved:
+                continue
+            if part not in words:
+                words[part] = words_of(text[slice(*part)], part[0])
+            found = template.found_in(words[part])
+            if found and found.start <= cue.start() < found.end and (best is None or found.fit > best[1].fit):
+                best = template.license, found, saved / alone
+        if best:
+            name, (start, end, missing, extra, _), saved = best
+            yield name, start, end, saved, missing, extra
+            at = end
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
