@@ -129,6 +129,18 @@ class Template:
                       2 * len(kept) - len(missing) - len(extra))
 
 
+    def around(self, words: list[Word], cue: int) -> Notice | None:
+        """The notice that ``cue`` lies in; others nearby are cut off and have cues of their own."""
+        while found := self.found_in(words):
+            if found.end <= cue:
+                words = [w for w in words if w.start >= found.end]
+            elif found.start > cue:
+                words = [w for w in words if w.end <= found.start]
+            else:
+                return found
+        return None
+
+
 @lru_cache(maxsize=4)
 def _prepared(templates: tuple[tuple[str, str], ...]) -> list[Template]:
     """The templates, made ready once per Python worker."""
@@ -155,8 +167,8 @@ def notices_in(text: str, templates: tuple[tuple[str, str], ...]) -> Iterator[tu
                 continue
             if part not in words:
                 words[part] = words_of(text[slice(*part)], part[0])
-            found = template.found_in(words[part])
-            if found and found.start <= cue.start() < found.end and (best is None or found.fit > best[1].fit):
+            found = template.around(words[part], cue.start())
+            if found and (best is None or found.fit > best[1].fit):
                 best = template.license, found, saved / alone
         if best:
             name, (start, end, missing, extra, _), saved = best
