@@ -4,7 +4,8 @@ A stretch of text around a cue such as "license", about as long as the template,
 is compressed alone and with the template as a raw zstandard dictionary. Every
 template that saves enough bytes is compared with the text word by word: a notice
 counts if nearly all the template's words stand there in order, those that name
-the license among them. The words that differ are reported.
+the license among them. The words that differ are reported. SPDX tags name their
+licenses themselves, so each identifier in one is reported as it is written.
 """
 
 from __future__ import annotations
@@ -21,25 +22,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Wordings of common license notices, by license identifier.
-NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at"],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-}
+from tillroll.llm.license_templates import all_notices
+
+NOTICES = all_notices()
+TAG_NAME = "SPDX-License-Identifier:"
+_ID = r"[A-Za-z0-9](?:[\w.:+-]*[\w+])?"
+TAGGED = re.compile(rf"(?<![\w.:+-])(?!(?:AND|OR|WITH)\b){_ID}(?:[ \t]+WITH[ \t]+{_ID})?")
+TAG = re.compile(rf"{TAG_NAME}[ \t]*(\(*{_ID}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{_ID}\)*)*)", re.IGNORECASE)
 CUES = ("licen", "permission is", "permission to use", "redistribution and use", "gpl", "cc by", "cc0")
 CUE = re.compile("|".join(CUES), re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
@@ -153,6 +142,14 @@ def notices_in(text: str, templates: tuple[tuple[str, str], ...]) -> Iterator[tu
     for cue in CUE.finditer(text):
         if cue.start() < at:
             continue
+        tag = TAG.match(text, max(0, cue.start() - len("SPDX-")))
+        if tag:
+            data = tag[0].lower().encode()
+            saved = 1 - len(compressor(TAG_NAME).compress(data)) / len(plain.compress(data))
+            for one in TAGGED.finditer(text, *tag.span(1)):
+                yield one[0], one.start(), one.end(), saved, [], []
+            at = tag.end()
+            continue
         stretches: dict[tuple[int, int], tuple[bytes, int]] = {}
         words: dict[tuple[int, int], list[Word]] = {}
         best = None
