@@ -30,8 +30,8 @@ def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     octet = lambda at: data[np.minimum(at, len(data) - 1)].astype(np.int64)
     sizes = ends - starts
     fixed = [stretch_hashes(prefix_sums(data), starts, ends).astype(np.int64) & 0x7FFFFFFFFFFF]
-    for kind, at in ((1, [starts, starts + 1]), (2, [starts, starts + 1, starts + 2]), (3, [ends - 1]),
-                     (4, [ends - 1, ends - 2]), (5, [ends - 1, ends - 2, np.maximum(ends - 3, 0)])):
+    for kind, at in ((1, [starts, starts + 1]), (2, [starts, starts + 1, np.minimum(starts + 2, ends)]), (3, [ends - 1]),
+                     (4, [ends - 1, ends - 2]), (5, [ends - 1, ends - 2, np.maximum(ends - 3, starts - 1)])):
         fixed.append(sum(octet(a) << (8 * k) for k, a in enumerate(at)) + (kind << 24))
     first = np.cumsum(sizes + len(fixed)) - sizes - len(fixed)
     out = np.zeros(int(sizes.sum()) + len(fixed) * len(sizes), np.int64)
@@ -69,6 +69,36 @@ def marginals(scores: np.ndarray, filled: np.ndarray, moves: np.ndarray) -> tupl
     return out / out.sum(axis=2, keepdims=True), expected
 
 
+class Lexicon:
+    """The different words of the labelled texts, numbered, with the features of each kept once."""
+
+    def __init__(self):
+        self.numbers: dict[int, int] = {}
+        self.features, self.begins = [], [np.zeros(1, np.int64)]
+
+    def numbers_of(self, text: bytes) -> np.ndarray:
+        """The number of each word of ``text``; new words are added."""
+        data, _, starts, ends = word_spans([text], NOT_LETTERS)
+        if not len(starts):
+            return np.zeros(0, np.int32)
+        hashes, one, kind = np.unique(stretch_hashes(prefix_sums(data), starts, ends), return_index=True, return_inverse=True)
+        new = [i for i, h in enumerate(hashes.tolist()) if h not in self.numbers]
+        if new:
+            features, begins = word_features(data, starts[one[new]], ends[one[new]])
+            self.features.append(features.astype(np.int32))
+            self.begins.append(np.append(begins[1:], len(features)) + self.begins[-1][-1])
+            self.numbers.update(zip(hashes[new].tolist(), range(len(self.numbers), len(self.numbers) + len(new))))
+        return np.array([self.numbers[h] for h in hashes.tolist()], np.int32)[kind]
+
+    def features_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Feature numbers of numbered words, one word after the other, where each word's begin and how many it has."""
+        if len(self.begins) > 1:
+            self.features, self.begins = [np.concatenate(self.features)], [np.concatenate(self.begins)]
+        sizes = np.diff(self.begins[0])[words]
+        begins = np.cumsum(sizes) - sizes
+        return self.features[0][np.arange(sizes.sum()) + np.repeat(self.begins[0][words] - begins, sizes)], begins, sizes
+
+
 class LanguageModel:
     """Feature weights and transition scores for a list of languages."""
 
@@ -77,28 +107,27 @@ class LanguageModel:
         self.weights = np.zeros((FEATURES, len(languages)), np.float32)
         self.moves = np.zeros((len(languages), len(languages)))
 
-    def fit(self, runs: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], rounds: int, rng: np.random.Generator) -> None:
-        """Gradient ascent on the log-likelihood; a run is features, begins, language and word count."""
+    def fit(self, runs: list[tuple[np.ndarray, np.ndarray]], lexicon: Lexicon, rounds: int, rng: np.random.Generator) -> None:
+        """Gradient ascent on the log-likelihood; a run is the numbers of its words and their languages."""
         total, rate = np.full_like(self.weights, 1e-2), 0.3
         moved = np.full_like(self.moves, 1e-2)
         for _ in range(rounds):
             order = rng.permutation(len(runs))
             for part in np.array_split(order, max(1, len(runs) // 256)):
                 own = [runs[i] for i in part]
-                features = np.concatenate([r[0] for r in own])
-                sizes = np.array([len(r[1]) for r in own])
-                per_word = np.concatenate([np.diff(np.append(r[1], len(r[0]))) for r in own])
-                begins = np.cumsum(per_word) - per_word
+                sizes = np.array([len(r[0]) for r in own])
+                features, begins, per_word = lexicon.features_of(np.concatenate([r[0] for r in own]))
                 filled = np.arange(RUN) < sizes[:, None]
                 scores = np.zeros((len(own), RUN, len(self.languages)))
                 scores[filled] = np.add.reduceat(self.weights[features], begins, axis=0)
                 truth = np.zeros_like(scores)
-                truth[filled, np.concatenate([r[2] for r in own])] = 1.0
+                truth[filled, np.concatenate([r[1] for r in own])] = 1.0
                 guess, expected = marginals(scores, filled, self.moves)
                 error = np.repeat((truth - guess)[filled], per_word, axis=0)
-                slope = np.column_stack([np.bincount(features, e, FEATURES) for e in error.T]) / len(own)
-                total += slope ** 2
-                self.weights += (rate * slope / np.sqrt(total) - 1e-5 * self.weights).astype(np.float32)
+                for weights, squares, e in zip(self.weights.T, total.T, error.T):  # one language at a time, to save memory
+                    slope = np.bincount(features, e, FEATURES) / len(own)
+                    squares += slope ** 2
+                    weights += (rate * slope / np.sqrt(squares) - 1e-5 * weights).astype(np.float32)
                 seen = np.einsum("nti,ntj->ij", truth[:, :-1], truth[:, 1:])
                 slope = (seen - expected) / len(own)
                 moved += slope ** 2
@@ -124,33 +153,32 @@ class LanguageModel:
         return np.column_stack([np.bincount(owners, p, len(texts)) for p in found.T])
 
 
-def training_runs(samples: list[tuple[bytes, int]], per_language: int, rng: np.random.Generator) -> list:
+def training_runs(samples: list[tuple[bytes, int]], per_language: int, rng: np.random.Generator) -> tuple[list, Lexicon]:
     """Runs of labelled words; every third one switches to another sample's language midway."""
     by_language: dict[int, list] = {}
+    lexicon = Lexicon()
     for text, language in samples:
-        data, _, starts, ends = word_spans([text], NOT_LETTERS)
-        for at in range(0, len(starts), RUN):
-            features, begins = word_features(data, starts[at:at + RUN], ends[at:at + RUN])
-            by_language.setdefault(language, []).append(
-                (features.astype(np.int32), begins.astype(np.int32), np.full(len(begins), language, np.int8)))
+        words = lexicon.numbers_of(text)
+        by_language.setdefault(language, []).extend(words[at:at + RUN] for at in range(0, len(words), RUN))
     runs = []
-    for own in by_language.values():
-        runs += [own[i] for i in rng.permutation(len(own))[:per_language]]
+    for language, own in by_language.items():
+        runs += [(own[i], np.full(len(own[i]), language, np.int32)) for i in rng.permutation(len(own))[:per_language]]
     for i in range(0, len(runs), 3):
-        (f, b, y), (g, c, z) = runs[i], runs[rng.integers(len(runs))]
+        (b, y), (c, z) = runs[i], runs[rng.integers(len(runs))]
         cut = int(rng.integers(1, RUN))
         if cut < min(len(b), len(c)):
-            runs[i] = (np.concatenate([f[:b[cut]], g[c[cut]:]]), np.concatenate([b[:cut], c[cut:] - c[cut] + b[cut]]),
-                       np.concatenate([y[:cut], z[cut:]]))
-    return runs
+            runs[i] = np.concatenate([b[:cut], c[cut:]]), np.concatenate([y[:cut], z[cut:]])
+    return runs, lexicon
 
 
-def fit_languages(docs: DataFrame, per_language: int = 100, runs_per_language: int = 700, rounds: int = 6,
+def fit_languages(docs: DataFrame, per_language: int = 250, runs_per_language: int = 1_200, rounds: int = 6,
                   seed: int = 42) -> LanguageModel:
     """Learn from labelled documents: at most ``per_language`` of each ``lang``, chosen by a hash of their id.
 
-    The sample is bounded, so it is fitted where this function is called. Rows
-    without a text, id or language are not used.
+    Of their words, at most ``runs_per_language`` runs of 64 are learned from for each
+    language, chosen at random from ``seed``. Both bounds hold for each language,
+    whatever their number, so the sample is fitted where this function is called.
+    Rows without a text, id or language are not used.
     """
     labelled = docs.where("text is not null and lang is not null and doc_id is not null")
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -160,9 +188,11 @@ def fit_languages(docs: DataFrame, per_language: int = 100, runs_per_language: i
     rows.sort(key=lambda r: (r[2], r[0]))
     model = LanguageModel(sorted({r[0] for r in rows}))
     rng = np.random.default_rng(seed)
-    runs = training_runs([(bytes(t), model.languages.index(lang)) for lang, t, _ in rows], runs_per_language, rng)
+    number = {lang: i for i, lang in enumerate(model.languages)}
+    runs, lexicon = training_runs([(bytes(t), number[lang]) for lang, t, _ in rows], runs_per_language, rng)
+    del rows
     if runs:
-        model.fit(runs, rounds, rng)
+        model.fit(runs, lexicon, rounds, rng)
     return model
 
 
