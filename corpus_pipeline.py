@@ -32,9 +32,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    groups = simhash_groups(docs, shingle_words=3, max_bits=3)
-    return without(docs, groups.where("doc_id <> component_id"))
+    """Keeps one document of each group of near-duplicates: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a stored key of their own, as ids may be missing or repeated.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    groups = simhash_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words=3, max_bits=3)
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    kept = (rows.select("row", order.alias("place")).join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+            .groupBy("component_id").agg(F.min("place")["row"].alias("row")))
+    return rows.join(stored(kept.select("row"), "kept"), "row", "left_semi").select("doc.*")
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
