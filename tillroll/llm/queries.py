@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.byte_pairs import decode_ids, encode_texts
+from tillroll.llm.collocations import find_collocations
 from tillroll.llm.decontamination import benchmark_matches
 from tillroll.llm.language_labels import label_languages
 from tillroll.llm.license_scan import find_licenses
@@ -102,3 +104,17 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("copied"), 1).otherwise(F.size(F.coalesce("spans", F.array()))).cast("long").alias("n_spans"),
         F.when(F.col("copied"), F.sha2(F.lit(b""), 256)).otherwise(
             F.coalesce(F.sha2("kept", 256), "digest")).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that keep together most, among those that occur 100 times."""
+    return find_collocations(table(spark, root, "documents"), least=100, longest=5, top=2000)
+
+
+def byte_pair_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the number and a digest of its byte-level token ids, and a digest of what they decode to."""
+    ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    found = decode_ids(encode_texts(table(spark, root, "documents"), ranks), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
