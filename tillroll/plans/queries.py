@@ -18,21 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import SegmentConfig, SummaryConfig
-from tillroll.operators import (audits, department_mix, features, reports, segments,
-                                store_reports, summary)
+from tillroll.operators import (audits, baskets, cohorts, department_mix, features, reports,
+                                segment_history, segments, store_bridge, store_reports, summary)
 from tillroll.operators.net_sales import net_sales_filter_audit as filter_audit
 from tillroll.operators.net_sales import net_sales_lines as lines_of
 from tillroll.operators.net_sales import orphan_lines
 from tillroll.plans.incremental import (ActivityState, build_summary, delta_lines,
                                         refresh_summary, split_load)
+from tillroll.plans.return_forecast import customer_return_forecast as forecast
 from tillroll.plans.segment_job import (Segmentation, elbow_curve as sweep, fit_segments,
                                         mllib_segments, run_segmentation, score_snapshot,
                                         segment_csv_export)
 from tillroll.plans.snapshots import month_starts, summary_snapshots
 from tillroll.plans.summary_job import SummaryRun, build_activity, run_summary
 from tillroll.sources import csv_files
-from tillroll.sources.storage import TableStore
-from tillroll.sources.tables import SalesTables, read_sales_tables
+from tillroll.sources.storage import TableStore, fingerprint
+from tillroll.sources.tables import SalesTables, read_named_tables, read_sales_tables, register_tables
 from tillroll.streaming.sales_stream import run_sales_stream, streamed_activity, streamed_summary
 
 STANDARD = SummaryConfig()
@@ -176,6 +177,32 @@ def department_spend_mix(spark: SparkSession, root: str) -> DataFrame:
     return department_mix.department_spend_mix(lines_of(tables, STANDARD), tables)
 
 
+def store_sales_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's sales change between two first quarters, by lost, new and returning customers.
+
+    Reads the tables by catalog names; ``python -m tillroll.jobs store-sales-bridge`` takes other names and periods.
+    """
+    names = register_tables(spark, root, f"tillroll_{fingerprint(root.rstrip('/'))}")
+    return store_bridge.store_sales_bridge(read_named_tables(spark, names))
+
+
+# --- customers over time and items together -------------------------------------------------
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Item pairs on at least ten common receipts, with how much more often than chance."""
+    return baskets.items_bought_together(_lines(spark, root), summary_store(spark, root, STANDARD))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by month of first purchase: how many still buy in each later month, and what they spend."""
+    return cohorts.customer_cohort_retention(_lines(spark, root), STANDARD)
+
+
+def customer_return_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each identified customer's probability of buying in the 30 days from 1 April 2025."""
+    return forecast(_lines(spark, root), summary_store(spark, root, STANDARD), as_of=date(2025, 4, 1))
+
+
 # --- audits of the raw tables -----------------------------------------------------------
 
 def net_sales_filter_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -345,7 +372,29 @@ def customer_summary_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The summary recomputed at each month start from 2024-07-01 to 2025-04-01."""
     store = TableStore.for_run(spark, "summary_snapshots", root.rstrip("/"), STANDARD)
     return summary_snapshots(_tables(spark, root), STANDARD, store,
-                             month_starts(date(2024, 7, 1), date(2025, 4, 1)))
+                             SNAPSHOT_MONTHS)
+
+
+SNAPSHOT_MONTHS = month_starts(date(2024, 7, 1), date(2025, 4, 1))
+
+
+def _labelled_history(spark: SparkSession, root: str):
+    """All monthly snapshots labelled with the segments of the current summary, and their model."""
+    seg = _segmentation(spark, root)
+    store = summary_store(spark, root, STANDARD)
+    rows = segment_history.label_snapshots(customer_summary_snapshots(spark, root), seg.scaling, seg.fit, SEGMENTS)
+    return store.replace(rows, "labelled_snapshots"), seg.fit
+
+
+def segment_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each segment's average customer changes from month to month, feature by feature."""
+    labelled, fit = _labelled_history(spark, root)
+    return segment_history.segment_feature_drift(labelled, SNAPSHOT_MONTHS, fit, SEGMENTS)
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers move from one segment to another each month."""
+    return segment_history.segment_migration(_labelled_history(spark, root)[0])
 
 
 # The earlier snapshot a segmentation model is fitted on before scoring the current summary.

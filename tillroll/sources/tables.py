@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import TABLE_SCHEMAS
 
 
+# The input tables in the order of SalesTables' fields.
+TABLE_ORDER = ("sales_header", "sales_detail", "fiscal_calendar", "stores", "item_detail", "subdepartment", "department")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet`` with its declared schema.
 
@@ -48,3 +54,28 @@ def read_sales_tables(spark: SparkSession, root: str) -> SalesTables:
         subdepartments=read_table(spark, root, "subdepartment"),
         departments=read_table(spark, root, "department"),
     )
+
+
+def read_named_tables(spark: SparkSession, names: Mapping[str, str]) -> SalesTables:
+    """Load all seven tables from the session's catalog.
+
+    ``names`` gives the catalog name of each input table (``sales_header``, ``stores``, ...).
+    A table partitioned by ``date_id`` is read only for the dates that a job needs.
+    """
+    def load(name: str) -> DataFrame:
+        return spark.table(names[name]).select([F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name]])
+
+    return SalesTables(*map(load, TABLE_ORDER))
+
+
+def register_tables(spark: SparkSession, root: str, database: str) -> dict[str, str]:
+    """Give the Parquet tables of a folder catalog names in ``database``; returns the name of each.
+
+    The data stay where they are. Names that exist already are left as they are.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = {name: f"{database}.{name}" for name in TABLE_ORDER}
+    for name, full_name in names.items():
+        if not spark.catalog.tableExists(full_name):
+            spark.catalog.createTable(full_name, path=f"{root.rstrip('/')}/{name}.parquet", source="parquet", schema=TABLE_SCHEMAS[name])
+    return names
