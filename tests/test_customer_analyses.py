@@ -89,7 +89,7 @@ def test_segment_history_ends_at_the_fitted_centres(spark, data_dir, scratch):
     tables, store = read_sales_tables(spark, f"{data_dir}/sf0.01"), TableStore(spark, scratch)
     months = [date(2025, 2, 1), date(2025, 3, 1), date(2025, 4, 1)]
     model = run_segmentation(run_summary(tables, CFG, store).summary, SEGMENTS, store)
-    labelled = store.replace(segment_history.label_snapshots(
+    labelled = store.write(segment_history.label_snapshots(
         summary_snapshots(tables, CFG, store, months), model.scaling, model.fit, SEGMENTS), "labelled")
     drift = {(r["as_of_date"], r["cluster"], r["feature"]): r for r in
              segment_history.segment_feature_drift(labelled, months, model.fit, SEGMENTS).collect()}

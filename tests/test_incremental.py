@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -10,8 +11,7 @@ from compare import assert_same_rows, duck_connection
 from tillroll.config import SummaryConfig
 from tillroll.operators import summary_sql
 from tillroll.operators.net_sales import net_sales_lines
-from tillroll.plans.incremental import (ActivityState, build_summary, delta_lines, refresh_summary,
-                                        split_load)
+from tillroll.plans.incremental import ActivityState, delta_lines, split_load
 from tillroll.sources.storage import TableStore
 from tillroll.sources.tables import read_sales_tables
 
@@ -23,21 +23,30 @@ def test_merge_then_repeat(spark, data_dir, scratch, cutoff):
     root = f"{data_dir}/odd"
     tables = read_sales_tables(spark, root)
     state = ActivityState(TableStore(spark, scratch), CFG)
-    build_summary(state, net_sales_lines(split_load(tables, cutoff), CFG), 1)
-    delta = delta_lines(tables, CFG, cutoff)
-    touched = state.merge(delta, 2)
-    summary = refresh_summary(state, touched, 2)
+    first, delta = net_sales_lines(split_load(tables, cutoff), CFG), delta_lines(tables, CFG, cutoff)
     con = duck_connection(root)
-    assert_same_rows(state.activity(), con, summary_sql.CUSTOMER_STORE_ACTIVITY_SQL)
+    for lines, load in ((first, 1), (delta, 2), (delta, 2), (first, 1)):  # the last two repeat loads
+        summary = state.refresh_summary(state.merge(lines, load), load)
+        if load == 2:
+            assert_same_rows(state.activity(), con, summary_sql.CUSTOMER_STORE_ACTIVITY_SQL)
+            assert_same_rows(summary, con, summary_sql.CUSTOMER_SUMMARY_SQL)
     assert_same_rows(summary, con, summary_sql.CUSTOMER_SUMMARY_SQL)
-    def versions():
-        return [sorted((tuple(r) for r in t.log.latest()), key=str)
-                for t in (state.state, state.activity_table, state.summary_table)]
-    before = versions()
-    touched = state.merge(delta, 2)
-    refresh_summary(state, touched, 2)
-    assert versions() == before
+
+
+def test_loads_at_the_same_time_end_as_one_after_the_other(spark, data_dir, scratch):
+    root, cutoff = f"{data_dir}/sf0.001", datetime(2024, 9, 1)
+    tables = read_sales_tables(spark, root)
+    loads = [(net_sales_lines(split_load(tables, cutoff), CFG), 1), (delta_lines(tables, CFG, cutoff), 2)]
+
+    def run(load):
+        state = ActivityState(TableStore(spark, scratch), CFG)
+        state.refresh_summary(state.merge(*load), load[1])
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(run, loads + loads))
+    state, con = ActivityState(TableStore(spark, scratch), CFG), duck_connection(root)
     assert_same_rows(state.activity(), con, summary_sql.CUSTOMER_STORE_ACTIVITY_SQL)
+    assert_same_rows(state.summary(), con, summary_sql.CUSTOMER_SUMMARY_SQL)
 
 
 def test_snapshot_of_last_month_equals_summary(spark, data_dir, scratch):

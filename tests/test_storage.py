@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
+from concurrent.futures import ThreadPoolExecutor
 
 from tillroll.config import SummaryConfig
-from tillroll.operators.net_sales import resolve_dimensions
-from tillroll.sources.storage import TableStore
+from tillroll.operators.net_sales import net_receipts, resolve_dimensions
+from tillroll.sources.storage import LoadedTable, TableStore
 from tillroll.sources.tables import read_sales_tables
 from tillroll.streaming.sales_stream import UNION_SCHEMA, NetLinesSink, _widen
 
 
-def test_stopped_write_keeps_previous_version(spark, scratch):
-    store = TableStore(spark, scratch)
-    first = spark.range(5).withColumn("v", F.col("id") * 2)
-    store.replace(first, "t", tag=1)
-    # A writer that stops midway leaves files in the idle slot but never flips the manifest.
-    spark.range(3).withColumn("v", F.lit(-1)).write.parquet(f"{scratch}/t/slot_b/part-stopped")
-    assert sorted(r["v"] for r in store.read("t").collect()) == [0, 2, 4, 6, 8]
-    assert store.tag("t") == 1
-    store.replace(first, "t", tag=2)
-    assert sorted(r["v"] for r in store.read("t").collect()) == [0, 2, 4, 6, 8]
-    assert (store.version("t"), store.tag("t")) == (1, 2)
+def test_stopped_write_leaves_a_load_readable_and_free_to_retry(spark, scratch):
+    table = LoadedTable(TableStore(spark, scratch), "t", spark.range(0).schema)
+    assert table.read().count() == 0
+    table.add(spark.range(5), 1)
+    # A writer that stops midway leaves files that it has not committed.
+    spark.range(3).write.parquet(f"{scratch}/t/load=2/write=stopped/_temporary/0")
+    assert sorted(map(tuple, table.read().collect())) == [(i, 1) for i in range(5)]
+    table.add(spark.range(3), 2)
+    assert sorted(map(tuple, table.read().where("load = 2").collect())) == [(i, 2) for i in range(3)]
+
+
+def test_writes_at_the_same_time_lose_nothing(spark, scratch):
+    table = LoadedTable(TableStore(spark, scratch), "t", spark.range(0).schema)
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda load: table.add(spark.range(100), load), [1, 2, 3, 1, 2, 3]))
+    assert table.read().distinct().count() == 300 and table.read().count() == 600
 
 
 def test_replayed_batch_is_idempotent(spark, data_dir, scratch):
@@ -36,29 +40,22 @@ def test_replayed_batch_is_idempotent(spark, data_dir, scratch):
     assert once == again == sink.lines().count() > 0
 
 
-def test_a_write_stopped_before_its_log_entry_can_be_retried(spark, scratch, monkeypatch):
-    from pyspark.sql import types as T
-    from tillroll.sources import storage
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.LongType())])
-    table = storage.BucketedTable(TableStore(spark, scratch), "t", ("id",), 4, schema)
-    rows = spark.range(20).withColumn("v", F.lit(1).cast("long"))
-    table.replace_buckets(rows, list(range(4)), tag=1)
-
-    def stop(self, entries):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch:
-        patch.setattr(storage._VersionLog, "add", stop)
-        with pytest.raises(KeyboardInterrupt):
-            table.replace_buckets(rows.withColumn("v", F.lit(2).cast("long")), [0, 1], tag=2)
-    assert (table.read().count(), table.tag()) == (20, 1)
-    table.replace_buckets(rows.limit(0), [0, 1], tag=2)
-    assert table.tag() == 2 and table.read().count() == table.read([2, 3]).count() < 20
+def test_history_is_read_for_the_dates_that_arrive(spark, data_dir, scratch, capsys):
+    tables = read_sales_tables(spark, f"{data_dir}/sf0.001")
+    sink = NetLinesSink(spark, TableStore(spark, scratch), resolve_dimensions(tables, SummaryConfig()), SummaryConfig())
+    sink.apply(_widen(tables.header, "header"), 0)
+    day = tables.detail.where("date_id = 20240614")
+    columns = net_receipts(tables.header, sink.dims).schema
+    kept = sink.earlier("receipts_seen", 1, day, columns)
+    capsys.readouterr()
+    kept.explain("formatted")
+    assert "PartitionFilters: [" in (plan := capsys.readouterr().out) and "20240614" in plan.split("PartitionFilters: [")[1].splitlines()[0]
+    assert kept.count() > 0 and sink.earlier("receipts_seen", 1, day.limit(0), columns) is None
 
 
 def test_results_stay_readable_after_later_writes(spark, scratch):
     store = TableStore(spark, scratch)
-    first = store.replace(spark.range(3), "t")
+    first = store.write(spark.range(3), "t")
     for n in range(3):
-        store.replace(spark.range(n), "t")
+        store.write(spark.range(n), "t")
     assert first.count() == 3

@@ -32,7 +32,7 @@ def items_bought_together(lines: DataFrame, store: TableStore, least_receipts: i
     were bought independently. ``store`` keeps the distinct receipt items, which
     are read for the counts and again for the pairs.
     """
-    bought = store.replace(lines.where(F.col("item_id").isNotNull()).select(*RECEIPT, "item_id").distinct(), "receipt_items")
+    bought = store.write(lines.where(F.col("item_id").isNotNull()).select(*RECEIPT, "item_id").distinct(), "receipt_items")
     counts = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("receipts")).where(F.col("receipts") >= least_receipts)
     size = F.count(F.lit(1)).over(Window.partitionBy(*RECEIPT))
     chunks = (bought.join(counts.select("item_id"), "item_id")

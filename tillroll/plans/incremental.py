@@ -1,46 +1,43 @@
 """Incremental maintenance of the activity table and the customer summary.
 
-Distinct visit and item counts are not additive across loads, so the job
-keeps the first-level activity aggregate as its state: one row per (group,
-receipt) and one per (group, item).  A load is applied in three steps:
+Distinct visit and item counts are not additive across loads, so the job keeps
+compact rows that are: spend per receipt and day, and the first purchase of each
+item. Neither depends on the run's clock. A load is applied in three steps:
 
 1. delta lines: every (line, receipt) pair with at least one side in the new
    load, that is new lines against all receipts plus earlier lines against
    new receipts, so a late line of an early receipt and a late receipt of
    early lines both count, and nothing counted before is counted again;
-2. merge: the delta's keyed rows are combined with the state rows of the
-   groups they touch (a receipt seen before merges into its earlier row);
-3. upsert: activity rows of the touched groups, and summary rows of the
-   touched customers (or anonymous stores), are recomputed and replace the
-   stored ones; untouched rows are carried over as stored.
-
-Every stored table carries the id of the load it includes, and each step is
-skipped when its table already includes the load, so repeating a load
-changes nothing and a load stopped midway resumes where it stopped.
+2. their compact rows are added to those of earlier loads;
+3. activity rows of the touched groups, and summary rows of the touched customers
+   (or anonymous stores), are computed anew and added. Readers take the
+   newest row per key; untouched rows stay as stored.
+
+Files are only ever added, and each load counts once however often it was
+written. So a load may be repeated, stopped midway or run beside another.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.config import SummaryConfig
-from tillroll.functions.dates import Periods
-from tillroll.operators.activity import (GROUP, activity_from_keyed, merge_keyed_rows,
-                                         receipt_and_item_rows)
+from tillroll.operators.activity import GROUP, activity_from_keyed
 from tillroll.functions.text import is_blank
 from tillroll.operators.net_sales import Dimensions, net_sales_lines, resolve_dimensions
 from tillroll.operators.summary import ROW_KEY, customer_summary_rows, with_row_key
+from tillroll.plans.snapshots import first_purchases, keyed_rows_at, receipt_days
 from tillroll.sources.schemas import CUSTOMER_SUMMARY, NET_SALES_LINES
-from tillroll.sources.storage import BucketedTable, TableStore
+from tillroll.sources.storage import LoadedTable, TableStore
 from tillroll.sources.tables import SalesTables
 
-STATE = "activity_state"
 ACTIVITY = "customer_store_activity"
 SUMMARY = "customer_summary"
 
@@ -72,106 +69,83 @@ def delta_lines(tables: SalesTables, cfg: SummaryConfig, start: datetime,
             .unionByName(net_sales_lines(tables.with_facts(new_headers, old_details), cfg, dims)))
 
 
-# Hash buckets of the kept tables: an update rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
-
-
-@dataclass
 class ActivityState:
-    """The kept keyed rows, activity table and summary of an incremental job.
-
-    Keyed rows are bucketed by (customer_id, store_name), so the receipts of
-    anonymous sales spread over their stores; activity and summary rows are
-    bucketed by customer_id, so a customer's rows share one bucket and a
-    refresh reads only the buckets of the customers a load touched.
-    """
-
-    store: TableStore
-    cfg: SummaryConfig
-    buckets: int = DEFAULT_BUCKETS
-
-    def __post_init__(self) -> None:
-        spark = self.store.spark
-        periods = self.periods
-        empty = spark.createDataFrame([], NET_SALES_LINES)
-        self.state = BucketedTable(self.store, STATE, ("customer_id", "store_name"), self.buckets,
-                                   receipt_and_item_rows(empty, periods).schema)
-        self.activity_table = BucketedTable(self.store, ACTIVITY, ("customer_id",), self.buckets,
-                                            activity_from_keyed(receipt_and_item_rows(empty, periods)).schema)
-        self.summary_table = BucketedTable(self.store, SUMMARY, ("customer_id",), self.buckets,
-                                           CUSTOMER_SUMMARY)
-
-    @property
-    def periods(self) -> Periods:
-        return Periods.from_as_of(self.cfg.resolved().as_of)
-
-    @staticmethod
-    def _has(table: BucketedTable, load: int) -> bool:
-        tag = table.tag()
-        return tag is not None and tag >= load
-
-    def rebuild(self, lines: DataFrame, load: int) -> DataFrame:
-        """Replace the kept rows and the activity with those of ``lines``."""
-        everything = list(range(self.buckets))
-        self.state.replace_buckets(receipt_and_item_rows(lines, self.periods), everything, load)
-        self.activity_table.replace_buckets(activity_from_keyed(self.state.read()), everything, load)
-        return self.activity()
-
-    def merge(self, delta: DataFrame, load: int) -> DataFrame:
-        """Apply a load's delta lines; returns the touched activity groups."""
-        keyed = receipt_and_item_rows(delta, self.periods)
-        touched = keyed.select(*GROUP).distinct()
-        state_buckets = self.state.touched_buckets(touched)
-        if not self._has(self.state, load):
-            current = self.state.read(state_buckets)
-            merged = merge_keyed_rows(
-                _matching(current, touched, GROUP, "left_semi").unionByName(keyed))
-            self.state.replace_buckets(
-                _matching(current, touched, GROUP, "left_anti").unionByName(merged),
-                state_buckets, load)
-        if not self._has(self.activity_table, load):
-            kept = self.state.read(state_buckets)
-            fresh = activity_from_keyed(_matching(kept, touched, GROUP, "left_semi"))
-            buckets = self.activity_table.touched_buckets(touched)
-            stored = self.activity_table.read(buckets)
-            self.activity_table.replace_buckets(
-                _matching(stored, touched, GROUP, "left_anti").unionByName(fresh), buckets, load)
+    """What an incremental job keeps, and the activity and summary rows that follow from it."""
+
+    def __init__(self, store: TableStore, cfg: SummaryConfig):
+        self.store, self.cfg = store, cfg
+        spark = store.spark
+        no_lines = spark.createDataFrame([], NET_SALES_LINES)
+        days, firsts = receipt_days(no_lines), first_purchases(no_lines)
+        activity = activity_from_keyed(keyed_rows_at(days, firsts, cfg))
+        seen = T.StructField("seen", T.LongType())
+        self.days = LoadedTable(store, "receipt_days", days.schema)
+        self.firsts = LoadedTable(store, "first_purchases", firsts.schema)
+        self.activity_rows = LoadedTable(store, ACTIVITY, T.StructType([*activity.schema.fields, seen]))
+        self.summary_rows = LoadedTable(store, SUMMARY, T.StructType(
+            [*CUSTOMER_SUMMARY.fields, T.StructField("anonymous_store", T.StringType()), seen]))
+
+    def merge(self, lines: DataFrame, load: int) -> DataFrame:
+        """Add a load's net sales lines and the activity rows that they change; returns the changed groups."""
+        lines = lines.persist()
+        try:
+            self.firsts.add(first_purchases(lines), load)
+            self.days.add(receipt_days(lines), load)
+        finally:
+            lines.unpersist()
+        touched = self.days.read().where(F.col("load") == load).select(*GROUP).distinct()
+        self.activity_rows.add(self._activity(lambda rows: _matching(rows, touched, GROUP, "left_semi")), load)
         return touched
 
+    def refresh_summary(self, touched: DataFrame, load: int) -> DataFrame:
+        """Add new summary rows for the customers (or anonymous stores) of ``touched`` groups; returns the summary."""
+        keys = with_row_key(touched).select(*ROW_KEY).distinct()
+        activity = self.store.write(self._activity(
+            lambda rows: _matching(with_row_key(rows), keys, ROW_KEY, "left_semi").drop("anonymous_store")), "touched_activity")
+        seen = with_row_key(activity).groupBy(*ROW_KEY).agg(F.sum("seen").alias("seen"))
+        fresh = _summary_keys(customer_summary_rows(activity.drop("seen"), self.cfg))
+        self.summary_rows.add(_joined(fresh, seen, ROW_KEY), load)
+        return self.summary()
+
+    def _activity(self, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Activity rows of the chosen groups from all loads, with the number of receipt rows ``seen`` for each."""
+        days = chosen(self.days.read()).dropDuplicates([*GROUP, "trx_key", "sale_date", "load"])
+        firsts = chosen(self.firsts.read()).groupBy(*GROUP, "item_id").agg(F.min("first_date").alias("first_date"))
+        seen = days.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("seen"))
+        return _joined(activity_from_keyed(keyed_rows_at(days, firsts, self.cfg)), seen, GROUP)
+
     def activity(self) -> DataFrame:
-        return self.activity_table.read()
+        """The activity table with all loads merged."""
+        if self.cfg.as_of is None:  # stored rows have the periods of an earlier clock
+            return self._activity(lambda rows: rows).drop("seen")
+        return _newest(self.activity_rows, GROUP).drop("seen")
 
     def summary(self) -> DataFrame:
-        return self.summary_table.read()
+        """The summary with all refreshes merged."""
+        if self.cfg.as_of is None:
+            return customer_summary_rows(self.activity(), self.cfg)
+        return _newest(self.summary_rows, ROW_KEY).select(*CUSTOMER_SUMMARY.fieldNames())
+
+
+def _newest(table: LoadedTable, key: tuple[str, ...]) -> DataFrame:
+    """One row per key: the one that was computed from the most kept rows.
+
+    A writer first adds its load and then reads what is there. Of writers at the
+    same time, the last to add sees the loads of all, so its row is complete.
+    """
+    row = F.max_by(F.struct(*table.columns), "seen").alias("row")
+    return table.read().groupBy(*[F.col(c).alias(f"key_{c}") for c in key]).agg(row).select("row.*")
+
+
+def _joined(rows: DataFrame, more: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Adds the other columns of ``more`` by ``key``, where NULL matches NULL."""
+    more = more.select([F.col(c).alias(f"key_{c}") if c in key else F.col(c) for c in more.columns])
+    match = reduce(and_, [F.col(c).eqNullSafe(F.col(f"key_{c}")) for c in key])
+    return rows.join(more, match).drop(*[f"key_{c}" for c in key])
 
 
 def _summary_keys(summary: DataFrame) -> DataFrame:
-    return summary.withColumn("anonymous_store",
-                              F.when(is_blank("customer_id"), F.col("main_store")))
-
-
-def refresh_summary(state: ActivityState, touched: DataFrame, load: int) -> DataFrame:
-    """Recompute the summary rows of customers (and anonymous stores) a load touched."""
-    table = state.summary_table
-    if state._has(table, load):
-        return state.summary()
-    keys = with_row_key(touched).select(*ROW_KEY).distinct()
-    buckets = table.touched_buckets(keys)
-    activity = with_row_key(state.activity_table.read(buckets))
-    affected = _matching(activity, keys, ROW_KEY, "left_semi").drop("anonymous_store")
-    fresh = customer_summary_rows(affected, state.cfg)
-    stored = _summary_keys(table.read(buckets))
-    kept = _matching(stored, keys, ROW_KEY, "left_anti").drop("anonymous_store")
-    table.replace_buckets(kept.unionByName(fresh), buckets, load)
-    return state.summary()
-
-
-def build_summary(state: ActivityState, lines: DataFrame, load: int) -> DataFrame:
-    """First run: activity and summary from scratch."""
-    activity = state.rebuild(lines, load)
-    state.summary_table.replace_buckets(customer_summary_rows(activity, state.cfg),
-                                        list(range(state.buckets)), load)
-    return state.summary()
+    return summary.withColumn("anonymous_store", F.when(is_blank("customer_id"), F.col("main_store")))
 
 
 def split_load(tables: SalesTables, cutoff: datetime) -> SalesTables:

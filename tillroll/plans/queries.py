@@ -23,8 +23,7 @@ from tillroll.operators import (audits, baskets, cohorts, department_mix, featur
 from tillroll.operators.net_sales import net_sales_filter_audit as filter_audit
 from tillroll.operators.net_sales import net_sales_lines as lines_of
 from tillroll.operators.net_sales import orphan_lines
-from tillroll.plans.incremental import (ActivityState, build_summary, delta_lines,
-                                        refresh_summary, split_load)
+from tillroll.plans.incremental import ActivityState, delta_lines, split_load
 from tillroll.plans.return_forecast import customer_return_forecast as forecast
 from tillroll.plans.segment_job import (Segmentation, elbow_curve as sweep, fit_segments,
                                         mllib_segments, run_segmentation, score_snapshot,
@@ -212,7 +211,7 @@ def net_sales_filter_audit(spark: SparkSession, root: str) -> DataFrame:
 def orphan_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Lines with a broken reference, stored in their own table."""
     store = summary_store(spark, root, STANDARD)
-    return store.replace(orphan_lines(_tables(spark, root)), "orphan_lines")
+    return store.write(orphan_lines(_tables(spark, root)), "orphan_lines")
 
 
 def sales_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -322,10 +321,9 @@ def segment_type_mix(spark: SparkSession, root: str) -> DataFrame:
 # --- CSV exchange -----------------------------------------------------------------------------
 
 def summary_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """Export the summary as a CSV folder (replacing the previous export) and read it back."""
-    store = summary_store(spark, root, STANDARD)
-    path = store.folder("summary_csv")
-    csv_files.write_summary_csv(_run(spark, root).summary, path, replace=True)
+    """Export the summary as a new CSV folder and read it back."""
+    path = summary_store(spark, root, STANDARD).new_folder("summary_csv")
+    csv_files.write_summary_csv(_run(spark, root).summary, path)
     return csv_files.read_summary_csv(spark, path)
 
 
@@ -354,7 +352,7 @@ def activity_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """Activity built from the first load, then merged with the later one by key."""
     tables = _tables(spark, root)
     state = _incremental_state(spark, root, "activity_merge")
-    state.rebuild(lines_of(split_load(tables, LOAD_CUTOFF), STANDARD), FIRST_LOAD)
+    state.merge(lines_of(split_load(tables, LOAD_CUTOFF), STANDARD), FIRST_LOAD)
     state.merge(delta_lines(tables, STANDARD, LOAD_CUTOFF), SECOND_LOAD)
     return state.activity()
 
@@ -363,9 +361,10 @@ def summary_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Summary built from the first load, then refreshed for the rows the later load touched."""
     tables = _tables(spark, root)
     state = _incremental_state(spark, root, "summary_refresh")
-    build_summary(state, lines_of(split_load(tables, LOAD_CUTOFF), STANDARD), FIRST_LOAD)
-    touched = state.merge(delta_lines(tables, STANDARD, LOAD_CUTOFF), SECOND_LOAD)
-    return refresh_summary(state, touched, SECOND_LOAD)
+    for lines, load in ((lines_of(split_load(tables, LOAD_CUTOFF), STANDARD), FIRST_LOAD),
+                        (delta_lines(tables, STANDARD, LOAD_CUTOFF), SECOND_LOAD)):
+        summary_now = state.refresh_summary(state.merge(lines, load), load)
+    return summary_now
 
 
 def customer_summary_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -383,7 +382,7 @@ def _labelled_history(spark: SparkSession, root: str):
     seg = _segmentation(spark, root)
     store = summary_store(spark, root, STANDARD)
     rows = segment_history.label_snapshots(customer_summary_snapshots(spark, root), seg.scaling, seg.fit, SEGMENTS)
-    return store.replace(rows, "labelled_snapshots"), seg.fit
+    return store.write(rows, "labelled_snapshots"), seg.fit
 
 
 def segment_feature_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -58,7 +58,7 @@ def customer_return_forecast(lines: DataFrame, store: TableStore, as_of: date, m
     Learns from the ``months`` month starts before ``as_of`` whose outcome ends before it. Without
     any such example, every customer gets one half.
     """
-    examples = store.replace(purchase_examples(lines, as_of, months), "purchase_examples")
+    examples = store.write(purchase_examples(lines, as_of, months), "purchase_examples")
     asked = examples.where(F.col("as_of") == F.lit(as_of))
     past = examples.where(F.col("as_of") <= F.lit(as_of - timedelta(days=HORIZON_DAYS)))
     if past.isEmpty():

@@ -59,7 +59,7 @@ def run_segmentation(summary: DataFrame, cfg: SegmentConfig, store: TableStore,
                      name: str = "customer_segments") -> Segmentation:
     """Fit on ``summary`` and store every complete row with its cluster."""
     scaling, fit = fit_segments(summary, cfg)
-    segments = store.replace(label_rows(summary, scaling, fit, cfg), name)
+    segments = store.write(label_rows(summary, scaling, fit, cfg), name)
     return Segmentation(scaling, fit, segments)
 
 

@@ -96,8 +96,8 @@ def summary_snapshots(tables: SalesTables, base: SummaryConfig, store: TableStor
                       months: list[date]) -> DataFrame:
     """Compute and store one summary per month start; return all of them."""
     lines = net_sales_lines(tables, snapshot_config(base, max(months)))
-    days = store.replace(receipt_days(lines), "receipt_days")
-    firsts = store.replace(first_purchases(lines), "first_purchases")
+    days = store.write(receipt_days(lines), "receipt_days")
+    firsts = store.write(first_purchases(lines), "first_purchases")
     parts = []
     for month in months:
         cfg = snapshot_config(base, month)

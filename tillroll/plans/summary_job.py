@@ -36,7 +36,7 @@ def build_activity(tables: SalesTables, cfg: SummaryConfig, store: TableStore,
                    name: str = "customer_store_activity") -> tuple[DataFrame, DataFrame]:
     """Net sales lines and the stored activity table built from them."""
     lines = net_sales_lines(tables, cfg, resolve_dimensions(tables, cfg))
-    activity = store.replace(customer_store_activity(lines, cfg), name)
+    activity = store.write(customer_store_activity(lines, cfg), name)
     return lines, activity
 
 
@@ -51,12 +51,12 @@ def run_summary(tables: SalesTables, cfg: SummaryConfig, store: TableStore,
     cfg = cfg.resolved()
     if cfg.diversity != "distinct":
         lines, activity = build_activity(tables, cfg, store)
-        summary = store.replace(customer_summary_rows(activity, cfg), summary_name)
+        summary = store.write(customer_summary_rows(activity, cfg), summary_name)
         return SummaryRun(cfg, lines, activity, summary)
     lines = net_sales_lines(tables, cfg, resolve_dimensions(tables, cfg))
-    keyed = store.replace(receipt_and_item_rows(lines, Periods.from_as_of(cfg.as_of)),
+    keyed = store.write(receipt_and_item_rows(lines, Periods.from_as_of(cfg.as_of)),
                           "activity_state")
-    activity = store.replace(activity_from_keyed(keyed), "customer_store_activity")
+    activity = store.write(activity_from_keyed(keyed), "customer_store_activity")
     rows = customer_summary_rows(activity, cfg, item_counts=item_counts_from_keyed(keyed))
-    summary = store.replace(rows, summary_name)
+    summary = store.write(rows, summary_name)
     return SummaryRun(cfg, lines, activity, summary)

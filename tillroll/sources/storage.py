@@ -1,10 +1,9 @@
 """Tables that jobs keep between steps and between runs.
 
-Every write goes to a folder of its own, named at random, and becomes visible by
-one more row set in the table's log. Nothing is ever overwritten. A write that
-stops midway leaves a folder that no log entry names, so the previous version
-stays and a retry is free to write again; a result stays readable after later
-runs. Folders of old versions are left to the storage's retention policy.
+Every write goes to a new folder of its own. Nothing is ever overwritten, so a
+result stays readable after later runs, runs at the same time don't disturb each
+other, and a stopped write is free to be retried. Old folders are left to the
+storage's retention policy.
 """
 
 from __future__ import annotations
@@ -13,8 +12,7 @@ import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -48,7 +46,7 @@ def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 # Version of the stored-table layout; part of every run's namespace, so tables
 # written in an older layout are never read by newer code.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def fingerprint(*parts: object) -> str:
@@ -57,32 +55,8 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-_LOG = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("tag", T.LongType()),
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("path", T.StringType()),
-])
-
-
-class _VersionLog:
-    """The versions of one table. An entry set is one new file, so it appears as a whole or not at all."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.path = spark, f"{folder}/_log"
-
-    def latest(self) -> list:
-        log = read_if_there(self.spark, self.path, _LOG)
-        rows = log.collect() if log is not None else []
-        newest = max((r["version"] for r in rows), default=None)
-        return [r for r in rows if r["version"] == newest]
-
-    def add(self, entries: list[tuple]) -> None:
-        self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("append").parquet(self.path)
-
-
 class TableStore:
-    """Named tables with atomic replacement under one root folder."""
+    """Tables that jobs write and read under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -99,90 +73,35 @@ class TableStore:
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _live(self, name: str):
-        return next(iter(_VersionLog(self.spark, self.folder(name)).latest()), None)
-
-    def exists(self, name: str) -> bool:
-        return self._live(name) is not None
-
-    def version(self, name: str) -> int:
-        live = self._live(name)
-        return -1 if live is None else live["version"]
+    def new_folder(self, name: str) -> str:
+        """A folder that no other write uses."""
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
-    def tag(self, name: str) -> int | None:
-        """The tag stored with the live version (a load or batch id), if any."""
-        live = self._live(name)
-        return None if live is None else live["tag"]
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` to a new folder and return the stored rows."""
+        path = self.new_folder(name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def read(self, name: str) -> DataFrame:
-        live = self._live(name)
-        if live is None:
-            raise FileNotFoundError(f"table {name!r} has not been written under {self.root}")
-        return self.spark.read.parquet(f"{self.folder(name)}/{live['path']}")
 
-    def replace(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = (),
-                tag: int | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return the stored table.
-
-        ``tag`` is kept with the version, so an incremental job can tell which
-        load a table already includes and skip work it has already done.
-        """
-        path = uuid.uuid4().hex
-        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-        writer.parquet(f"{self.folder(name)}/{path}")
-        _VersionLog(self.spark, self.folder(name)).add([(self.version(name) + 1, tag, None, path)])
-        return self.spark.read.parquet(f"{self.folder(name)}/{path}")
+class LoadedTable:
+    """Rows that arrive load by load, in plain Parquet files that are only ever added.
 
+    Each write has a folder of its own under its load's number, so writers never
+    meet. A load that is written twice, at once or later, shows its rows twice; readers
+    take one row per key and load.
+    """
 
-class BucketedTable:
-    """A stored table split into hash buckets of a key, replaced bucket by bucket.
+    def __init__(self, store: TableStore, name: str, schema: T.StructType):
+        self.store, self.name = store, name
+        self.columns = schema.fieldNames()
+        self.schema = T.StructType([*schema.fields, T.StructField("load", T.LongType()), T.StructField("write", T.StringType())])
 
-    The log names the folder that holds each bucket's live rows. An update
-    writes the buckets it touches to a new folder and then logs the whole list,
-    so its cost follows the touched buckets rather than the table.
-    """
+    def add(self, rows: DataFrame, load: int) -> None:
+        rows.select(*self.columns).write.parquet(f"{self.store.folder(self.name)}/load={load}/write={uuid.uuid4().hex}")
 
-    def __init__(self, store: TableStore, name: str, key: tuple[str, ...], buckets: int,
-                 schema: T.StructType):
-        self.spark = store.spark
-        self.root = store.folder(name)
-        self.log = _VersionLog(self.spark, self.root)
-        self.key = key
-        self.buckets = buckets
-        self.schema = schema
-
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key]), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return bool(self.log.latest())
-
-    def tag(self) -> int | None:
-        """The latest load or batch id included in the table."""
-        return max((r["tag"] for r in self.log.latest() if r["tag"] is not None), default=None)
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """The live rows, optionally only those of some buckets."""
-        wanted = None if buckets is None else set(buckets)
-        paths = [f"{self.root}/{r['path']}/bucket={r['bucket']}" for r in self.log.latest()
-                 if r["bucket"] is not None and (wanted is None or r["bucket"] in wanted)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def touched_buckets(self, keys: DataFrame) -> list[int]:
-        """Buckets of the given key rows; at most ``buckets`` values reach the Spark driver."""
-        return sorted(r["bucket"] for r in
-                      keys.select(self.bucket_of().alias("bucket")).distinct().collect())
-
-    def replace_buckets(self, rows: DataFrame, buckets: list[int], tag: int) -> None:
-        """Make ``rows`` the whole content of ``buckets``; other buckets stay as they are."""
-        before, path, replaced = self.log.latest(), uuid.uuid4().hex, set(buckets)
-        (rows.select(*self.schema.fieldNames()).withColumn("bucket", self.bucket_of())
-             .write.partitionBy("bucket").parquet(f"{self.root}/{path}"))
-        written = (self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())]))
-                   .parquet(f"{self.root}/{path}").select("bucket").distinct().collect())
-        version = 1 + max((r["version"] for r in before), default=-1)
-        kept = [(version, r["tag"], r["bucket"], r["path"]) for r in before
-                if r["bucket"] is not None and r["bucket"] not in replaced]
-        self.log.add(kept + [(version, tag, r["bucket"], path) for r in written] + [(version, tag, None, None)])
+    def read(self) -> DataFrame:
+        """All rows with the number of their ``load``."""
+        found = read_if_there(self.store.spark, self.store.folder(self.name), self.schema)
+        rows = self.store.spark.createDataFrame([], self.schema) if found is None else found
+        return rows.select(*self.columns, "load")

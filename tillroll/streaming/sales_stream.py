@@ -17,9 +17,9 @@ are skipped: no row is lost to lateness and none is emitted twice.  The
 stream's checkpoint records which files each batch consumed.
 
 State lives in files, not in executor memory, so it is bounded by storage
-rather than by the watermark; earlier rows are pruned to the date range of
-the batch's new rows before they are joined, and the activity and summary
-are kept in hash buckets so a batch rewrites only the buckets it touches.
+rather than by the watermark. Earlier rows are partitioned by business date and
+read only for the dates that a batch brings rows for, so a late row costs one day
+of history. A batch adds the activity and summary rows that it changes.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from tillroll.config import SummaryConfig
 from tillroll.operators.net_sales import (NET_SALES_COLUMNS, Dimensions, net_lines, net_receipts,
                                           resolve_dimensions)
-from tillroll.plans.incremental import ActivityState, build_summary, refresh_summary
+from tillroll.plans.incremental import ActivityState
 from tillroll.sources.schemas import NET_SALES_LINES, SALES_DETAIL, SALES_HEADER
 from tillroll.sources.storage import TableStore, read_if_there
 from tillroll.sources.tables import SalesTables
@@ -98,7 +98,7 @@ def _details_of(batch: DataFrame) -> DataFrame:
 
 @dataclass
 class NetLinesSink:
-    """Kept receipts, kept lines and emitted pairs, each partitioned by batch id."""
+    """Kept receipts, kept lines and emitted pairs, each partitioned by business date and batch id."""
 
     spark: SparkSession
     store: TableStore
@@ -107,43 +107,40 @@ class NetLinesSink:
 
     def _kept(self, name: str, columns: T.StructType) -> DataFrame | None:
         schema = T.StructType([*columns.fields, T.StructField("batch_id", T.IntegerType())])
-        return read_if_there(self.spark, self.store.folder(name), schema)
+        kept = read_if_there(self.spark, self.store.folder(name), schema)
+        return None if kept is None else kept.select(*schema.fieldNames())
 
-    def _earlier(self, name: str, batch_id: int, columns: T.StructType) -> DataFrame | None:
-        df = self._kept(name, columns)
-        return None if df is None else df.where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
+    def earlier(self, name: str, batch_id: int, arrived: DataFrame, columns: T.StructType) -> DataFrame | None:
+        """Kept rows of earlier batches, read only for the business dates on which rows have arrived now."""
+        kept = self._kept(name, columns)
+        dates = [r["date_id"] for r in arrived.select("date_id").distinct().collect()]  # days of the calendar at most
+        if kept is None or not dates:
+            return None
+        return kept.where(F.col("date_id").isin(dates) & (F.col("batch_id") < F.lit(batch_id))).drop("batch_id")
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id))
-           .sortWithinPartitions("date_id")
+        (df.withColumn("batch_id", F.lit(batch_id)).repartition("date_id")
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("batch_id").parquet(self.store.folder(name)))
+           .partitionBy("date_id", "batch_id").parquet(self.store.folder(name)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Emit the new pairs of one batch and keep its rows; returns the pairs."""
         new_receipts = net_receipts(_headers_of(batch), self.dims)
         new_lines = net_lines(_details_of(batch), self.dims, self.cfg)
-        old_receipts = self._earlier("receipts_seen", batch_id, new_receipts.schema)
-        old_lines = self._earlier("lines_seen", batch_id, new_lines.schema)
-
-        receipts = new_receipts
-        if old_receipts is not None:
-            span = new_lines.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).first()
-            if span["lo"] is not None:
-                receipts = receipts.unionByName(
-                    old_receipts.where(F.col("date_id").between(span["lo"], span["hi"])))
+        old_receipts = self.earlier("receipts_seen", batch_id, new_lines, new_receipts.schema)
+        old_lines = self.earlier("lines_seen", batch_id, new_receipts, new_lines.schema)
+        receipts = new_receipts if old_receipts is None else new_receipts.unionByName(old_receipts)
         pairs = new_lines.join(receipts, ["trx_key", "date_id"])
         if old_lines is not None:
-            span = new_receipts.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).first()
-            if span["lo"] is not None:
-                late = old_lines.where(F.col("date_id").between(span["lo"], span["hi"]))
-                pairs = pairs.unionByName(late.join(new_receipts, ["trx_key", "date_id"]))
+            pairs = pairs.unionByName(old_lines.join(new_receipts, ["trx_key", "date_id"]))
         pairs = pairs.select(*NET_SALES_COLUMNS)
         self._write(pairs, "net_lines", batch_id)
         self._write(new_receipts, "receipts_seen", batch_id)
         self._write(new_lines, "lines_seen", batch_id)
-        return (self._kept("net_lines", pairs.schema)
-                .where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id"))
+        emitted = self._kept("net_lines", NET_SALES_LINES)
+        if emitted is None:
+            return self.spark.createDataFrame([], NET_SALES_LINES)
+        return emitted.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
 
     def lines(self) -> DataFrame:
         kept = self._kept("net_lines", NET_SALES_LINES)
@@ -161,11 +158,6 @@ def run_sales_stream(spark: SparkSession, source: str, dimensions: SalesTables,
     cfg = cfg.resolved()
     sink = NetLinesSink(spark, store, resolve_dimensions(dimensions, cfg), cfg)
     state = ActivityState(store.child("state"), cfg)
-    empty = spark.createDataFrame([], NET_SALES_LINES)
-    if keep == "summary" and not state.summary_table.exists():
-        build_summary(state, empty, 0)
-    elif keep == "activity" and not state.activity_table.exists():
-        state.rebuild(empty, 0)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -174,7 +166,7 @@ def run_sales_stream(spark: SparkSession, source: str, dimensions: SalesTables,
             if keep in ("activity", "summary"):
                 touched = state.merge(pairs, batch_id + 1)
                 if keep == "summary":
-                    refresh_summary(state, touched, batch_id + 1)
+                    state.refresh_summary(touched, batch_id + 1)
         finally:
             batch.unpersist()
 
