@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators import kmeans
 from tillroll.operators.features import (feature_correlation, fit_scaling, scaled_variance,
                                          standardize, z_name)
 from tillroll.operators.kmeans import assign, fit_kmeans
@@ -65,8 +66,9 @@ def _blobs(n=600, seed=7):
     return pts
 
 
-@pytest.mark.parametrize("partitions", [1, 5])
-def test_fits_are_stable_partitions(spark, partitions):
+@pytest.mark.parametrize("partitions, sample_rows", [(1, 2_000), (5, 40), (5, 3)])
+def test_fits_are_stable_partitions(spark, monkeypatch, partitions, sample_rows):
+    monkeypatch.setattr(kmeans, "SAMPLE_ROWS", sample_rows)
     pts = _blobs()
     rows = [(f"r{i}", *map(float, p)) for i, p in enumerate(pts)]
     df = spark.createDataFrame(rows, "customer_id string, a double, b double, c double, d double") \

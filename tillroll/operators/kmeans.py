@@ -2,23 +2,22 @@
 
 Each Lloyd iteration is one job: every task labels its rows with the nearest
 centre (NumPy over Arrow batches, lowest label on ties) and emits one partial
-row per (model, label) with the count, coordinate sums, squared distances,
-rows that changed label, and its farthest member; Spark adds the partial
+row per (model, label) with the count, coordinate sums, squared distances
+and its farthest member; Spark adds the partial
 rows up per (model, label).  Several k values advance in the same job, so an
 elbow sweep costs one pass per iteration rather than one per k, and only
 k x d centres reach the Spark driver.
 
-Start: k-means++ (Arthur and Vassilvitskii, 2007) with deterministic
-uniforms mixed from a hash of the row id, so the same data and seed give the
-same start on any partitioning.  Each step is one job that draws the next
-centre with probability proportional to the squared distance to the chosen
-ones (an exponential race: the smallest -ln(u) / D^2 wins).
-
-Stop: a model stops, however long it takes, when no row changed label between
-two iterations (or centres moved by no more than rounding); its
-centres are then the means of their members and every row is nearest to its
-own centre, a stable partition.  An emptied cluster moves to the row
-farthest from its centre.
+Start: a fit of the ``SAMPLE_ROWS`` rows with the smallest id hashes, in memory, from
+a k-means++ start (Arthur and Vassilvitskii, 2007) with deterministic uniforms
+mixed from the same hashes. The same data and seed give the same start on any
+partitioning, and only the passes that the other rows still call for run over
+the whole table.
+
+Stop: a model stops, however long it takes, when its centres no longer move but
+for rounding. They are then the means of their members and every row is
+nearest to its own centre, a stable partition. An emptied cluster moves to
+the row farthest from its centre.
 """
 
 from __future__ import annotations
@@ -29,12 +28,13 @@ from operator import add
 
 import math
 
+import numpy as np
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import kmeans_kernels
-from tillroll.operators.kmeans_kernels import lloyd_kernel, pick_kernel
+from tillroll.operators.kmeans_kernels import fit_sample, lloyd_kernel
 
 # Tasks receive the kernels by value, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(kmeans_kernels)
@@ -42,6 +42,9 @@ cloudpickle.register_pickle_by_value(kmeans_kernels)
 # Rows per task of the cached z-scores when the input arrives in few partitions.
 ROWS_PER_TASK = 20_000
 
+# Rows that the start is fitted on.
+SAMPLE_ROWS = 2_000
+
 # Centres that move less than this in z-space leave every row nearest to its own, within rounding.
 STABLE_SHIFT = 1e-9
 
@@ -95,24 +98,16 @@ def _cached(data: DataFrame) -> DataFrame:
     return data
 
 
-def _start(z: DataFrame, cols: list[str], ks: list[int], seed: int) -> dict[int, list]:
-    centres: dict[int, list] = {k: [] for k in ks}
-    exhausted: set[int] = set()
-    for step in range(max(ks)):
-        active = {k: tuple(centres[k]) for k in ks
-                  if len(centres[k]) == step and step < k and k not in exhausted}
-        if not active:
-            break
-        partial = z.mapInPandas(pick_kernel(cols, seed, step, active),
-                                "k int, key double, point array<double>")
-        rows = partial.groupBy("k").agg(F.min_by("point", "key").alias("point")).collect()
-        found = {r["k"]: r["point"] for r in rows}
-        for k in active:
-            if k in found:
-                centres[k].append(tuple(float(x) for x in found[k]))
-            else:
-                exhausted.add(k)
-    return centres
+def _start(z: DataFrame, cols: list[str], ks: list[int], seed: int) -> dict[int, Centres]:
+    """Centres of a bounded sample for each k; none for an empty table."""
+    sample = np.array(z.orderBy("row_hash", *cols).limit(SAMPLE_ROWS).select(
+        *cols, F.shiftrightunsigned("row_hash", 1)).collect()).reshape(-1, len(cols) + 1)
+    if not len(sample):
+        return {}
+    rows, hashes = np.ascontiguousarray(sample[:, :-1]), sample[:, -1].astype(np.uint64)
+    fits = {k: fit_sample(rows, hashes, k, seed).tolist() for k in ks}
+    # Clusters that the sample lacks start empty and move to rows far from the others.
+    return {k: tuple(map(tuple, fit + fit[:1] * (k - len(fit)))) for k, fit in fits.items()}
 
 
 def fit_kmeans(z: DataFrame, cols: list[str], ks: list[int], seed: int = 42,
@@ -123,21 +118,19 @@ def fit_kmeans(z: DataFrame, cols: list[str], ks: list[int], seed: int = 42,
     data = _cached(data)
     d = len(cols)
     sums = ", ".join(f"s_{j} double" for j in range(d))
-    schema = (f"k int, label int, n long, sse double, moved long, far_d double, "
+    schema = (f"k int, label int, n long, sse double, far_d double, "
               f"far array<double>, {sums}")
     try:
-        starts = _start(data, cols, ks, seed)
-        current: dict[int, Centres] = {k: tuple(starts[k]) for k in ks if starts[k]}
-        previous = dict(current)
+        current = _start(data, cols, ks, seed)
         fits: dict[int, KMeansFit] = {}
         iteration = 0
         while current:
             iteration += 1
-            kernel = lloyd_kernel(cols, {k: (current[k], previous[k]) for k in current})
+            kernel = lloyd_kernel(cols, dict(current))
             partial = data.mapInPandas(kernel, schema)
             rows = (partial.groupBy("k", "label")
                     .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                         F.sum("moved").alias("moved"), F.max("far_d").alias("far_d"),
+                         F.max("far_d").alias("far_d"),
                          F.max_by("far", "far_d").alias("far"),
                          *[F.sum(f"s_{j}").alias(f"s_{j}") for j in range(d)])
                     .collect())
@@ -146,25 +139,22 @@ def fit_kmeans(z: DataFrame, cols: list[str], ks: list[int], seed: int = 42,
                 by_model.setdefault(r["k"], {})[r["label"]] = r
             for k in list(current):
                 stats = by_model.get(k, {})
-                moved = sum(r["moved"] for r in stats.values())
                 sizes = tuple(stats[c]["n"] if c in stats else 0 for c in range(len(current[k])))
                 spare = iter([tuple(float(x) for x in r["far"])
-                              for r in sorted(stats.values(), key=lambda r: -r["far_d"])])
+                              for r in sorted(stats.values(), key=lambda r: -r["far_d"]) if r["far_d"] > 0])
                 means = []
-                for c, ctr in enumerate(current[k]):
+                for c in range(len(current[k])):
                     if c in stats:
                         r = stats[c]
                         means.append(tuple(float(r[f"s_{j}"]) / r["n"] for j in range(d)))
-                    else:
-                        means.append(next(spare, ctr))
+                    else:  # with fewer distinct rows than clusters, the cluster goes
+                        means += [far] if (far := next(spare, None)) else []
                 inertia = float(sum(r["sse"] for r in stats.values()))
                 shift = max(abs(a - b) for new, old in zip(means, current[k]) for a, b in zip(new, old))
-                if iteration > 1 and (moved == 0 and all(s > 0 for s in sizes) or shift <= STABLE_SHIFT):
+                if len(means) == len(current[k]) and shift <= STABLE_SHIFT:
                     fits[k] = KMeansFit(k, tuple(means), sizes, inertia, iteration)
                     del current[k]
-                    del previous[k]
                 else:
-                    previous[k] = current[k]
                     current[k] = tuple(means)
         for k in ks:
             if k not in fits:

@@ -31,41 +31,41 @@ def uniforms(h: np.ndarray, seed: int, k: int, step: int) -> np.ndarray:
 
 def distances(z: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared Euclidean distance of every row to every centre."""
-    diff = z[:, None, :] - centres[None, :, :]
-    return np.einsum("ijk,ijk->ij", diff, diff)
+    out = np.empty((len(z), len(centres)))
+    for c, centre in enumerate(centres):
+        diff = z - centre
+        out[:, c] = np.einsum("ij,ij->i", diff, diff)
+    return out
 
 
-def pick_kernel(cols, seed, step, chosen):
-    """Weighted draw of the next k-means++ centre of each model (smallest key wins)."""
-    def run(batches):
-        best = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            z = pdf[cols].to_numpy(dtype=np.float64)
-            h = pdf["row_hash"].to_numpy().astype(np.int64).view(np.uint64)
-            for k, centres in chosen.items():
-                u = uniforms(h, seed, k, step)
-                if step == 0:
-                    key = u
-                else:
-                    d2 = distances(z, np.asarray(centres)).min(axis=1)
-                    key = np.where(d2 > 0, -np.log(u) / np.where(d2 > 0, d2, 1.0), np.inf)
-                i = int(np.argmin(key))
-                if np.isfinite(key[i]) and (k not in best or key[i] < best[k][0]):
-                    best[k] = (float(key[i]), z[i].copy())
-        if best:
-            yield pd.DataFrame({"k": list(best), "key": [v[0] for v in best.values()],
-                                "point": [v[1].tolist() for v in best.values()]})
-    return run
+def fit_sample(z, h, k, seed):
+    """At most ``k`` centres of the rows ``z``: a k-means++ start, then Lloyd steps until no row changes cluster.
+
+    ``h`` are the rows' hashes. Each start centre is drawn with probability in
+    proportion to the squared distance to those before it (the smallest
+    -ln(u) / distance wins); fewer distinct rows than ``k`` give fewer centres.
+    """
+    centres = z[[np.argmin(uniforms(h, seed, k, 0))]]
+    for step in range(1, k):
+        nearest = distances(z, centres).min(axis=1)
+        if not nearest.any():
+            break
+        race = np.where(nearest > 0, -np.log(uniforms(h, seed, k, step)) / np.where(nearest > 0, nearest, 1.0), np.inf)
+        centres = np.vstack([centres, z[np.argmin(race)]])
+    label = None
+    while True:
+        before, label = label, distances(z, centres).argmin(axis=1)
+        if before is not None and (label == before).all():
+            return centres
+        for c in np.unique(label):
+            centres[c] = z[label == c].mean(axis=0)
 
 
 def lloyd_kernel(cols, models):
     """Partial sums of one assignment pass for several models.
 
-    ``models`` maps k to (current centres, previous centres); rows are
-    labelled with the nearest current centre (lowest label on ties), and
-    ``moved`` counts rows whose label differs under the previous centres.
+    ``models`` maps k to its centres; rows are labelled with the nearest one
+    (lowest label on ties).
     """
     d = len(cols)
 
@@ -75,16 +75,15 @@ def lloyd_kernel(cols, models):
             if pdf.empty:
                 continue
             z = pdf[cols].to_numpy(dtype=np.float64)
-            for k, (current, previous) in models.items():
-                dist = distances(z, np.asarray(current))
+            for k, centres in models.items():
+                dist = distances(z, np.asarray(centres))
                 label = dist.argmin(axis=1)
                 own = dist[np.arange(len(z)), label]
-                moved = label != distances(z, np.asarray(previous)).argmin(axis=1)
                 for c in np.unique(label):
                     m = label == c
                     far = int(np.argmax(np.where(m, own, -1.0)))
                     part = [int(m.sum()), z[m].sum(axis=0), float(own[m].sum()),
-                            int(moved[m].sum()), float(own[far]), z[far].copy()]
+                            float(own[far]), z[far].copy()]
                     key = (k, int(c))
                     if key not in acc:
                         acc[key] = part
@@ -93,15 +92,13 @@ def lloyd_kernel(cols, models):
                     a[0] += part[0]
                     a[1] = a[1] + part[1]
                     a[2] += part[2]
-                    a[3] += part[3]
-                    if part[4] > a[4]:
-                        a[4], a[5] = part[4], part[5]
+                    if part[3] > a[3]:
+                        a[3], a[4] = part[3], part[4]
         if acc:
             frame = pd.DataFrame({
                 "k": [k for k, _ in acc], "label": [c for _, c in acc],
                 "n": [a[0] for a in acc.values()], "sse": [a[2] for a in acc.values()],
-                "moved": [a[3] for a in acc.values()], "far_d": [a[4] for a in acc.values()],
-                "far": [a[5].tolist() for a in acc.values()]})
+                "far_d": [a[3] for a in acc.values()], "far": [a[4].tolist() for a in acc.values()]})
             for j in range(d):
                 frame[f"s_{j}"] = [float(a[1][j]) for a in acc.values()]
             yield frame
