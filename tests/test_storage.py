@@ -49,7 +49,9 @@ def test_history_is_read_for_the_dates_that_arrive(spark, data_dir, scratch, cap
     kept = sink.earlier("receipts_seen", 1, day, columns)
     capsys.readouterr()
     kept.explain("formatted")
-    assert "PartitionFilters: [" in (plan := capsys.readouterr().out) and "20240614" in plan.split("PartitionFilters: [")[1].splitlines()[0]
+    plan = capsys.readouterr().out
+    partitions, rows = (plan.split(f"{kind}: [")[1].splitlines()[0] for kind in ("PartitionFilters", "PushedFilters"))
+    assert "202406" in partitions and "20240614" in rows
     assert kept.count() > 0 and sink.earlier("receipts_seen", 1, day.limit(0), columns) is None
 
 

@@ -17,9 +17,8 @@ are skipped: no row is lost to lateness and none is emitted twice.  The
 stream's checkpoint records which files each batch consumed.
 
 State lives in files, not in executor memory, so it is bounded by storage
-rather than by the watermark. Earlier rows are partitioned by business date and
-read only for the dates that a batch brings rows for, so a late row costs one day
-of history. A batch adds the activity and summary rows that it changes.
+rather than by the watermark. Earlier rows are partitioned by month and
+sorted by business date, and read only for the dates that a batch brings rows for. A batch adds the activity and summary rows that it changes.
 """
 
 from __future__ import annotations
@@ -98,7 +97,7 @@ def _details_of(batch: DataFrame) -> DataFrame:
 
 @dataclass
 class NetLinesSink:
-    """Kept receipts, kept lines and emitted pairs, each partitioned by business date and batch id."""
+    """Kept receipts, kept lines and emitted pairs, each partitioned by month and batch id, in order of business date."""
 
     spark: SparkSession
     store: TableStore
@@ -106,7 +105,7 @@ class NetLinesSink:
     cfg: SummaryConfig
 
     def _kept(self, name: str, columns: T.StructType) -> DataFrame | None:
-        schema = T.StructType([*columns.fields, T.StructField("batch_id", T.IntegerType())])
+        schema = T.StructType([*columns.fields, T.StructField("month", T.IntegerType()), T.StructField("batch_id", T.IntegerType())])
         kept = read_if_there(self.spark, self.store.folder(name), schema)
         return None if kept is None else kept.select(*schema.fieldNames())
 
@@ -116,12 +115,15 @@ class NetLinesSink:
         dates = [r["date_id"] for r in arrived.select("date_id").distinct().collect()]  # days of the calendar at most
         if kept is None or not dates:
             return None
-        return kept.where(F.col("date_id").isin(dates) & (F.col("batch_id") < F.lit(batch_id))).drop("batch_id")
+        months = sorted({d // 100 for d in dates})
+        return (kept.where(F.col("month").isin(months) & F.col("date_id").isin(dates) & (F.col("batch_id") < F.lit(batch_id)))
+                .drop("month", "batch_id"))
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id)).repartition("date_id")
+        (df.withColumn("month", F.floor(F.col("date_id") / 100).cast("int")).withColumn("batch_id", F.lit(batch_id))
+           .repartition("month").sortWithinPartitions("month", "date_id")
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("date_id", "batch_id").parquet(self.store.folder(name)))
+           .partitionBy("month", "batch_id").parquet(self.store.folder(name)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Emit the new pairs of one batch and keep its rows; returns the pairs."""
@@ -140,11 +142,11 @@ class NetLinesSink:
         emitted = self._kept("net_lines", NET_SALES_LINES)
         if emitted is None:
             return self.spark.createDataFrame([], NET_SALES_LINES)
-        return emitted.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+        return emitted.where(F.col("batch_id") == F.lit(batch_id)).drop("month", "batch_id")
 
     def lines(self) -> DataFrame:
         kept = self._kept("net_lines", NET_SALES_LINES)
-        return self.spark.createDataFrame([], NET_SALES_LINES) if kept is None else kept.drop("batch_id")
+        return self.spark.createDataFrame([], NET_SALES_LINES) if kept is None else kept.drop("month", "batch_id")
 
 
 def run_sales_stream(spark: SparkSession, source: str, dimensions: SalesTables,
