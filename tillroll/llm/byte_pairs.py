@@ -39,7 +39,7 @@ LATER_SIGNS = regex.compile(
     "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
     "\U0003d000-\U0003fc3f]")
 OTHER_SIGN = "\ue000"  # neither letter, number nor space in any version
-KEPT_MATCHES = 400_000
+KEPT_MATCHES = 800_000
 KEPT_LENGTH = 60
 
 
