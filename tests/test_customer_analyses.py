@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck_connection
 from tillroll import jobs
 from tillroll.config import SegmentConfig, SummaryConfig
-from tillroll.operators import baskets, cohorts, segment_history, store_bridge
+from tillroll.operators import baskets, cohorts, receipt_times, segment_history, store_bridge
 from tillroll.operators.net_sales import net_sales_lines
 from tillroll.operators.segments import segment_centroids
 from tillroll.plans.return_forecast import customer_return_forecast
@@ -45,6 +45,25 @@ def test_results_match_reference_sql(spark, data_dir, scratch, folder):
     lines.unpersist()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_times_and_rhythm_match_reference_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    lines, con = net_sales_lines(read_sales_tables(spark, root), CFG, more=("trx_time",)).persist(), duck_connection(root)
+    assert_same_rows(receipt_times.spend_by_hour(lines), con, receipt_times.SPEND_BY_HOUR_SQL)
+    assert_same_rows(receipt_times.shared_cards(lines), con, receipt_times.SHARED_CARDS_SQL)
+    assert_same_rows(receipt_times.repurchase_reminders(lines, date(2025, 4, 1)), con, receipt_times.REPURCHASE_REMINDERS_SQL)
+    lines.unpersist()
+
+
+def test_cards_used_around_midnight_are_found(spark):
+    rows = [(1, "A", "S", datetime(2024, 5, 1, 23, 50)), (2, "A", "T", datetime(2024, 5, 2, 0, 20)),  # exactly 30 minutes
+            (3, "B", "S", datetime(2024, 5, 1, 9, 0)), (4, "B", "T", datetime(2024, 5, 1, 9, 30, 1)), (5, "B", "S", datetime(2024, 5, 1, 9, 1))]
+    lines = spark.createDataFrame([(t, 20240501, c, s, time, Decimal(2)) for t, c, s, time in rows],
+                                  "trx_key long, date_id int, customer_id string, store_name string, trx_time timestamp_ntz, amount decimal(18,2)")
+    # Receipt 5 is within half an hour of receipt 4.
+    assert {tuple(r)[:4] for r in receipt_times.shared_cards(lines).collect()} == {("A", 2, 2, 2), ("B", 3, 2, 2)}
+
+
 @pytest.mark.parametrize("chunk", [3, 200])
 def test_pairs_of_long_receipts_equal_brute_force(spark, scratch, monkeypatch, chunk):
     monkeypatch.setattr(baskets, "CHUNK_ITEMS", chunk)

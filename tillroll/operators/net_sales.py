@@ -100,7 +100,7 @@ def resolve_dimensions(tables: SalesTables, cfg: SummaryConfig) -> Dimensions:
     )
 
 
-def net_receipts(header: DataFrame, dims: Dimensions) -> DataFrame:
+def net_receipts(header: DataFrame, dims: Dimensions, more: tuple[str, ...] = ()) -> DataFrame:
     """Receipt rows that count toward net sales, dated in the window, at a known store."""
     return (header
             .where(dims.date_id_filter())
@@ -109,7 +109,7 @@ def net_receipts(header: DataFrame, dims: Dimensions) -> DataFrame:
             .join(dims.stores, "store_id")
             .select("trx_key", "date_id",
                     clean("customer_id", dims.collation).alias("customer_id"),
-                    "discount_level", "store_name"))
+                    "discount_level", "store_name", *more))
 
 
 def net_lines(detail: DataFrame, dims: Dimensions, cfg: SummaryConfig) -> DataFrame:
@@ -126,12 +126,12 @@ def net_lines(detail: DataFrame, dims: Dimensions, cfg: SummaryConfig) -> DataFr
 
 
 def net_sales_lines(tables: SalesTables, cfg: SummaryConfig,
-                    dims: Dimensions | None = None) -> DataFrame:
-    """Join net lines to net receipts on (trx_key, date_id)."""
+                    dims: Dimensions | None = None, more: tuple[str, ...] = ()) -> DataFrame:
+    """Join net lines to net receipts on (trx_key, date_id); ``more`` names further receipt columns to keep."""
     dims = dims or resolve_dimensions(tables, cfg)
     lines = net_lines(tables.detail, dims, cfg)
-    receipts = net_receipts(tables.header, dims)
-    return lines.join(receipts, ["trx_key", "date_id"]).select(*NET_SALES_COLUMNS)
+    receipts = net_receipts(tables.header, dims, more)
+    return lines.join(receipts, ["trx_key", "date_id"]).select(*NET_SALES_COLUMNS, *more)
 
 
 # --- line validation -------------------------------------------------------

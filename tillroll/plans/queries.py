@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import SegmentConfig, SummaryConfig
-from tillroll.operators import (audits, baskets, cohorts, department_mix, features, reports,
-                                segment_history, segments, store_bridge, store_reports, summary)
+from tillroll.operators import (audits, baskets, cohorts, department_mix, features, receipt_times,
+                                reports, segment_history, segments, store_bridge, store_reports, summary)
 from tillroll.operators.net_sales import net_sales_filter_audit as filter_audit
 from tillroll.operators.net_sales import net_sales_lines as lines_of
 from tillroll.operators.net_sales import orphan_lines
@@ -202,6 +202,25 @@ def customer_return_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast(_lines(spark, root), summary_store(spark, root, STANDARD), as_of=date(2025, 4, 1))
 
 
+def _timed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return lines_of(_tables(spark, root), STANDARD, more=("trx_time",))
+
+
+def spend_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Net spend and receipts per store and hour of the day."""
+    return receipt_times.spend_by_hour(_timed_lines(spark, root))
+
+
+def shared_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Loyalty cards used at different stores within half an hour."""
+    return receipt_times.shared_cards(_timed_lines(spark, root))
+
+
+def repurchase_reminders(spark: SparkSession, root: str) -> DataFrame:
+    """Items that a customer buys regularly and is due to buy again on 1 April 2025."""
+    return receipt_times.repurchase_reminders(_lines(spark, root), as_of=date(2025, 4, 1))
+
+
 # --- audits of the raw tables -----------------------------------------------------------
 
 def net_sales_filter_audit(spark: SparkSession, root: str) -> DataFrame:
