@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_connection
 from tillroll.config import SummaryConfig
-from tillroll.functions.dates import date_id_of
+from tillroll.functions.dates import date_id_of, shift_months
 from tillroll.operators import summary_sql
+from tillroll.operators.segments import for_display
 from tillroll.plans.summary_job import run_summary
 from tillroll.sources.storage import TableStore
 from tillroll.sources.tables import read_sales_tables
@@ -132,3 +133,16 @@ def test_result_does_not_depend_on_partitioning(spark, data_dir, scratch):
     a = run_summary(tables, SummaryConfig(), TableStore(spark, f"{scratch}/a")).summary
     b = run_summary(shuffled, SummaryConfig(), TableStore(spark, f"{scratch}/b")).summary
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_months_shift_to_the_last_day_of_a_shorter_month():
+    clock = datetime(2024, 5, 31, 12)
+    assert shift_months(clock, -3) == datetime(2024, 2, 29, 12)
+    assert shift_months(clock, -6) == datetime(2023, 11, 30, 12)
+    assert shift_months(shift_months(clock, -3), -3) == datetime(2023, 11, 29, 12)
+    assert shift_months(datetime(2024, 12, 31), 2) == datetime(2025, 2, 28)
+
+
+def test_reports_are_rounded_for_display_only(spark):
+    report = spark.createDataFrame([(1, 2.34567, "a"), (2, None, None)], "cluster int, mean double, name string")
+    assert [tuple(r) for r in for_display(report, 1).collect()] == [(1, 2.3, "a"), (2, None, None)]

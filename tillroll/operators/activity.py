@@ -104,20 +104,6 @@ def receipt_and_item_rows(lines: DataFrame, periods: Periods) -> DataFrame:
                  F.max(periods.in_prior_3m(d).cast("int")).alias("prior_3m_visits")))
 
 
-KEYED = (*GROUP, "kind", "key")
-
-
-def merge_keyed_rows(rows: DataFrame) -> DataFrame:
-    """Combine keyed rows of several loads: receipts and items that meet again merge into one."""
-    money = ("total_spend", *PERIOD_SPENDS, *SPEND_BUCKETS)
-    return (rows.groupBy(*KEYED)
-            .agg(F.min("first_visit").alias("first_visit"),
-                 F.max("last_visit").alias("last_visit"),
-                 *[F.sum(m).alias(m) for m in money],
-                 F.max("last_3m_visits").alias("last_3m_visits"),
-                 F.max("prior_3m_visits").alias("prior_3m_visits")))
-
-
 def activity_from_keyed(rows: DataFrame) -> DataFrame:
     """Count and sum keyed rows into one activity row per group."""
     receipt = F.col("kind") == RECEIPT

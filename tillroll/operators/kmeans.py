@@ -43,7 +43,7 @@ cloudpickle.register_pickle_by_value(kmeans_kernels)
 ROWS_PER_TASK = 20_000
 
 # Rows that the start is fitted on.
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 5_000
 
 # Centres that move less than this in z-space leave every row nearest to its own, within rounding.
 STABLE_SHIFT = 1e-9
