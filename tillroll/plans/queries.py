@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import SegmentConfig, SummaryConfig
-from tillroll.operators import (audits, baskets, cohorts, department_mix, features, receipt_times,
+from tillroll.functions.dates import shift_months
+from tillroll.operators import (audits, baskets, cohorts, department_mix, features, receipt_times, recommendations,
                                 reports, segment_history, segments, store_bridge, store_reports, summary)
 from tillroll.operators.net_sales import net_sales_filter_audit as filter_audit
 from tillroll.operators.net_sales import net_sales_lines as lines_of
@@ -31,6 +32,7 @@ from tillroll.plans.segment_job import (Segmentation, elbow_curve as sweep, fit_
 from tillroll.plans.snapshots import month_starts, summary_snapshots
 from tillroll.plans.summary_job import SummaryRun, build_activity, run_summary
 from tillroll.sources import csv_files
+from tillroll.sources.sales_history import SalesHistory, loaded_between
 from tillroll.sources.storage import TableStore, fingerprint
 from tillroll.sources.tables import SalesTables, read_named_tables, read_sales_tables, register_tables
 from tillroll.streaming.sales_stream import run_sales_stream, streamed_activity, streamed_summary
@@ -221,6 +223,11 @@ def repurchase_reminders(spark: SparkSession, root: str) -> DataFrame:
     return receipt_times.repurchase_reminders(_lines(spark, root), as_of=date(2025, 4, 1))
 
 
+def item_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten items for each customer that they haven't bought, by what customers with similar purchases buy."""
+    return recommendations.item_recommendations(_lines(spark, root), _tables(spark, root), summary_store(spark, root, STANDARD))
+
+
 # --- audits of the raw tables -----------------------------------------------------------
 
 def net_sales_filter_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -386,6 +393,25 @@ def summary_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     return summary_now
 
 
+def sales_history_load(spark: SparkSession, root: str) -> DataFrame:
+    """The history of all receipt lines by business date, after a first load up to 2025 and one for each later month."""
+    database = f"tillroll_{fingerprint(root.rstrip('/'))}"
+    tables = read_named_tables(spark, register_tables(spark, root, database))
+    folder = TableStore.for_run(spark, "sales_history", root.rstrip("/")).new_folder("load")
+    history = SalesHistory(spark, f"{database}.sales_history_{folder[-32:]}", folder)
+    last = max(filter(None, (t.agg(F.max("loaded_at")).first()[0] for t in (tables.header, tables.detail))), default=HISTORY_START)
+    first, end = None, HISTORY_START
+    while first is None or first <= last:
+        new = loaded_between(first, end)
+        history.load(tables.header.where(new), tables.detail.where(new))
+        first, end = end, datetime.combine(shift_months(end.date(), 1), end.time())
+    return history.read()
+
+
+# Rows that reached the warehouse before this time come in the first load of the sales history.
+HISTORY_START = datetime(2025, 1, 1)
+
+
 def customer_summary_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The summary recomputed at each month start from 2024-07-01 to 2025-04-01."""
     store = TableStore.for_run(spark, "summary_snapshots", root.rstrip("/"), STANDARD)
