@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import SALES_DETAIL, SALES_HEADER
@@ -63,9 +63,10 @@ class SalesHistory:
     def _write_by_date(self, rows: DataFrame, name: str) -> tuple[str, set[int]]:
         """Write rows to a new folder with one subfolder for each date; returns it and the dates."""
         path = f"{self.folder}/{name}"
-        rows.hint("rebalance", "date_id").write.partitionBy("date_id").parquet(path)
-        written = self.spark.read.schema(rows.schema).parquet(path)
-        return path, {r[0] for r in written.select("date_id").distinct().collect()}
+        written = Observation()
+        dates = F.array_join(F.collect_set(F.col("date_id").cast("string")), " ").alias("dates")
+        rows.observe(written, dates).hint("rebalance", "date_id").write.partitionBy("date_id").parquet(path)
+        return path, set(map(int, written.get["dates"].split()))
 
     def _partitions(self, table: str) -> list[dict[str, str]]:
         return [dict(part.split("=") for part in r[0].split("/")) for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()]
