@@ -20,15 +20,20 @@ from tillroll.llm.tables import new_folder, stored
 from tillroll.llm.token_planes import read_tokens, write_tokens
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose ids are in ``rejected``; rows without an id stay."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(*docs.columns)
-
-
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that have no language: NULL texts and texts without a letter."""
-    labels = label_languages(docs, learn_from=F.lit(True))
-    return without(docs, labels.where(F.col("lang_pred") == UNDETERMINED))
+    """Drops documents that have no language, and sets ``lang`` of the others to the language found in their text.
+
+    NULL texts and texts without a letter have none. Only ids whose ``lang`` changes are joined back, so
+    texts stay where they are while those are few. Rows without an id stay as they came; rows that share an id
+    share a language and go only if none of them has one.
+    """
+    real = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    found = label_languages(docs, learn_from=F.lit(True)).groupBy("doc_id").agg(F.min(real).alias("found"))
+    changed = docs.select("doc_id", "lang").join(found, "doc_id").where("found IS NULL OR NOT found <=> lang")
+    changed = stored(changed.select("doc_id", F.struct("found").alias("language")).distinct(), "languages")
+    lang = F.when(F.col("language").isNull(), F.col("lang")).otherwise(F.col("language.found"))
+    return (docs.join(changed, "doc_id", "left").where("language IS NULL OR language.found IS NOT NULL")
+            .select(*[lang.alias(c) if c == "lang" else c for c in docs.columns]))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +46,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
     kept = (rows.select("row", order.alias("place")).join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
             .groupBy("component_id").agg(F.min("place")["row"].alias("row")))
-    return rows.join(stored(kept.select("row"), "kept"), "row", "left_semi").select("doc.*")
+    copies = stored(rows.select("row").join(kept.select("row"), "row", "left_anti"), "copies")  # fewer than the rows that stay
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

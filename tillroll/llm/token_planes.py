@@ -103,11 +103,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
             ["part", "chunk", "doc_ids", "n_tokens", "n_ids", "planes"])
 
     def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, chunk = word_ids(spec).encode, TaskContext.get().partitionId(), 0
+        words, part, chunk = word_ids(spec), TaskContext.get().partitionId(), 0
         doc_ids, encoded, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or b"") + end
+                ids = words.encode(text.as_py() or b"") + end
                 doc_ids.append(doc_id)
                 encoded.append(ids)
                 size += len(ids) // 4
@@ -116,6 +116,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                     doc_ids, encoded, size, chunk = [], [], 0, chunk + 1
         if doc_ids:
             yield chunk_row(part, chunk, doc_ids, encoded)
+        words.clear()  # the worker lives on, and later tasks of other jobs need its memory
 
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
