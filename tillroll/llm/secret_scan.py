@@ -131,7 +131,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     def accepts(query: list[list[frozenset[str]]], rule: Rule) -> Column:
         clauses = [reduce(or_, [reduce(and_, [F.col(posting[t]) for t in sorted(option)]) for option in clause])
                    for clause in query]
-        return reduce(and_, clauses, F.col("text").rlike(rule.pattern))
+        return reduce(and_, [*clauses, F.col("text").rlike(rule.pattern)])  # evaluated in this order: the expression sees candidates only
 
     def found(number: int, rule: Rule) -> Column:
         return F.transform(_spans(F.col("text"), rule), lambda m: F.struct(
