@@ -65,7 +65,7 @@ def balanced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Writes the token ids and returns each document's place in the files, as read back from them."""
     folder = new_folder(spark, "tokens")
-    write_tokens(docs, folder, tokenizer_file=f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=2)
+    write_tokens(docs, folder, tokenizer_file=f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=2, keep_words=False)
     return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

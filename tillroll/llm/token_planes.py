@@ -80,14 +80,17 @@ def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
     return np.ascontiguousarray(octets).view("<u4").ravel()
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_bit: bool = False) -> None:
+def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_bit: bool = False,
+                 keep_words: bool = True) -> None:
     """Encode every whole text of ``docs`` and store the ids under the new ``folder``.
 
     Each document's ids are followed by ``end_id``. A NULL, empty or blank text
     has that id alone. Documents are stored by ascending ``doc_id`` (NULL
     first); repeated ids stay separate documents. ``tokenizer_file`` names a
     tokenizer that drops white space, read where this function is called.
-    An empty table gives a stored corpus without chunks.
+    An empty table gives a stored corpus without chunks. ``keep_words`` leaves the
+    ids of seen words in the Python workers for their next tasks, which is faster
+    but takes memory from other jobs of the session.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = file.read()
@@ -116,7 +119,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                     doc_ids, encoded, size, chunk = [], [], 0, chunk + 1
         if doc_ids:
             yield chunk_row(part, chunk, doc_ids, encoded)
-        words.clear()  # the worker lives on, and later tasks of other jobs need its memory
+        if not keep_words:
+            words.clear()
 
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
