@@ -55,8 +55,10 @@ def test_snapshot_of_last_month_equals_summary(spark, data_dir, scratch):
     from tillroll.plans.snapshots import summary_snapshots
     root = f"{data_dir}/sf0.001"
     tables = read_sales_tables(spark, root)
-    snaps = summary_snapshots(tables, CFG, TableStore(spark, scratch),
-                              [date(2025, 1, 1), date(2025, 4, 1)])
+    months = [date(2025, 1, 1), date(2025, 4, 1)]
+    snaps = summary_snapshots(tables, CFG, TableStore(spark, scratch), months)
+    again = summary_snapshots(tables, CFG, TableStore(spark, scratch), months)  # leaves the first result readable
+    assert again.exceptAll(snaps).isEmpty()
     con = duck_connection(root)
     last = snaps.where("as_of_date = DATE'2025-04-01'").drop("as_of_date")
     assert_same_rows(last, con, summary_sql.CUSTOMER_SUMMARY_SQL)

@@ -70,3 +70,11 @@ def test_department_mix_broadcasts_the_map_and_shuffles_only_aggregates(spark, d
     assert keys.count("customer_id") == 3
     assert all(k in ("trx_key", "customer_id") for k in keys), keys
     assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.M)) == 1
+
+
+def test_dimensions_are_broadcast_by_size_in_bytes(spark):
+    from tillroll.operators.net_sales import bounded_broadcast, byte_sizes
+    wide = spark.createDataFrame([(1, "é" * 50), (2, None)], "store_id int, store_name string")
+    assert byte_sizes([wide, wide.limit(0)]) == [132, 0]
+    plan = lambda limit: bounded_broadcast(wide, 132, limit)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" in plan(132) and "ResolvedHint" not in plan(131)

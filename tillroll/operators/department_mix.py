@@ -2,7 +2,7 @@
 
 Net lines carry only the item; the product hierarchy (item, subdepartment,
 department) maps it to a department.  That map is one row per item, so it is
-broadcast into the line scan when its checked row count allows, and the join
+broadcast into the line scan when its checked size allows, and the join
 stays map-side.  Spend is then aggregated per (customer_id, department) with
 a partial aggregate before the shuffle, so even the anonymous id (often a
 large share of all lines) reaches the exchange as one row per task and
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.ratios import share_pct
 from tillroll.functions.text import clean
 from tillroll.operators.activity import from_cents, to_cents
-from tillroll.operators.net_sales import bounded_broadcast, row_counts
+from tillroll.operators.net_sales import bounded_broadcast, byte_sizes
 from tillroll.sources.tables import SalesTables
 
 DEPARTMENT_MIX_COLUMNS = (
@@ -48,10 +48,10 @@ def department_spend_mix(lines: DataFrame, tables: SalesTables) -> DataFrame:
     Receipts count distinct (trx_key, date_id) pairs within the department.
     """
     depts = item_departments(tables)
-    (n_items,) = row_counts([depts])
+    (size,) = byte_sizes([depts])
     per_dept = (lines.select("customer_id", "item_id", "trx_key", "date_id",
                              to_cents(F.col("amount")).alias("cents"))
-                .join(bounded_broadcast(depts, n_items), "item_id")
+                .join(bounded_broadcast(depts, size), "item_id")
                 .groupBy("customer_id", "department_id", "department_name",
                          F.struct("trx_key", "date_id").alias("receipt"))
                 .agg(F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("lines"))

@@ -8,7 +8,7 @@ row, as in a plain inner join.
 
 Plan shape: the five dimensions are reduced on their own (days in the
 window, named stores, merchandise item ids) and broadcast into the fact scans
-once their row counts are checked; the only shuffle is the join of lines to
+once their sizes are checked; the only shuffle is the join of lines to
 receipts on (trx_key, date_id).  The window is also turned into a date_id
 range on both fact scans so Parquet can skip row groups.
 """
@@ -24,9 +24,9 @@ from tillroll.config import NET_SALES_FLAG, SummaryConfig
 from tillroll.functions.text import clean, equals
 from tillroll.sources.tables import SalesTables
 
-# Largest dimension, in rows, that is broadcast to every task.  Bigger sides
-# are left to the planner, which then shuffles them like any other table.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension, in bytes of its values, that is broadcast to every task.  Bigger
+# sides are left to the planner, which then shuffles them like any other table.
+BROADCAST_BYTES = 32 * 2**20
 
 NET_SALES_COLUMNS = (
     "trx_key", "date_id", "line_no", "item_id", "sale_date", "customer_id",
@@ -34,9 +34,15 @@ NET_SALES_COLUMNS = (
 )
 
 
-def bounded_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if its checked row count is within ``limit``."""
-    return F.broadcast(df) if rows <= limit else df
+def bounded_broadcast(df: DataFrame, size: int, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if its measured ``size`` in bytes is within ``limit``."""
+    return F.broadcast(df) if size <= limit else df
+
+
+def value_bytes(df: DataFrame) -> Column:
+    """Aggregate: the bytes that the rows of ``df`` take, 8 for each value and the length of each text."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    return F.coalesce(F.sum(sum(texts, F.lit(8 * len(df.columns))).cast("long")), F.lit(0))
 
 
 def _is_net(col: str, collation: str | None = None) -> Column:
@@ -81,12 +87,12 @@ def resolve_dimensions(tables: SalesTables, cfg: SummaryConfig) -> Dimensions:
                    .select("item_id"))
     # One job sizes all three sides and finds the window's date_id range.
     stats = {r["side"]: r for r in (
-        days.agg(F.lit("days").alias("side"), F.count(F.lit(1)).alias("n"),
+        days.agg(F.lit("days").alias("side"), value_bytes(days).alias("n"),
                  F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
-        .unionByName(stores.agg(F.lit("stores").alias("side"), F.count(F.lit(1)).alias("n"),
+        .unionByName(stores.agg(F.lit("stores").alias("side"), value_bytes(stores).alias("n"),
                                 F.lit(None).cast("int").alias("lo"),
                                 F.lit(None).cast("int").alias("hi")))
-        .unionByName(merchandise.agg(F.lit("items").alias("side"), F.count(F.lit(1)).alias("n"),
+        .unionByName(merchandise.agg(F.lit("items").alias("side"), value_bytes(merchandise).alias("n"),
                                      F.lit(None).cast("int").alias("lo"),
                                      F.lit(None).cast("int").alias("hi")))
         .collect())}
@@ -161,19 +167,19 @@ def checked_lines(tables: SalesTables) -> DataFrame:
         .where(F.col("department_id").isNotNull())
     lookups = [(calendar, "date_id"), (stores, "store_id"), (items, "item_id"),
                (subdeps, "subdepartment_id"), (depts, "department_id")]
-    sizes = row_counts([dim for dim, _ in lookups])
+    sizes = byte_sizes([dim for dim, _ in lookups])
 
     out = tables.detail.join(receipts, ["trx_key", "date_id"], "left")
-    for (dim, key), rows in zip(lookups, sizes):
-        out = out.join(bounded_broadcast(dim, rows), key, "left")
+    for (dim, key), size in zip(lookups, sizes):
+        out = out.join(bounded_broadcast(dim, size), key, "left")
     return out
 
 
-def row_counts(frames: list[DataFrame]) -> list[int]:
-    """Row counts of several small frames in one job."""
+def byte_sizes(frames: list[DataFrame]) -> list[int]:
+    """The sizes of several frames in one job."""
     stacked = None
     for i, df in enumerate(frames):
-        part = df.agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n"))
+        part = df.agg(F.lit(i).alias("i"), value_bytes(df).alias("n"))
         stacked = part if stacked is None else stacked.unionByName(part)
     found = {r["i"]: r["n"] for r in stacked.collect()}
     return [found[i] for i in range(len(frames))]

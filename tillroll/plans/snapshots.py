@@ -16,8 +16,8 @@ and item rows of the activity step from them (periods follow from the sale
 date, and an item counts once its first purchase lies in the window).  So the
 detail-to-receipt join runs once for the whole history and every snapshot
 scans a table several times smaller than the lines.  All snapshots are
-written by one job into a table partitioned by as_of_date with dynamic
-partition overwrite, so rerunning a snapshot replaces only its partition.
+written by one job into a new folder, partitioned by as_of_date, so earlier
+results stay readable.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from tillroll.config import SummaryConfig
 from tillroll.functions.dates import Periods
 from tillroll.operators.activity import (GROUP, ITEM, PERIOD_SPENDS, RECEIPT, SPEND_BUCKETS,
                                          activity_from_keyed, bucket_conditions,
-                                         period_conditions, sum_if, to_cents)
+                                         keyed_rows, period_conditions, sum_if, to_cents)
 from tillroll.operators.net_sales import net_sales_lines
 from tillroll.operators.summary import customer_summary_rows
 from tillroll.sources.schemas import SUMMARY_COLUMNS
@@ -68,6 +68,18 @@ def first_purchases(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*GROUP, "item_id").agg(F.min("sale_date").alias("first_date"))
 
 
+def stored_history(lines: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """``receipt_days`` and ``first_purchases`` of the lines, stored and computed in one pass over them."""
+    receipt = F.col("kind") == RECEIPT
+    rows = store.write(
+        keyed_rows(lines).groupBy(*GROUP, "kind", "key", F.when(receipt, F.col("sale_date")).alias("day"))
+        .agg(F.min("sale_date").alias("sale_date"), F.sum("cents").alias("total_spend"),
+             *[sum_if(c, "cents").alias(b) for b, c in bucket_conditions().items()]), "purchase_history")
+    days = rows.where(receipt).select(*GROUP, F.col("key").alias("trx_key"), "sale_date", "total_spend", *SPEND_BUCKETS)
+    firsts = rows.where(~receipt).select(*GROUP, F.col("key").alias("item_id"), F.col("sale_date").alias("first_date"))
+    return days, firsts
+
+
 def keyed_rows_at(days: DataFrame, firsts: DataFrame, cfg: SummaryConfig) -> DataFrame:
     """The activity step's keyed rows for one window and clock, from the compact tables."""
     periods = Periods.from_as_of(cfg.resolved().as_of)
@@ -96,8 +108,7 @@ def summary_snapshots(tables: SalesTables, base: SummaryConfig, store: TableStor
                       months: list[date]) -> DataFrame:
     """Compute and store one summary per month start; return all of them."""
     lines = net_sales_lines(tables, snapshot_config(base, max(months)))
-    days = store.write(receipt_days(lines), "receipt_days")
-    firsts = store.write(first_purchases(lines), "first_purchases")
+    days, firsts = stored_history(lines, store)
     parts = []
     for month in months:
         cfg = snapshot_config(base, month)
@@ -107,9 +118,6 @@ def summary_snapshots(tables: SalesTables, base: SummaryConfig, store: TableStor
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    path = store.folder("customer_summary_snapshots")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of_date").parquet(path))
-    stored = tables.header.sparkSession.read.parquet(path)
-    return (stored.where(F.col("as_of_date").isin(*months))
-            .select(F.col("as_of_date").cast("date").alias("as_of_date"), *SUMMARY_COLUMNS))
+    path = store.new_folder("customer_summary_snapshots")
+    out.write.partitionBy("as_of_date").parquet(path)
+    return store.spark.read.schema(out.schema).parquet(path).select("as_of_date", *SUMMARY_COLUMNS)
