@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.byte_words import PIECE_BYTES, byte_table, prefix_sums, stretch_hashes, word_spans
+from tillroll.llm.byte_words import byte_table, prefix_sums, stretch_hashes, word_spans
 
 RUN = 64  # words that are labelled together
 FEATURES = 1 << 18
+LABELLED_BYTES = 500_000  # texts are labelled together up to this size, to save memory
 NOT_LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 UNDETERMINED = "und"
 
@@ -219,7 +220,7 @@ def label_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
             found, at, size = [], 0, 0
             for i, text in enumerate(texts):
                 size += len(text)
-                if size >= PIECE_BYTES or i == len(texts) - 1:
+                if size >= LABELLED_BYTES or i == len(texts) - 1:
                     found += label(texts[at:i + 1])
                     at, size = i + 1, 0
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f[0] for f in found], pa.string()),
