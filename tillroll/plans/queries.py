@@ -5,8 +5,8 @@ Each function takes a Spark session and the folder holding the seven tables
 parameters of :class:`~tillroll.config.SummaryConfig` and
 :class:`~tillroll.config.SegmentConfig`.  Jobs that keep tables write them
 under the session's shared folder (see :mod:`tillroll.sources.storage`), in a
-namespace named after the input folder and the parameters, so rerunning a
-query replaces its own tables and nothing else.
+namespace named after the input folder and the parameters, so a rerun
+writes new folders there and earlier results stay readable.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Steps: resolve dimensions -> net sales lines -> activity table (stored, so
 the roll-ups and reports read it instead of recomputing the join) -> summary
-rows (stored, replacing the previous version atomically).  Rerunning after a
+rows (stored in a new folder).  Rerunning after a
 stop rebuilds the same tables from the same inputs.
 """
 
