@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from tillroll.config import SummaryConfig
 from tillroll.operators.net_sales import net_receipts, resolve_dimensions
@@ -55,6 +56,15 @@ def test_history_is_read_for_the_dates_that_arrive(spark, data_dir, scratch, cap
     assert kept.count() > 0 and sink.earlier("receipts_seen", 1, day.limit(0), columns) is None
 
 
+def test_a_month_is_written_where_its_rows_are(spark, data_dir, scratch):
+    """One task for each month would have to take and sort a large share of the table."""
+    tables = read_sales_tables(spark, f"{data_dir}/sf0.001")
+    sink = NetLinesSink(spark, TableStore(spark, scratch), resolve_dimensions(tables, SummaryConfig()), SummaryConfig())
+    sink.apply(_widen(tables.header, "header").unionByName(_widen(tables.detail, "detail")).repartition(3), 0)
+    for kept in ("receipts_seen", "lines_seen"):
+        assert len(list(Path(scratch).glob(f"{kept}/month=202406/batch_id=0/*.parquet"))) == 3
+
+
 def test_results_stay_readable_after_later_writes(spark, scratch):
     store = TableStore(spark, scratch)
     first = store.write(spark.range(3), "t")

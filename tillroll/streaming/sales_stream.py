@@ -120,8 +120,9 @@ class NetLinesSink:
                 .drop("month", "batch_id"))
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        # Each task writes the months that it has: moving the rows to one task a month would shuffle and sort them all.
         (df.withColumn("month", F.floor(F.col("date_id") / 100).cast("int")).withColumn("batch_id", F.lit(batch_id))
-           .repartition("month").sortWithinPartitions("month", "date_id")
+           .sortWithinPartitions("month", "batch_id", "date_id")
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("month", "batch_id").parquet(self.store.folder(name)))
 
