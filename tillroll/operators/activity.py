@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import LOYALTY_DISCOUNT, NO_DISCOUNT, REGULAR_PRICE, SENIOR_DISCOUNT, SummaryConfig
 from tillroll.functions.dates import Periods
+from tillroll.functions.text import is_identified
 from tillroll.sources.schemas import ACTIVITY_MONEY
 
 GROUP = ("customer_id", "discount_level", "store_name")
@@ -104,15 +105,29 @@ def receipt_and_item_rows(lines: DataFrame, periods: Periods) -> DataFrame:
                  F.max(periods.in_prior_3m(d).cast("int")).alias("prior_3m_visits")))
 
 
-def activity_from_keyed(rows: DataFrame) -> DataFrame:
-    """Count and sum keyed rows into one activity row per group."""
+# Partitions over which the rows of each blank or NULL customer id are spread.
+ANONYMOUS_PARTS = 64
+
+
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with each identified customer's in one partition, so that later groupings need no further shuffle.
+
+    Rows without a customer may be a large share of the table. They are spread by ``key``; their
+    ``part`` (0 for identified customers) belongs in the groupings.
+    """
+    part = F.when(is_identified("customer_id"), F.lit(0)).otherwise(F.pmod(F.xxhash64(key), F.lit(ANONYMOUS_PARTS)).cast("int"))
+    return rows.withColumn("part", part).repartition("customer_id", "part")
+
+
+def activity_from_keyed(rows: DataFrame, more: tuple[Column, ...] = ()) -> DataFrame:
+    """Count and sum keyed rows into one activity row per group, with ``more`` aggregates."""
     receipt = F.col("kind") == RECEIPT
 
     def over_receipts(c: str) -> Column:
         return F.sum(F.when(receipt, F.col(c)))
 
     money = ("total_spend", *PERIOD_SPENDS, *SPEND_BUCKETS)
-    return (rows
+    found = (rows
             .groupBy(*GROUP)
             .agg(F.min("first_visit").alias("first_visit"),
                  F.max("last_visit").alias("last_visit"),
@@ -120,8 +135,8 @@ def activity_from_keyed(rows: DataFrame) -> DataFrame:
                  *[from_cents(over_receipts(m)).alias(m) for m in money],
                  over_receipts("last_3m_visits").cast("long").alias("last_3m_visits"),
                  over_receipts("prior_3m_visits").cast("long").alias("prior_3m_visits"),
-                 F.count_if(~receipt).alias("distinct_items"))
-            .select(*ACTIVITY_COLUMNS))
+                 F.count_if(~receipt).alias("distinct_items"), *more))
+    return found.select(*ACTIVITY_COLUMNS, *found.columns[len(ACTIVITY_COLUMNS):])
 
 
 def customer_store_activity(lines: DataFrame, cfg: SummaryConfig) -> DataFrame:

@@ -9,9 +9,12 @@ item. Neither depends on the run's clock. A load is applied in three steps:
    new receipts, so a late line of an early receipt and a late receipt of
    early lines both count, and nothing counted before is counted again;
 2. their compact rows are added to those of earlier loads;
-3. activity rows of the touched groups, and summary rows of the touched customers
-   (or anonymous stores), are computed anew and added. Readers take the
-   newest row per key; untouched rows stay as stored.
+3. activity rows of the touched groups are computed anew from the compact rows, and
+   summary rows of the touched customers (or anonymous stores) from the activity
+   rows, and added. Readers take the newest row per key; untouched rows stay as stored.
+
+Both the new lines and the compact rows are shuffled once, by customer; all
+groupings then work within a partition.
 
 Files are only ever added, and each load counts once however often it was
 written. So a load may be repeated, stopped midway or run beside another.
@@ -19,7 +22,6 @@ written. So a load may be repeated, stopped midway or run beside another.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 from operator import and_
@@ -29,9 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.config import SummaryConfig
-from tillroll.operators.activity import GROUP, activity_from_keyed
+from tillroll.operators.activity import GROUP, activity_from_keyed, gathered
 from tillroll.functions.text import is_blank
-from tillroll.operators.net_sales import Dimensions, net_sales_lines, resolve_dimensions
+from tillroll.operators.net_sales import BROADCAST_BYTES, Dimensions, byte_sizes, net_sales_lines, resolve_dimensions
 from tillroll.operators.summary import ROW_KEY, customer_summary_rows, with_row_key
 from tillroll.plans.snapshots import first_purchases, keyed_rows_at, receipt_days
 from tillroll.sources.schemas import CUSTOMER_SUMMARY, NET_SALES_LINES
@@ -75,9 +77,9 @@ class ActivityState:
     def __init__(self, store: TableStore, cfg: SummaryConfig):
         self.store, self.cfg = store, cfg
         spark = store.spark
-        no_lines = spark.createDataFrame([], NET_SALES_LINES)
+        no_lines = gathered(spark.createDataFrame([], NET_SALES_LINES), "trx_key")
         days, firsts = receipt_days(no_lines), first_purchases(no_lines)
-        activity = activity_from_keyed(keyed_rows_at(days, firsts, cfg))
+        activity = activity_from_keyed(keyed_rows_at(gathered(days, "trx_key"), gathered(firsts, "item_id"), cfg))
         seen = T.StructField("seen", T.LongType())
         self.days = LoadedTable(store, "receipt_days", days.schema)
         self.firsts = LoadedTable(store, "first_purchases", firsts.schema)
@@ -87,38 +89,46 @@ class ActivityState:
 
     def merge(self, lines: DataFrame, load: int) -> DataFrame:
         """Add a load's net sales lines and the activity rows that they change; returns the changed groups."""
-        lines = lines.persist()
+        lines = gathered(lines, "trx_key").persist()
         try:
             self.firsts.add(first_purchases(lines), load)
             self.days.add(receipt_days(lines), load)
         finally:
             lines.unpersist()
-        touched = self.days.read().where(F.col("load") == load).select(*GROUP).distinct()
-        self.activity_rows.add(self._activity(lambda rows: _matching(rows, touched, GROUP, "left_semi")), load)
+        touched = self.store.write(self.days.read().where(F.col("load") == load).select(*GROUP).distinct(), "touched_groups")
+        self.activity_rows.add(self._activity(touched, load), load)
         return touched
 
     def refresh_summary(self, touched: DataFrame, load: int) -> DataFrame:
         """Add new summary rows for the customers (or anonymous stores) of ``touched`` groups; returns the summary."""
         keys = with_row_key(touched).select(*ROW_KEY).distinct()
-        activity = self.store.write(self._activity(
-            lambda rows: _matching(with_row_key(rows), keys, ROW_KEY, "left_semi").drop("anonymous_store")), "touched_activity")
+        activity = self.store.write(
+            _matching(with_row_key(self._current()), keys, ROW_KEY, "left_semi").drop("anonymous_store"), "touched_activity")
         seen = with_row_key(activity).groupBy(*ROW_KEY).agg(F.sum("seen").alias("seen"))
         fresh = _summary_keys(customer_summary_rows(activity.drop("seen"), self.cfg))
         self.summary_rows.add(_joined(fresh, seen, ROW_KEY), load)
         return self.summary()
 
-    def _activity(self, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Activity rows of the chosen groups from all loads, with the number of receipt rows ``seen`` for each."""
-        days = chosen(self.days.read()).dropDuplicates([*GROUP, "trx_key", "sale_date", "load"])
-        firsts = chosen(self.firsts.read()).groupBy(*GROUP, "item_id").agg(F.min("first_date").alias("first_date"))
-        seen = days.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("seen"))
-        return _joined(activity_from_keyed(keyed_rows_at(days, firsts, self.cfg)), seen, GROUP)
+    def _activity(self, touched: DataFrame | None = None, load: int | None = None) -> DataFrame:
+        """Activity rows from all loads, with the number of receipt rows ``seen`` for each; of the groups that a load touched, if given."""
+        days, firsts = self.days.read(), self.firsts.read()
+        if touched is not None and byte_sizes([touched])[0] <= BROADCAST_BYTES:  # few groups: leave the others' rows where they are
+            days, firsts = (_matching(rows, F.broadcast(touched), GROUP, "left_semi") for rows in (days, firsts))
+        days = gathered(days, "trx_key").dropDuplicates([*GROUP, "part", "trx_key", "sale_date", "load"])
+        firsts = gathered(firsts, "item_id").groupBy(*GROUP, "part", "item_id").agg(F.min("first_date").alias("first_date"))
+        new = F.lit(True) if load is None else F.col("load") == load
+        keyed = keyed_rows_at(days, firsts, self.cfg, (F.count(F.lit(1)).alias("seen"), F.max(new).alias("new")))
+        rows = activity_from_keyed(keyed, (F.sum("seen").alias("seen"), F.max("new").alias("new")))
+        return rows.where("new").drop("new")
+
+    def _current(self) -> DataFrame:
+        if self.cfg.as_of is None:  # stored rows have the periods of an earlier clock
+            return self._activity()
+        return _newest(self.activity_rows, GROUP)
 
     def activity(self) -> DataFrame:
         """The activity table with all loads merged."""
-        if self.cfg.as_of is None:  # stored rows have the periods of an earlier clock
-            return self._activity(lambda rows: rows).drop("seen")
-        return _newest(self.activity_rows, GROUP).drop("seen")
+        return self._current().drop("seen")
 
     def summary(self) -> DataFrame:
         """The summary with all refreshes merged."""

@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import SummaryConfig
@@ -55,17 +55,18 @@ def snapshot_config(base: SummaryConfig, month: date) -> SummaryConfig:
 
 
 def receipt_days(lines: DataFrame) -> DataFrame:
-    """Spend per (group, receipt, sale date), in cents, in total and per bucket."""
+    """Spend per (group, receipt, sale date) of gathered lines, in cents, in total and per bucket."""
     buckets = bucket_conditions()
     return (lines.withColumn("cents", to_cents(F.col("amount")))
-            .groupBy(*GROUP, "trx_key", "sale_date")
+            .groupBy(*GROUP, "part", "trx_key", "sale_date")
             .agg(F.sum("cents").alias("total_spend"),
-                 *[sum_if(c, "cents").alias(b) for b, c in buckets.items()]))
+                 *[sum_if(c, "cents").alias(b) for b, c in buckets.items()])
+            .drop("part"))
 
 
 def first_purchases(lines: DataFrame) -> DataFrame:
-    """First sale date of each item per group."""
-    return lines.groupBy(*GROUP, "item_id").agg(F.min("sale_date").alias("first_date"))
+    """First sale date of each item per group and part of gathered lines."""
+    return lines.groupBy(*GROUP, "part", "item_id").agg(F.min("sale_date").alias("first_date")).drop("part")
 
 
 def stored_history(lines: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
@@ -80,13 +81,13 @@ def stored_history(lines: DataFrame, store: TableStore) -> tuple[DataFrame, Data
     return days, firsts
 
 
-def keyed_rows_at(days: DataFrame, firsts: DataFrame, cfg: SummaryConfig) -> DataFrame:
-    """The activity step's keyed rows for one window and clock, from the compact tables."""
+def keyed_rows_at(days: DataFrame, firsts: DataFrame, cfg: SummaryConfig, more: tuple[Column, ...] = ()) -> DataFrame:
+    """The activity step's keyed rows for one window and clock, from the gathered compact tables; receipts with ``more`` aggregates."""
     periods = Periods.from_as_of(cfg.resolved().as_of)
     window = F.col("sale_date").between(F.lit(cfg.window_start), F.lit(cfg.window_end))
     d = F.col("sale_date")
     receipts = (days.where(window)
-                .groupBy(*GROUP, "trx_key")
+                .groupBy(*GROUP, "part", "trx_key")
                 .agg(F.min("sale_date").alias("first_visit"),
                      F.max("sale_date").alias("last_visit"),
                      F.sum("total_spend").alias("total_spend"),
@@ -94,10 +95,8 @@ def keyed_rows_at(days: DataFrame, firsts: DataFrame, cfg: SummaryConfig) -> Dat
                        for p, c in period_conditions(periods).items()],
                      *[F.sum(b).alias(b) for b in SPEND_BUCKETS],
                      F.max(periods.in_last_3m(d).cast("int")).alias("last_3m_visits"),
-                     F.max(periods.in_prior_3m(d).cast("int")).alias("prior_3m_visits"))
-                .select(*GROUP, F.lit(RECEIPT).alias("kind"), F.col("trx_key").alias("key"),
-                        "first_visit", "last_visit", "total_spend", *PERIOD_SPENDS,
-                        *SPEND_BUCKETS, "last_3m_visits", "prior_3m_visits"))
+                     F.max(periods.in_prior_3m(d).cast("int")).alias("prior_3m_visits"), *more)
+                .withColumn("kind", F.lit(RECEIPT)).withColumnRenamed("trx_key", "key").drop("part"))
     items = (firsts.where(F.col("first_date").between(F.lit(cfg.window_start),
                                                       F.lit(cfg.window_end)))
              .select(*GROUP, F.lit(ITEM).alias("kind"), F.col("item_id").alias("key")))
