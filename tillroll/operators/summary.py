@@ -54,13 +54,15 @@ def _row_choice(spend: str) -> Column:
 
 
 def customer_totals(activity: DataFrame, cfg: SummaryConfig,
-                    item_counts: DataFrame | None = None) -> DataFrame:
+                    item_counts: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
     """Sum activity into one row per summary key, choosing main store and type.
 
     ``item_counts`` (customer_id, anonymous_store, basket_diversity) replaces
-    the summed per-group distinct items when given.
+    the summed per-group distinct items when given. ``as_of`` names a column that
+    tells apart the activity of several dates; each then has its own rows.
     """
     keyed = with_row_key(activity)
+    row_key = (*ROW_KEY, as_of) if as_of else ROW_KEY
     common = [
         F.min("first_visit").alias("first_visit"),
         F.max("last_visit").alias("last_visit"),
@@ -68,10 +70,10 @@ def customer_totals(activity: DataFrame, cfg: SummaryConfig,
         *[F.sum(c).cast("long").alias(c) for c in SUMMED_COUNTS],
     ]
     if cfg.main_store_by == "store":
-        per_store = (keyed.groupBy(*ROW_KEY, "store_name")
+        per_store = (keyed.groupBy(*row_key, "store_name")
                      .agg(*common,
                           F.min(_row_choice("total_spend")).alias("row_choice")))
-        totals = (per_store.groupBy(*ROW_KEY)
+        totals = (per_store.groupBy(*row_key)
                   .agg(F.min("first_visit").alias("first_visit"),
                        F.max("last_visit").alias("last_visit"),
                        *[F.sum(m).cast(MONEY).alias(m) for m in SUMMED_MONEY],
@@ -81,7 +83,7 @@ def customer_totals(activity: DataFrame, cfg: SummaryConfig,
                                       F.col("store_name"))).alias("store_choice")))
         chosen_store = F.col("store_choice.store_name")
     else:
-        totals = keyed.groupBy(*ROW_KEY).agg(
+        totals = keyed.groupBy(*row_key).agg(
             *common, F.min(_row_choice("total_spend")).alias("row_choice"))
         chosen_store = F.col("row_choice.store_name")
 
@@ -114,9 +116,13 @@ def distinct_item_counts(lines: DataFrame) -> DataFrame:
             .groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("basket_diversity")))
 
 
-def summary_metrics(totals: DataFrame, cfg: SummaryConfig) -> DataFrame:
-    """Derive the 32 summary columns from summed totals."""
+def summary_metrics(totals: DataFrame, cfg: SummaryConfig, as_of: str | None = None) -> DataFrame:
+    """Derive the 32 summary columns from summed totals, as of the dates in the column ``as_of`` (kept) if given."""
     periods = Periods.from_as_of(cfg.resolved().as_of)
+
+    def days_since(visit: str) -> Column:
+        return F.datediff(F.col(as_of), F.col(visit)) if as_of else periods.days_to_as_of(F.col(visit))
+
     truncate = cfg.integer_division
     total, visits = F.col("total_spend"), F.col("total_visits")
     tenure = F.datediff(F.col("last_visit"), F.col("first_visit"))
@@ -137,9 +143,9 @@ def summary_metrics(totals: DataFrame, cfg: SummaryConfig) -> DataFrame:
         "sale_price_spend": F.col("sale_price_spend"),
         "sale_price_pct": share_pct(F.col("sale_price_spend"), total),
         "last_visit": F.col("last_visit"),
-        "days_since_last_visit": periods.days_to_as_of(F.col("last_visit")),
+        "days_since_last_visit": days_since("last_visit"),
         "first_visit": F.col("first_visit"),
-        "days_since_first_visit": periods.days_to_as_of(F.col("first_visit")),
+        "days_since_first_visit": days_since("first_visit"),
         "tenure_days": tenure,
         "avg_days_between_visits": mean_gap(tenure, visits, truncate=truncate),
         "avg_spend_per_visit": F.try_divide(total.cast("double"), visits.cast("double")),
@@ -156,7 +162,7 @@ def summary_metrics(totals: DataFrame, cfg: SummaryConfig) -> DataFrame:
                                   truncate=truncate),
     }
     assert tuple(cols) == SUMMARY_COLUMNS
-    return totals.select(*[c.alias(n) for n, c in cols.items()])
+    return totals.select(*[c.alias(n) for n, c in cols.items()], *([as_of] if as_of else []))
 
 
 def item_counts_from_keyed(keyed: DataFrame) -> DataFrame:
@@ -168,8 +174,8 @@ def item_counts_from_keyed(keyed: DataFrame) -> DataFrame:
 
 def customer_summary_rows(activity: DataFrame, cfg: SummaryConfig,
                           lines: DataFrame | None = None,
-                          item_counts: DataFrame | None = None) -> DataFrame:
-    """All summary rows (identified and anonymous), unordered.
+                          item_counts: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
+    """All summary rows (identified and anonymous), unordered; for each date in the column ``as_of`` if given.
 
     With ``cfg.diversity == 'distinct'`` the distinct items per row come from
     ``item_counts`` if given, else from the net sales ``lines``.
@@ -180,7 +186,7 @@ def customer_summary_rows(activity: DataFrame, cfg: SummaryConfig,
         item_counts = distinct_item_counts(lines)
     elif cfg.diversity != "distinct":
         item_counts = None
-    return summary_metrics(customer_totals(activity, cfg, item_counts), cfg)
+    return summary_metrics(customer_totals(activity, cfg, item_counts, as_of), cfg, as_of)
 
 
 def order_summary(summary: DataFrame) -> DataFrame:
