@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import SALES_DETAIL, SALES_HEADER
@@ -26,10 +26,8 @@ LINE_COLUMNS = ("item_id", "quantity", "amount", "discount_type", "price_type",
 RECEIPT_COLUMNS = ("store_id", "register_no", "customer_id", "discount_level", "header_is_net_sales", "trx_time")
 COLUMNS = (*LINE, *LINE_COLUMNS, *RECEIPT_COLUMNS)
 
-
-def _one_per(rows: DataFrame, key: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
-    """One row for each key. Copies are equal; should they differ, the smallest wins whatever the order of arrival."""
-    return rows.groupBy(*key).agg(F.min(F.struct(*values)).alias("kept")).select(*key, "kept.*")
+# Rows of a date, on average, that one task brings into the history.
+ROWS_PER_PART = 1_000_000
 
 
 class SalesHistory:
@@ -52,7 +50,8 @@ class SalesHistory:
         lines = detail.withColumnRenamed("is_net_sales", "line_is_net_sales").select(*LINE, *LINE_COLUMNS, F.lit(True).alias("is_line"))
         receipts = header.withColumnRenamed("is_net_sales", "header_is_net_sales").select(*RECEIPT, *RECEIPT_COLUMNS, F.lit(False).alias("is_line"))
         load = uuid.uuid4().hex
-        path, waiting = self._write_by_date(lines.unionByName(receipts, allowMissingColumns=True), f"arrivals/{load}")
+        rows = lines.unionByName(receipts, allowMissingColumns=True).hint("rebalance", "date_id")
+        path, waiting = self._write_by_date(rows, f"arrivals/{load}")
         self._add_partitions(self.arrivals, {f"date_id={d}, load='{load}'": f"{path}/date_id={d}" for d in waiting})
         while waiting:
             seen = self._loads_by_date(waiting)
@@ -65,7 +64,7 @@ class SalesHistory:
         path = f"{self.folder}/{name}"
         written = Observation()
         dates = F.array_join(F.collect_set(F.col("date_id").cast("string")), " ").alias("dates")
-        rows.observe(written, dates).hint("rebalance", "date_id").write.partitionBy("date_id").parquet(path)
+        rows.observe(written, dates).write.partitionBy("date_id").parquet(path)
         return path, set(map(int, written.get["dates"].split()))
 
     def _partitions(self, table: str) -> list[dict[str, str]]:
@@ -84,12 +83,27 @@ class SalesHistory:
                 loads[int(part["date_id"])].add(part["load"])
         return loads
 
+    def _arrived(self, dates: Iterable[int]) -> DataFrame:
+        return self.spark.table(self.arrivals).where(F.col("date_id").isin(list(dates)))
+
+    def built(self, dates: Iterable[int], parts: int) -> DataFrame:
+        """The history of the dates from their arrivals.
+
+        Rows are shuffled once, by date and ``parts`` groups of receipts. Lines then meet their receipts, copies are
+        removed and dates are written where the rows are. Copies are equal; should they differ, the smallest wins
+        whatever the order of arrival.
+        """
+        arrived = (self._arrived(dates).withColumn("part", F.pmod(F.xxhash64("trx_key"), F.lit(parts)).cast("int"))
+                   .repartition("date_id", "part"))
+        receipt = F.min(F.when(~F.col("is_line") & F.col("trx_key").isNotNull(), F.struct(*RECEIPT_COLUMNS)))
+        lines = (arrived.withColumn("receipt", receipt.over(Window.partitionBy(*RECEIPT, "part"))).where("is_line")
+                 .groupBy(*LINE, "part").agg(F.min(F.struct(*LINE_COLUMNS)).alias("line"), F.min("receipt").alias("receipt")))
+        return lines.select(*LINE, "line.*", "receipt.*").select(*COLUMNS)
+
     def _publish(self, loads: dict[int, set[str]]) -> None:
         """Build the history of the given dates from their arrivals and show it to readers."""
-        arrived = self.spark.table(self.arrivals).where(F.col("date_id").isin(list(loads)))
-        lines = _one_per(arrived.where("is_line"), LINE, LINE_COLUMNS)
-        receipts = _one_per(arrived.where("NOT is_line"), RECEIPT, RECEIPT_COLUMNS)
-        path, built = self._write_by_date(lines.join(receipts, list(RECEIPT), "left").select(*COLUMNS), f"history/{uuid.uuid4().hex}")
+        parts = 1 + self._arrived(loads).count() // (len(loads) * ROWS_PER_PART)
+        path, built = self._write_by_date(self.built(loads, parts), f"history/{uuid.uuid4().hex}")
         known = {int(p["date_id"]) for p in self._partitions(self.name)}
         self._add_partitions(self.name, {f"date_id={d}": f"{path}/date_id={d}" for d in built - known})
         for d in built & known:
