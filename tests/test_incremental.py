@@ -33,6 +33,14 @@ def test_merge_then_repeat(spark, data_dir, scratch, cutoff):
     assert_same_rows(summary, con, summary_sql.CUSTOMER_SUMMARY_SQL)
 
 
+def test_summary_is_refreshed_from_the_activity_rows(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    state = ActivityState(TableStore(spark, scratch), CFG)
+    touched = state.merge(net_sales_lines(read_sales_tables(spark, root), CFG), 1)
+    state.days = state.firsts = None  # the receipts and items are not read again
+    assert_same_rows(state.refresh_summary(touched, 1), duck_connection(root), summary_sql.CUSTOMER_SUMMARY_SQL)
+
+
 def test_loads_at_the_same_time_end_as_one_after_the_other(spark, data_dir, scratch):
     root, cutoff = f"{data_dir}/sf0.001", datetime(2024, 9, 1)
     tables = read_sales_tables(spark, root)

@@ -78,3 +78,35 @@ def test_dimensions_are_broadcast_by_size_in_bytes(spark):
     assert byte_sizes([wide, wide.limit(0)]) == [132, 0]
     plan = lambda limit: bounded_broadcast(wide, 132, limit)._jdf.queryExecution().analyzed().toString()
     assert "ResolvedHint" in plan(132) and "ResolvedHint" not in plan(131)
+
+
+def _shuffles(spark, df) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange", _explain(spark, df), re.M))
+
+
+def test_loaded_lines_are_shuffled_once(spark, data_dir):
+    from tillroll.operators.activity import gathered
+    from tillroll.plans.snapshots import first_purchases, receipt_days
+    lines = net_sales_lines(read_sales_tables(spark, f"{data_dir}/sf0.001"), SummaryConfig())
+    before = _shuffles(spark, lines)
+    for compact in (receipt_days, first_purchases):
+        assert _shuffles(spark, compact(gathered(lines, "trx_key"))) == before + 1
+
+
+def test_snapshots_of_all_months_take_one_shuffle(spark):
+    from datetime import date
+
+    from tillroll.operators.summary import customer_summary_rows
+    from tillroll.plans.snapshots import activity_by_month, month_starts, snapshot_config
+    from tillroll.sources.schemas import NET_SALES_LINES
+    configs = [snapshot_config(SummaryConfig(), m) for m in month_starts(date(2024, 7, 1), date(2025, 4, 1))]
+    lines = spark.createDataFrame([], NET_SALES_LINES).repartition("customer_id")
+    assert _shuffles(spark, customer_summary_rows(activity_by_month(lines, configs), configs[-1], as_of="as_of_date")) == 1
+
+
+def test_history_is_built_with_one_shuffle(spark, scratch):
+    import uuid
+
+    from tillroll.sources.sales_history import SalesHistory
+    history = SalesHistory(spark, f"history_{uuid.uuid4().hex}", scratch)
+    assert _shuffles(spark, history.built([20240614], 2)) == 1

@@ -89,7 +89,7 @@ class ActivityState:
 
     def merge(self, lines: DataFrame, load: int) -> DataFrame:
         """Add a load's net sales lines and the activity rows that they change; returns the changed groups."""
-        lines = gathered(lines, "trx_key").persist()
+        lines = gathered(lines.select(*GROUP, "trx_key", "item_id", "sale_date", "amount", "discount_type", "price_type"), "trx_key").persist()
         try:
             self.firsts.add(first_purchases(lines), load)
             self.days.add(receipt_days(lines), load)
