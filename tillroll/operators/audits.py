@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.partitions import enough_parts
 from tillroll.functions.text import clean
 
 
 def duplicate_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows (all columns, NULLs equal), copies and repeated rows of a table."""
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("times"))
+    parts = enough_parts(df, df.count())
+    rows = df.repartition(*parts, *df.columns) if parts else df
+    counted = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("times"))
     return (counted
             .agg(F.sum("times").cast("long").alias("rows"),
                  F.count(F.lit(1)).alias("distinct_rows"),
