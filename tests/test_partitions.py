@@ -6,6 +6,7 @@ import pytest
 
 from tillroll.functions import partitions
 from tillroll.operators.audits import duplicate_profile
+from tillroll.plans import queries, summary_job
 
 
 @pytest.fixture
@@ -18,3 +19,10 @@ def test_duplicates_are_counted_in_parts_that_do_not_grow(spark, small_tasks):
     found = duplicate_profile(rows, "t")
     assert "RepartitionByExpression [a#" in found._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in found.collect()] == [("t", 1000, 900, 100, 100)]
+
+
+def test_segment_history_joins_the_sales_once(spark, data_dir, monkeypatch):
+    def again(*_):
+        raise AssertionError("the summary joined lines that the history has stored")
+    monkeypatch.setattr(summary_job, "net_sales_lines", again)
+    assert queries.segment_feature_drift(spark, f"{data_dir}/sf0.001").count() > 0

@@ -29,7 +29,7 @@ from tillroll.plans.return_forecast import customer_return_forecast as forecast
 from tillroll.plans.segment_job import (Segmentation, elbow_curve as sweep, fit_segments,
                                         mllib_segments, run_segmentation, score_snapshot,
                                         segment_csv_export)
-from tillroll.plans.snapshots import month_starts, summary_snapshots
+from tillroll.plans.snapshots import history_lines, month_starts, summary_snapshots
 from tillroll.plans.summary_job import SummaryRun, build_activity, run_summary
 from tillroll.sources import csv_files
 from tillroll.sources.sales_history import SalesHistory, loaded_between
@@ -414,19 +414,26 @@ HISTORY_START = datetime(2025, 1, 1)
 
 def customer_summary_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The summary recomputed at each month start from 2024-07-01 to 2025-04-01."""
-    store = TableStore.for_run(spark, "summary_snapshots", root.rstrip("/"), STANDARD)
-    return summary_snapshots(_tables(spark, root), STANDARD, store,
-                             SNAPSHOT_MONTHS)
+    return summary_snapshots(_tables(spark, root), STANDARD, _snapshot_store(spark, root), SNAPSHOT_MONTHS)
+
+
+def _snapshot_store(spark: SparkSession, root: str) -> TableStore:
+    return TableStore.for_run(spark, "summary_snapshots", root.rstrip("/"), STANDARD)
 
 
 SNAPSHOT_MONTHS = month_starts(date(2024, 7, 1), date(2025, 4, 1))
 
 
 def _labelled_history(spark: SparkSession, root: str):
-    """All monthly snapshots labelled with the segments of the current summary, and their model."""
-    seg = _segmentation(spark, root)
-    store = summary_store(spark, root, STANDARD)
-    rows = segment_history.label_snapshots(customer_summary_snapshots(spark, root), seg.scaling, seg.fit, SEGMENTS)
+    """All monthly snapshots labelled with the segments of the current summary, and their model.
+
+    The newest snapshot's window is the summary's own, so both are made from the same stored lines.
+    """
+    tables, store, history = _tables(spark, root), summary_store(spark, root, STANDARD), _snapshot_store(spark, root)
+    lines = history_lines(tables, STANDARD, history, SNAPSHOT_MONTHS)
+    seg = run_segmentation(run_summary(tables, STANDARD, store, lines=lines).summary, SEGMENTS, store, "customer_segments")
+    snapshots = summary_snapshots(tables, STANDARD, history, SNAPSHOT_MONTHS, lines)
+    rows = segment_history.label_snapshots(snapshots, seg.scaling, seg.fit, SEGMENTS)
     return store.write(rows, "labelled_snapshots"), seg.fit
 
 

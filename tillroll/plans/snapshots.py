@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import SummaryConfig
 from tillroll.functions.dates import Periods
+from tillroll.functions.partitions import enough_parts
 from tillroll.functions.text import is_blank, is_identified
 from tillroll.operators.activity import (GROUP, ITEM, PERIOD_SPENDS, RECEIPT, SPEND_BUCKETS,
                                          bucket_conditions, from_cents, period_conditions, sum_if, to_cents)
@@ -147,15 +148,22 @@ def activity_by_month(lines: DataFrame, configs: list[SummaryConfig]) -> DataFra
                  *[spend(m).alias(m) for m in money], *[spend("total_spend", c).alias(name) for name, c in spans.items()]))
 
 
+def history_lines(tables: SalesTables, base: SummaryConfig, store: TableStore, months: list[date]) -> DataFrame:
+    """The stored net sales lines of the newest month's window, which is the widest."""
+    return store.write(net_sales_lines(tables, snapshot_config(base, max(months)))
+                       .select(*GROUP, "trx_key", "item_id", "sale_date", "amount", "discount_type", "price_type"), "history_lines")
+
+
 def summary_snapshots(tables: SalesTables, base: SummaryConfig, store: TableStore,
-                      months: list[date]) -> DataFrame:
-    """Compute and store one summary per month start; return all of them."""
-    lines = store.write(net_sales_lines(tables, snapshot_config(base, max(months))).where(F.col("customer_id").isNotNull())
-                        .select(*GROUP, "trx_key", "item_id", "sale_date", "amount", "discount_type", "price_type"), "history_lines")
+                      months: list[date], lines: DataFrame | None = None) -> DataFrame:
+    """Compute and store one summary per month start; return all of them. ``lines`` are their ``history_lines``, if there already."""
+    if lines is None:
+        lines = history_lines(tables, base, store, months)
+    by_customer = (*enough_parts(lines, lines.count()), "customer_id")
     parts = []
     for some in (months[i:i + TOGETHER] for i in range(0, len(months), TOGETHER)):
         configs = [snapshot_config(base, month) for month in some]
-        for rows in (lines.where(is_identified("customer_id")).repartition("customer_id"), lines.where(is_blank("customer_id"))):
+        for rows in (lines.where(is_identified("customer_id")).repartition(*by_customer), lines.where(is_blank("customer_id"))):
             parts.append(customer_summary_rows(activity_by_month(rows, configs), configs[-1], as_of="as_of_date"))
     out = reduce(DataFrame.unionByName, parts)
     path = store.new_folder("customer_summary_snapshots")

@@ -33,27 +33,31 @@ class SummaryRun:
 
 
 def build_activity(tables: SalesTables, cfg: SummaryConfig, store: TableStore,
-                   name: str = "customer_store_activity") -> tuple[DataFrame, DataFrame]:
-    """Net sales lines and the stored activity table built from them."""
-    lines = net_sales_lines(tables, cfg, resolve_dimensions(tables, cfg))
+                   name: str = "customer_store_activity", lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Net sales lines (or the given ones) and the stored activity table built from them."""
+    if lines is None:
+        lines = net_sales_lines(tables, cfg, resolve_dimensions(tables, cfg))
     activity = store.write(customer_store_activity(lines, cfg), name)
     return lines, activity
 
 
 def run_summary(tables: SalesTables, cfg: SummaryConfig, store: TableStore,
-                summary_name: str = "customer_summary") -> SummaryRun:
+                summary_name: str = "customer_summary", lines: DataFrame | None = None) -> SummaryRun:
     """Build and store the activity table and the customer summary.
 
+    ``lines`` are the net sales lines of ``cfg``, if a job has them already.
+
     With distinct basket diversity the keyed receipt and item rows are kept
     as well; both the activity and the distinct item counts derive from
     them, so the detail-to-receipt join still runs once.
     """
     cfg = cfg.resolved()
     if cfg.diversity != "distinct":
-        lines, activity = build_activity(tables, cfg, store)
+        lines, activity = build_activity(tables, cfg, store, lines=lines)
         summary = store.write(customer_summary_rows(activity, cfg), summary_name)
         return SummaryRun(cfg, lines, activity, summary)
-    lines = net_sales_lines(tables, cfg, resolve_dimensions(tables, cfg))
+    if lines is None:
+        lines = net_sales_lines(tables, cfg, resolve_dimensions(tables, cfg))
     keyed = store.write(receipt_and_item_rows(lines, Periods.from_as_of(cfg.as_of)),
                           "activity_state")
     activity = store.write(activity_from_keyed(keyed), "customer_store_activity")
