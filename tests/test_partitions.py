@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tillroll.functions import partitions
+from tillroll.operators.activity import gathered
 from tillroll.operators.audits import duplicate_profile
 from tillroll.plans import queries, summary_job
 
@@ -21,6 +22,12 @@ def test_duplicates_are_counted_in_parts_that_do_not_grow(spark, small_tasks):
     assert [tuple(r) for r in found.collect()] == [("t", 1000, 900, 100, 100)]
 
 
+def test_gathered_rows_are_spread_over_more_parts_as_they_grow(spark, small_tasks):
+    rows = spark.range(1000).selectExpr("cast(id as string) customer_id", "id trx_key")
+    assert gathered(rows, "trx_key", 1000).rdd.getNumPartitions() == 100
+    assert gathered(rows, "trx_key", 2000).rdd.getNumPartitions() == 200
+
+
 def test_segment_history_joins_the_sales_once(spark, data_dir, monkeypatch):
     def again(*_):
         raise AssertionError("the summary joined lines that the history has stored")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import LOYALTY_DISCOUNT, NO_DISCOUNT, REGULAR_PRICE, SENIOR_DISCOUNT, SummaryConfig
 from tillroll.functions.dates import Periods
+from tillroll.functions.partitions import enough_parts
 from tillroll.functions.text import is_identified
 from tillroll.sources.schemas import ACTIVITY_MONEY
 
@@ -109,14 +110,14 @@ def receipt_and_item_rows(lines: DataFrame, periods: Periods) -> DataFrame:
 ANONYMOUS_PARTS = 64
 
 
-def gathered(rows: DataFrame, key: str) -> DataFrame:
+def gathered(rows: DataFrame, key: str, count: int = 0) -> DataFrame:
     """The rows with each identified customer's in one partition, so that later groupings need no further shuffle.
 
     Rows without a customer may be a large share of the table. They are spread by ``key``; their
-    ``part`` (0 for identified customers) belongs in the groupings.
+    ``part`` (0 for identified customers) belongs in the groupings. ``count`` is the number of rows at most, if known.
     """
     part = F.when(is_identified("customer_id"), F.lit(0)).otherwise(F.pmod(F.xxhash64(key), F.lit(ANONYMOUS_PARTS)).cast("int"))
-    return rows.withColumn("part", part).repartition("customer_id", "part")
+    return rows.withColumn("part", part).repartition(*enough_parts(rows, count), "customer_id", "part")
 
 
 def activity_from_keyed(rows: DataFrame, more: tuple[Column, ...] = ()) -> DataFrame:

@@ -87,9 +87,9 @@ class ActivityState:
         self.summary_rows = LoadedTable(store, SUMMARY, T.StructType(
             [*CUSTOMER_SUMMARY.fields, T.StructField("anonymous_store", T.StringType()), seen]))
 
-    def merge(self, lines: DataFrame, load: int) -> DataFrame:
-        """Add a load's net sales lines and the activity rows that they change; returns the changed groups."""
-        lines = gathered(lines.select(*GROUP, "trx_key", "item_id", "sale_date", "amount", "discount_type", "price_type"), "trx_key").persist()
+    def merge(self, lines: DataFrame, load: int, rows: int = 0) -> DataFrame:
+        """Add a load's net sales lines (``rows`` at most, if known) and the activity rows that they change; returns the changed groups."""
+        lines = gathered(lines.select(*GROUP, "trx_key", "item_id", "sale_date", "amount", "discount_type", "price_type"), "trx_key", rows).persist()
         try:
             self.firsts.add(first_purchases(lines), load)
             self.days.add(receipt_days(lines), load)
@@ -112,10 +112,11 @@ class ActivityState:
     def _activity(self, touched: DataFrame | None = None, load: int | None = None) -> DataFrame:
         """Activity rows from all loads, with the number of receipt rows ``seen`` for each; of the groups that a load touched, if given."""
         days, firsts = self.days.read(), self.firsts.read()
+        n_days, n_firsts = days.count(), firsts.count()
         if touched is not None and byte_sizes([touched])[0] <= BROADCAST_BYTES:  # few groups: leave the others' rows where they are
             days, firsts = (_matching(rows, F.broadcast(touched), GROUP, "left_semi") for rows in (days, firsts))
-        days = gathered(days, "trx_key").dropDuplicates([*GROUP, "part", "trx_key", "sale_date", "load"])
-        firsts = gathered(firsts, "item_id").groupBy(*GROUP, "part", "item_id").agg(F.min("first_date").alias("first_date"))
+        days = gathered(days, "trx_key", n_days).dropDuplicates([*GROUP, "part", "trx_key", "sale_date", "load"])
+        firsts = gathered(firsts, "item_id", n_firsts).groupBy(*GROUP, "part", "item_id").agg(F.min("first_date").alias("first_date"))
         new = F.lit(True) if load is None else F.col("load") == load
         keyed = keyed_rows_at(days, firsts, self.cfg, (F.count(F.lit(1)).alias("seen"), F.max(new).alias("new")))
         rows = activity_from_keyed(keyed, (F.sum("seen").alias("seen"), F.max("new").alias("new")))

@@ -378,8 +378,9 @@ def activity_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """Activity built from the first load, then merged with the later one by key."""
     tables = _tables(spark, root)
     state = _incremental_state(spark, root, "activity_merge")
-    state.merge(lines_of(split_load(tables, LOAD_CUTOFF), STANDARD), FIRST_LOAD)
-    state.merge(delta_lines(tables, STANDARD, LOAD_CUTOFF), SECOND_LOAD)
+    rows = tables.detail.count()
+    state.merge(lines_of(split_load(tables, LOAD_CUTOFF), STANDARD), FIRST_LOAD, rows)
+    state.merge(delta_lines(tables, STANDARD, LOAD_CUTOFF), SECOND_LOAD, rows)
     return state.activity()
 
 
@@ -389,7 +390,7 @@ def summary_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     state = _incremental_state(spark, root, "summary_refresh")
     for lines, load in ((lines_of(split_load(tables, LOAD_CUTOFF), STANDARD), FIRST_LOAD),
                         (delta_lines(tables, STANDARD, LOAD_CUTOFF), SECOND_LOAD)):
-        summary_now = state.refresh_summary(state.merge(lines, load), load)
+        summary_now = state.refresh_summary(state.merge(lines, load, tables.detail.count()), load)
     return summary_now
 
 

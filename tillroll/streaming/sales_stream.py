@@ -167,7 +167,7 @@ def run_sales_stream(spark: SparkSession, source: str, dimensions: SalesTables,
         try:
             pairs = sink.apply(batch, batch_id)
             if keep in ("activity", "summary"):
-                touched = state.merge(pairs, batch_id + 1)
+                touched = state.merge(pairs, batch_id + 1, pairs.count())
                 if keep == "summary":
                     state.refresh_summary(touched, batch_id + 1)
         finally:
