@@ -110,3 +110,16 @@ def test_history_is_built_with_one_shuffle(spark, scratch):
     from tillroll.sources.sales_history import SalesHistory
     history = SalesHistory(spark, f"history_{uuid.uuid4().hex}", scratch)
     assert _shuffles(spark, history.built([20240614], 2)) == 1
+
+
+def test_cents_become_money_without_a_division(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.activity import from_cents
+    cents = [0, -1, 199, 2**63 - 1, -2**63, None]
+    money = spark.createDataFrame([(c,) for c in cents], "cents long").select(from_cents(F.col("cents")).alias("money"))
+    assert money.dtypes == [("money", "decimal(28,2)")]
+    assert [r[0] for r in money.collect()] == [None if c is None else Decimal(c).scaleb(-2) for c in cents]
+    assert " / " not in money._jdf.queryExecution().optimizedPlan().toString()

@@ -20,6 +20,8 @@ whole group.  The lines are read once; the join is not repeated.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +80,8 @@ def to_cents(amount: Column) -> Column:
 
 
 def from_cents(cents: Column) -> Column:
-    return (cents.cast("decimal(28,0)") / F.lit(100)).cast(ACTIVITY_MONEY)
+    # Multiplied, not divided: wide decimals divide several times slower.
+    return (cents.cast("decimal(19,0)") * F.lit(Decimal("0.01"))).cast(ACTIVITY_MONEY)
 
 
 RECEIPT, ITEM = 0, 1
