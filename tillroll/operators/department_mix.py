@@ -8,6 +8,10 @@ a partial aggregate before the shuffle, so even the anonymous id (often a
 large share of all lines) reaches the exchange as one row per task and
 department.  Shares need the customer's total: the window over customer_id
 runs on the aggregated rows, at most one per department for each customer.
+
+Counting receipts takes a row per receipt and department. In large tables the
+lines are joined in partitions of bounded size that hold whole receipts, and
+those rows are made right there, without a shuffle of their own.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.ratios import share_pct
 from tillroll.functions.text import clean
 from tillroll.operators.activity import from_cents, to_cents
-from tillroll.operators.net_sales import bounded_broadcast, byte_sizes
+from tillroll.operators.net_sales import bounded_broadcast, byte_sizes, receipt_key
 from tillroll.sources.tables import SalesTables
 
 DEPARTMENT_MIX_COLUMNS = (
@@ -39,21 +43,21 @@ def item_departments(tables: SalesTables) -> DataFrame:
             .select("item_id", "department_id", "department_name"))
 
 
-def department_spend_mix(lines: DataFrame, tables: SalesTables) -> DataFrame:
+def department_spend_mix(lines: DataFrame, tables: SalesTables, whole_receipts: bool = False) -> DataFrame:
     """Per customer and department: net spend, lines, receipts and share of the customer's spend.
 
     ``lines`` are net sales lines; every one of them sells merchandise whose
     department exists, so each line lands in exactly one department.  The
     anonymous id ('') and a NULL id are kept as their own customers.
     Receipts count distinct (trx_key, date_id) pairs within the department.
+    ``whole_receipts`` says that ``lines`` were joined in ``receipt_parts``.
     """
     depts = item_departments(tables)
     (size,) = byte_sizes([depts])
     per_dept = (lines.select("customer_id", "item_id", "trx_key", "date_id",
                              to_cents(F.col("amount")).alias("cents"))
                 .join(bounded_broadcast(depts, size), "item_id")
-                .groupBy("customer_id", "department_id", "department_name",
-                         F.struct("trx_key", "date_id").alias("receipt"))
+                .groupBy("customer_id", "department_id", "department_name", *receipt_key(whole_receipts))
                 .agg(F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("lines"))
                 .groupBy("customer_id", "department_id", "department_name")
                 .agg(F.sum("cents").alias("cents"), F.sum("lines").cast("long").alias("lines"),

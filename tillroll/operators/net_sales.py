@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import NET_SALES_FLAG, SummaryConfig
+from tillroll.functions.partitions import whole_group_parts
 from tillroll.functions.text import clean, equals
 from tillroll.sources.tables import SalesTables
 
@@ -132,14 +133,36 @@ def net_lines(detail: DataFrame, dims: Dimensions, cfg: SummaryConfig) -> DataFr
 
 
 def net_sales_lines(tables: SalesTables, cfg: SummaryConfig,
-                    dims: Dimensions | None = None, more: tuple[str, ...] = ()) -> DataFrame:
-    """Join net lines to net receipts on (trx_key, date_id); ``more`` names further receipt columns to keep."""
+                    dims: Dimensions | None = None, more: tuple[str, ...] = (),
+                    parts: tuple[int, ...] = ()) -> DataFrame:
+    """Join net lines to net receipts on (trx_key, date_id); ``more`` names further receipt columns to keep.
+
+    ``parts`` is the number of partitions to join in, each with whole receipts, if Spark is not to choose it.
+    """
     dims = dims or resolve_dimensions(tables, cfg)
     lines = net_lines(tables.detail, dims, cfg)
     receipts = net_receipts(tables.header, dims, more)
+    if parts:
+        lines, receipts = (df.repartition(*parts, "trx_key", "date_id") for df in (lines, receipts))
     return lines.join(receipts, ["trx_key", "date_id"]).select(*NET_SALES_COLUMNS, *more)
 
 
+def receipt_parts(tables: SalesTables) -> tuple[int, ...]:
+    """``parts`` of ``net_sales_lines`` for large tables; none for small ones or if one receipt would fill a partition."""
+    key = ["trx_key", "date_id"]
+    return whole_group_parts(tables.detail.select(key).unionByName(tables.header.select(key)), *key)
+
+
+def receipt_key(whole_receipts: bool) -> list[str | Column]:
+    """What to group joined lines by to get one row per receipt.
+
+    Lines joined in ``receipt_parts`` hold ``whole_receipts`` in each partition and need no
+    further shuffle. Otherwise the key differs from the join's columns, so that Spark can
+    split a receipt key with very many lines in the join.
+    """
+    return ["trx_key", "date_id"] if whole_receipts else [F.struct("trx_key", "date_id").alias("receipt")]
+
+
 # --- line validation -------------------------------------------------------
 
 def checked_lines(tables: SalesTables) -> DataFrame:

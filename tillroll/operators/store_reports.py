@@ -2,7 +2,8 @@
 
 Receipts are grouped by a key of their own, not by the columns of the join below.
 Spark can then split a receipt key that holds many lines in that join; partial
-sums go into the extra shuffle, at most one row per receipt and task.
+sums go into the extra shuffle, at most one row per receipt and task. Large
+tables without such a key are joined and grouped in the same small partitions.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from tillroll.functions.dates import Periods
 from tillroll.functions.ratios import growth, share_pct
 from tillroll.functions.text import is_identified
 from tillroll.operators.activity import bucket_conditions, period_conditions, from_cents, to_cents
+from tillroll.operators.net_sales import receipt_key
 
 MONEY28 = "decimal(28,2)"
 
@@ -23,11 +25,14 @@ def _cents_if(cond) -> F.Column:
     return F.sum(F.when(cond, F.col("cents")).otherwise(F.lit(0)))
 
 
-def store_spend_split(lines: DataFrame) -> DataFrame:
-    """Net spend per store split by identified, anonymous and NULL ids, with receipts and lines."""
+def store_spend_split(lines: DataFrame, whole_receipts: bool = False) -> DataFrame:
+    """Net spend per store split by identified, anonymous and NULL ids, with receipts and lines.
+
+    ``whole_receipts`` says that ``lines`` were joined in ``receipt_parts``.
+    """
     cid = F.col("customer_id")
     per_receipt = (lines.withColumn("cents", to_cents(F.col("amount")))
-                   .groupBy("store_name", F.struct("trx_key", "date_id").alias("receipt"))
+                   .groupBy("store_name", *receipt_key(whole_receipts))
                    .agg(_cents_if(is_identified("customer_id")).alias("identified"),
                         _cents_if(cid == "").alias("anonymous"),
                         _cents_if(cid.isNull()).alias("null_id"),

@@ -23,7 +23,7 @@ from tillroll.operators import (audits, baskets, cohorts, department_mix, featur
                                 reports, segment_history, segments, store_bridge, store_reports, summary)
 from tillroll.operators.net_sales import net_sales_filter_audit as filter_audit
 from tillroll.operators.net_sales import net_sales_lines as lines_of
-from tillroll.operators.net_sales import orphan_lines
+from tillroll.operators.net_sales import orphan_lines, receipt_parts
 from tillroll.plans.incremental import ActivityState, delta_lines, split_load
 from tillroll.plans.return_forecast import customer_return_forecast as forecast
 from tillroll.plans.segment_job import (Segmentation, elbow_curve as sweep, fit_segments,
@@ -158,7 +158,9 @@ def customer_summary_approx_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- store reports -------------------------------------------------------------------
 
 def store_spend_split(spark: SparkSession, root: str) -> DataFrame:
-    return store_reports.store_spend_split(_lines(spark, root))
+    tables = _tables(spark, root)
+    parts = receipt_parts(tables)
+    return store_reports.store_spend_split(lines_of(tables, STANDARD, parts=parts), whole_receipts=bool(parts))
 
 
 def store_discount_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +177,8 @@ def store_reach_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def department_spend_mix(spark: SparkSession, root: str) -> DataFrame:
     tables = _tables(spark, root)
-    return department_mix.department_spend_mix(lines_of(tables, STANDARD), tables)
+    parts = receipt_parts(tables)
+    return department_mix.department_spend_mix(lines_of(tables, STANDARD, parts=parts), tables, whole_receipts=bool(parts))
 
 
 def store_sales_bridge(spark: SparkSession, root: str) -> DataFrame:
