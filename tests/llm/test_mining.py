@@ -8,12 +8,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from odd_rows import ODD_TEXTS, documents, sentence
 from tillroll.llm import collocations, hard_negatives
-from tillroll.llm.byte_pairs import CLASSES, LATER_SIGNS, SPLIT, MatchIds, RankQueue, decode_ids, encode_texts, parsed_ranks
+from tillroll.llm.byte_pairs import CLASSES, LATER_SIGNS, SPLIT, MatchIds, RankQueue, decode_ids, encode_texts, joined_tokens, parsed_ranks
 from tillroll.llm.collocations import find_collocations
 from tillroll.llm.hard_negatives import hilbert_keys, mine_negatives
 
@@ -153,3 +154,25 @@ def test_ids_equal_the_reference_library_and_decode_to_the_text(spark, rank_file
 def test_a_merge_may_open_a_lower_rank():
     ranks = {bytes([b]): 10 + b for b in range(256)} | {b"yx": 0, b"xyx": 1, b"xy": 2}
     assert MatchIds(ranks).merged(b"xyxy") == [1, 10 + ord("y")]
+    assert MatchIds(ranks).merged_short(b"xyxy") == [1, 10 + ord("y")]
+
+
+def test_short_matches_are_merged_alike_without_the_queue(rank_file, monkeypatch):
+    with open(rank_file, "rb") as file:
+        store = MatchIds(parsed_ranks(file.read()))
+    draw = random.Random(4)
+    words = ["".join(draw.choices(letters, k=draw.randint(1, 90))).encode() for letters in ("a", "ab", "etaoins", " thé中") for _ in range(300)]
+    assert all(store.merged_short(word) == store.merged(word) for word in words)
+    monkeypatch.setattr(store, "merged", None)  # the queue costs more than it saves here
+    assert store["etaoinshrdlu"] and store["a" * 100]
+
+
+def test_decoding_joins_tokens_of_sliced_missing_and_empty_lists():
+    tokens = pa.array([b"a", b"", b"\xff\x00", None])
+    lists = pa.array([[0], [2, 0, 1, 2], None, [], [0, 0]], pa.list_(pa.int32()))
+    assert joined_tokens(lists, tokens).to_pylist() == [b"a", b"\xff\x00a\xff\x00", b"", b"", b"aa"]
+    assert joined_tokens(lists[1:4], tokens).to_pylist() == [b"\xff\x00a\xff\x00", b"", b""]
+    assert joined_tokens(lists[:0], tokens).to_pylist() == []
+    for unknown in (3, 4, -1, None):
+        with pytest.raises((ValueError, IndexError)):
+            joined_tokens(pa.array([[0, unknown]], pa.list_(pa.int32())), tokens)
